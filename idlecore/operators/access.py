@@ -108,14 +108,13 @@ def role_visibility_counts(jobs: DataFrame, roles: DataFrame, role_scopes: DataF
         F.sum("n").alias("_total"), F.count("user_name").alias("_users")
     )
     own = per_owner.where(F.col("user_name").isNotNull()).select(
-        "role", F.col("user_name").alias("_owner"), F.col("n").alias("_own")
+        F.col("role").alias("_own_role"), F.col("user_name").alias("_owner"), F.col("n").alias("_own")
     )
     viewers = roles.where(F.col("role").isNotNull()).select("user_name", "role")
     joined = (
         viewers.join(scopes.select("role", "own_jobs_only"), "role", "left")
         .join(per_role, "role", "left")
-        .join(own, (F.col("role") == own["role"]) & (F.col("user_name") == F.col("_owner")), "left")
-        .drop(own["role"])
+        .join(own, (F.col("role") == F.col("_own_role")) & (F.col("user_name") == F.col("_owner")), "left")
     )
     own_n = F.coalesce(F.col("_own"), F.lit(0)).cast("long")
     total = F.coalesce(F.col("_total"), F.lit(0)).cast("long")
