@@ -8,12 +8,20 @@ hyperthreading factor of 0.5. Rounding half away from zero is written as
 """
 
 # Current job table: newest version per (job_id, step_id), steps rolled up.
+# Full ties on the version columns are broken by the remaining columns, largest first.
 CURRENT_JOBS_CTE = """
 WITH cur AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
       PARTITION BY job_id, step_id
-      ORDER BY batch_seq DESC, loaded_s DESC, end_s DESC NULLS LAST, elapsed_s DESC) AS rn
+      ORDER BY batch_seq DESC, loaded_s DESC, end_s DESC NULLS LAST, elapsed_s DESC,
+               job_name DESC NULLS LAST, user_name DESC NULLS LAST, account DESC NULLS LAST,
+               partition_name DESC NULLS LAST, state DESC NULLS LAST, start_s DESC NULLS LAST,
+               ncpus DESC NULLS LAST, cpu_time_s DESC NULLS LAST, total_cpu_s DESC NULLS LAST,
+               cpu_eff DESC NULLS LAST, node_list DESC NULLS LAST, ngpus DESC NULLS LAST,
+               req_gpus DESC NULLS LAST, gpu_util DESC NULLS LAST, disk_read_b DESC NULLS LAST,
+               disk_write_b DESC NULLS LAST, comment DESC NULLS LAST, submit_line DESC NULLS LAST,
+               time_limit DESC NULLS LAST) AS rn
     FROM job_records) WHERE rn = 1
 ),
 steps AS (

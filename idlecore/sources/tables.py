@@ -63,19 +63,25 @@ def read_job_records(
                 cols.append(_typed(field.name, field.dataType).alias(field.name))
         return raw.select(cols)
     if fmt in ("csv", "text", "delimited"):
-        text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in JOB_RECORDS.fields])
+        # Without a schema every column is read as text and named by the header,
+        # so exports with columns in another order or missing columns still map.
         raw = (
-            spark.read.schema(text_schema)
-            .option("header", True)
+            spark.read.option("header", True)
             .option("sep", delimiter)
             .option("multiLine", True)
             .option("escape", '"')
+            .option("inferSchema", False)
             .option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
         )
+        present = set(raw.columns)
         cols = []
         for field in JOB_RECORDS.fields:
-            if isinstance(field.dataType, T.StringType):
+            if field.name not in present:
+                cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            elif isinstance(field.dataType, T.StringType):
                 cols.append(F.col(field.name))
             else:
                 cols.append(_typed(field.name, field.dataType).alias(field.name))
@@ -84,12 +90,17 @@ def read_job_records(
 
 
 def write_job_records_csv(records: DataFrame, path: str, delimiter: str = ",") -> None:
-    """Write records as a delimited text export with a header line."""
+    """Write records as a delimited text export with a header line.
+
+    Text keeps its blanks; an empty text is written as an empty field and so
+    reads back as NULL, like every empty field of a text export.
+    """
     (
         records.write.mode("errorifexists")
         .option("header", True)
         .option("sep", delimiter)
         .option("escape", '"')
-        .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
