@@ -24,11 +24,23 @@ RETRY_HORIZON_S = 14 * 86400
 BUCKET_S = 86400
 
 
+def nodes_of(jobs: DataFrame, suffix: str = DEFAULT_SUFFIX, keep: list[str] | None = None, outer: bool = False) -> DataFrame:
+    """One row per job and fully qualified node, carrying the ``keep`` columns.
+
+    Carrying the columns a later step needs avoids joining the nodes back to
+    their jobs, which would compute the job table twice. With ``outer`` a job
+    whose list expands to nothing keeps one row with a NULL node.
+    """
+    explode = F.explode_outer if outer else F.explode
+    cols = ["job_id", *(keep or [])]
+    source = jobs if outer else jobs.where(F.col("node_list").isNotNull())
+    rows = source.select(*cols, explode(expand_hostlist("node_list")).alias("_host"))
+    return rows.select(*cols, F.concat(F.col("_host"), F.lit(suffix)).alias("node"))
+
+
 def job_nodes(jobs: DataFrame, suffix: str = DEFAULT_SUFFIX) -> DataFrame:
     """One row per job and fully qualified node of its host list."""
-    return jobs.where(F.col("node_list").isNotNull()).select(
-        "job_id", F.explode(expand_hostlist("node_list")).alias("_host")
-    ).select("job_id", F.concat(F.col("_host"), F.lit(suffix)).alias("node"))
+    return nodes_of(jobs, suffix)
 
 
 def gpus_per_node(inventory: DataFrame) -> DataFrame:
@@ -43,9 +55,7 @@ def job_gpu_capacity(jobs: DataFrame, inventory: DataFrame, suffix: str = DEFAUL
     node. The per-host counts (one row per host of the cluster) are
     broadcast after a size check.
     """
-    nodes = jobs.where(F.col("node_list").isNotNull()).select(
-        "job_id", F.explode_outer(expand_hostlist("node_list")).alias("_host")
-    ).withColumn("node", F.concat(F.col("_host"), F.lit(suffix)))
+    nodes = nodes_of(jobs.where(F.col("node_list").isNotNull()), suffix, outer=True)
     per_host = small_side(gpus_per_node(inventory))
     return (
         nodes.join(per_host, nodes["node"] == per_host["instance"], "left")
@@ -90,8 +100,7 @@ def job_sample_pairs(
     )
     hosts = small_side(inventory.select("instance").distinct())
     nodes = (
-        job_nodes(timed, suffix)
-        .join(timed.select("job_id", "start_s", "end_s"), "job_id")
+        nodes_of(timed, suffix, ["start_s", "end_s"])
         .join(hosts, F.col("node") == hosts["instance"], "left_semi")
         .withColumn("_bucket", F.explode(_run_buckets(F.col("start_s"), F.col("end_s"), bucket_s)))
     )
@@ -140,33 +149,73 @@ def gpu_backlog(jobs: DataFrame, as_of: int) -> DataFrame:
     return jobs.where(known & (F.col("req_gpus").isNull() | retry))
 
 
+def _node_sample_stats(
+    jobs: DataFrame, inventory: DataFrame, samples: DataFrame, suffix: str, bucket_s: int, keep: list[str]
+) -> DataFrame:
+    """Per job and node: the node's GPU count (NULL if not inventoried) and its samples' sum and count.
+
+    One pipeline: every node of every job (jobs without nodes keep one row),
+    matched to the per-host GPU counts, exploded over the time buckets of
+    the run when the host is inventoried, and left-joined to the distinct
+    samples of the same host and bucket inside the run. The job table is
+    read once, whatever the later aggregates need.
+    """
+    per_host = small_side(gpus_per_node(inventory))
+    keep = [k for k in keep if k not in ("start_s", "end_s")]
+    nodes = nodes_of(jobs, suffix, ["start_s", "end_s", *keep], outer=True).join(
+        per_host, F.col("node") == per_host["instance"], "left"
+    )
+    timed = F.col("instance").isNotNull() & F.col("start_s").isNotNull() & F.col("end_s").isNotNull()
+    buckets = F.when(timed, _run_buckets(F.col("start_s"), F.col("end_s"), bucket_s)).otherwise(
+        F.array().cast("array<bigint>")
+    )
+    spans = nodes.select(
+        "job_id", "node", "start_s", "end_s", "gpu_count", *keep, F.explode_outer(buckets).alias("_bucket")
+    )
+    keyed = samples.withColumn("_bucket", F.floor(F.col("ts_s") / F.lit(bucket_s)))
+    joined = spans.join(
+        keyed,
+        (spans["node"] == keyed["instance"])
+        & (spans["_bucket"] == keyed["_bucket"])
+        & keyed["ts_s"].between(spans["start_s"], spans["end_s"]),
+        "left",
+    )
+    return joined.groupBy(
+        spans["job_id"], spans["node"], spans["start_s"], spans["end_s"], *[spans[k] for k in keep]
+    ).agg(
+        F.max(spans["gpu_count"]).alias("gpu_count"),
+        F.sum(keyed["util"]).alias("_util_sum"),
+        F.count(keyed["util"]).alias("_samples"),
+    )
+
+
 def enrich_gpu_usage(
     backlog: DataFrame,
     inventory: DataFrame,
     samples: DataFrame,
     as_of: int | None = None,
     suffix: str = DEFAULT_SUFFIX,
+    bucket_s: int = BUCKET_S,
 ) -> DataFrame:
     """GPU update rows for backlog jobs: capacity of their nodes and pooled mean utilization.
 
     ``ngpus`` and ``req_gpus`` both become the GPU count of the job's nodes
-    (0 without a host list); ``gpu_util`` is the mean over every sample of
-    every GPU on those nodes during the run, NULL without samples and NaN if
-    one sample is NaN.
+    (0 without a host list or GPU nodes); ``gpu_util`` is the mean over every
+    sample of every GPU on those nodes during the run, NULL without samples
+    and NaN if one sample is NaN (the sum carries the NaN).
     """
-    capacity = job_gpu_capacity(backlog, inventory, suffix)
-    pairs = job_sample_pairs(backlog, inventory, distinct_samples(samples, as_of), suffix)
-    mean = pairs.groupBy("job_id").agg(F.avg("util").alias("_util"))
-    return (
-        backlog.select("job_id")
-        .join(capacity, "job_id", "left")
-        .join(mean, "job_id", "left")
-        .select(
-            "job_id",
-            F.coalesce(F.col("gpu_capacity"), F.lit(0)).cast("long").alias("ngpus"),
-            F.coalesce(F.col("gpu_capacity"), F.lit(0)).cast("long").alias("req_gpus"),
-            F.col("_util").alias("gpu_util"),
-        )
+    timed = backlog.select("job_id", "node_list", "start_s", "end_s")
+    stats = _node_sample_stats(timed, inventory, distinct_samples(samples, as_of), suffix, bucket_s, [])
+    per_job = stats.groupBy("job_id").agg(
+        F.coalesce(F.sum("gpu_count"), F.lit(0)).cast("long").alias("_cap"),
+        F.sum("_util_sum").alias("_sum"),
+        F.sum("_samples").alias("_n"),
+    )
+    return per_job.select(
+        "job_id",
+        F.col("_cap").alias("ngpus"),
+        F.col("_cap").alias("req_gpus"),
+        F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).alias("gpu_util"),
     )
 
 
@@ -196,9 +245,14 @@ def apply_gpu_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def jobs_missing_telemetry(
-    jobs: DataFrame, inventory: DataFrame, samples: DataFrame, suffix: str = DEFAULT_SUFFIX
+    jobs: DataFrame, inventory: DataFrame, samples: DataFrame, suffix: str = DEFAULT_SUFFIX, bucket_s: int = BUCKET_S
 ) -> DataFrame:
-    """Finished GPU jobs with no utilization sample on their nodes during their run."""
+    """Finished GPU jobs with no utilization sample on their nodes during their run.
+
+    One pass over the candidates' nodes gives both the count of inventoried
+    nodes and whether any sample matched.
+    """
+    details = ["user_name", "partition_name", "node_list"]
     candidates = jobs.where(
         (F.col("ngpus") > 0)
         & F.col("start_s").isNotNull()
@@ -206,27 +260,14 @@ def jobs_missing_telemetry(
         & (F.col("end_s") >= F.col("start_s"))
         & F.col("state").isNotNull()
         & ~F.col("state").isin("PENDING", "RUNNING")
+    ).select("job_id", "start_s", "end_s", *details)
+    stats = _node_sample_stats(candidates, inventory, distinct_samples(samples), suffix, bucket_s, details)
+    per_job = stats.groupBy("job_id", "start_s", "end_s", *details).agg(
+        F.count(F.when(F.col("gpu_count").isNotNull(), F.col("node"))).alias("in_inventory_nodes"),
+        F.sum("_samples").alias("_n"),
     )
-    with_samples = job_sample_pairs(candidates, inventory, distinct_samples(samples), suffix).select("job_id").distinct()
-    hosts = small_side(inventory.select("instance").distinct())
-    inventoried = (
-        job_nodes(candidates, suffix)
-        .join(hosts, F.col("node") == hosts["instance"], "left_semi")
-        .groupBy("job_id")
-        .agg(F.count(F.lit(1)).alias("in_inventory_nodes"))
-    )
-    return (
-        candidates.join(with_samples, "job_id", "left_anti")
-        .join(inventoried, "job_id", "left")
-        .select(
-            "job_id",
-            "user_name",
-            "partition_name",
-            "node_list",
-            "start_s",
-            "end_s",
-            F.coalesce(F.col("in_inventory_nodes"), F.lit(0)).cast("long").alias("in_inventory_nodes"),
-        )
+    return per_job.where(F.col("_n") == 0).select(
+        "job_id", "user_name", "partition_name", "node_list", "start_s", "end_s", F.col("in_inventory_nodes").cast("long")
     )
 
 
@@ -243,7 +284,7 @@ def gpu_util_by_user_model(jobs: DataFrame, inventory: DataFrame, suffix: str =
         inventory.where(F.col("gpu_model").isNotNull()).select("instance", "gpu_model").distinct()
     )
     per_job = (
-        job_nodes(rows, suffix)
+        nodes_of(rows, suffix)
         .join(models, F.col("node") == models["instance"], "inner")
         .groupBy("job_id")
         .agg(F.count_distinct("gpu_model").alias("_n"), F.min("gpu_model").alias("_m"))
@@ -268,7 +309,7 @@ def node_busy_hours(jobs: DataFrame, suffix: str = DEFAULT_SUFFIX) -> DataFrame:
     timed = jobs.where(
         F.col("start_s").isNotNull() & F.col("end_s").isNotNull() & (F.col("end_s") > F.col("start_s"))
     )
-    nodes = job_nodes(timed, suffix).join(timed.select("job_id", "start_s", "end_s"), "job_id")
+    nodes = nodes_of(timed, suffix, ["start_s", "end_s"])
     days = F.sequence(F.floor(F.col("start_s") / 86400), F.floor((F.col("end_s") - 1) / 86400))
     per_day = nodes.select("job_id", "node", "start_s", "end_s", F.explode(days).alias("_d"))
     overlap = F.least(F.col("end_s"), (F.col("_d") + 1) * 86400) - F.greatest(F.col("start_s"), F.col("_d") * 86400)

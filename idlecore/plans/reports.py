@@ -14,21 +14,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from idlecore.operators import access, listing, records, states, summaries
+from idlecore.schema import REPORT_COLUMNS
 from idlecore.sources.tables import read_job_records as _read_job_records
 from idlecore.sources.tables import read_table, table_path
 
 
-def job_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "job_records")
+def job_records(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    records_df = read_table(spark, tables_dir, "job_records")
+    return records_df if columns is None else records_df.select(*columns)
 
 
-def current_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return records.upsert_job_records(job_records(spark, tables_dir))
+def current_records(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return records.upsert_job_records(job_records(spark, tables_dir, columns))
 
 
 def current_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per job with its efficiency figures (see ``records.job_table``)."""
-    return records.job_table(current_records(spark, tables_dir))
+    """One row per job with its efficiency figures (see ``records.job_table``).
+
+    Reads the report columns only, leaving out the long free text.
+    """
+    return records.job_table(current_records(spark, tables_dir, REPORT_COLUMNS))
+
+
+def report_allocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The jobs' own rows with the report columns only."""
+    return records.allocations(current_records(spark, tables_dir, REPORT_COLUMNS))
 
 
 def read_job_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +83,7 @@ def normalize_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def job_usage_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-job usage sheet in hours."""
-    return listing.job_usage_hours(allocations(spark, tables_dir))
+    return listing.job_usage_hours(report_allocations(spark, tables_dir))
 
 
 def user_efficiency_summary(
@@ -138,57 +148,57 @@ def tenant_efficiency_summary(
 
 def job_count_by_state(spark: SparkSession, tables_dir: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
     """Finished reportable jobs per state category."""
-    return states.job_count_by_state(allocations(spark, tables_dir), lo, hi)
+    return states.job_count_by_state(report_allocations(spark, tables_dir), lo, hi)
 
 
 def lost_cpu_by_state(
     spark: SparkSession, tables_dir: str, lo: int | None = None, hi: int | None = None, f: float = 0.5
 ) -> DataFrame:
     """Lost CPU days per state category, rescaled to the net loss."""
-    return states.lost_cpu_by_state(allocations(spark, tables_dir), lo, hi, f)
+    return states.lost_cpu_by_state(report_allocations(spark, tables_dir), lo, hi, f)
 
 
 def lost_cpu_by_category(
     spark: SparkSession, tables_dir: str, lo: int | None = None, hi: int | None = None, f: float = 0.5
 ) -> DataFrame:
     """Lost CPU days per job category."""
-    return states.lost_cpu_by_category(allocations(spark, tables_dir), lo, hi, f)
+    return states.lost_cpu_by_category(report_allocations(spark, tables_dir), lo, hi, f)
 
 
 def runtime_histogram(
     spark: SparkSession, tables_dir: str, lo: int | None = None, hi: int | None = None, min_minutes: float = 0.0
 ) -> DataFrame:
     """Jobs per runtime bucket."""
-    return states.runtime_histogram(allocations(spark, tables_dir), lo, hi, min_minutes)
+    return states.runtime_histogram(report_allocations(spark, tables_dir), lo, hi, min_minutes)
 
 
 def lost_cpu_by_runtime(
     spark: SparkSession, tables_dir: str, lo: int | None = None, hi: int | None = None, f: float = 0.5
 ) -> DataFrame:
     """Lost CPU days per runtime bucket."""
-    return states.lost_cpu_by_runtime(allocations(spark, tables_dir), lo, hi, f)
+    return states.lost_cpu_by_runtime(report_allocations(spark, tables_dir), lo, hi, f)
 
 
 def cluster_efficiency(
     spark: SparkSession, tables_dir: str, lo: int | None = None, hi: int | None = None, f: float = 0.5
 ) -> DataFrame:
     """One-row cluster total."""
-    return states.cluster_efficiency(allocations(spark, tables_dir), lo, hi, f)
+    return states.cluster_efficiency(report_allocations(spark, tables_dir), lo, hi, f)
 
 
 def cluster_efficiency_daily(spark: SparkSession, tables_dir: str, f: float = 0.5) -> DataFrame:
     """Cluster totals per local day of job end."""
-    return states.cluster_efficiency_daily(allocations(spark, tables_dir), f)
+    return states.cluster_efficiency_daily(report_allocations(spark, tables_dir), f)
 
 
 def runtime_quantiles_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate runtime percentiles per queue."""
-    return states.runtime_quantiles_by_partition(allocations(spark, tables_dir))
+    return states.runtime_quantiles_by_partition(report_allocations(spark, tables_dir))
 
 
 def distinct_users_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct users and accounts per local month and queue."""
-    return states.distinct_users_by_month(allocations(spark, tables_dir))
+    return states.distinct_users_by_month(report_allocations(spark, tables_dir))
 
 
 def latest_jobs(
@@ -203,7 +213,7 @@ def latest_jobs(
     job_id: str | None = None,
 ) -> DataFrame:
     """The most recently ended jobs."""
-    return listing.latest_jobs(allocations(spark, tables_dir), lo, hi, n, partitions, accounts, user, job_id)
+    return listing.latest_jobs(report_allocations(spark, tables_dir), lo, hi, n, partitions, accounts, user, job_id)
 
 
 def efficiency_points(
@@ -215,14 +225,14 @@ def efficiency_points(
     admin: bool = False,
 ) -> DataFrame:
     """Per-job efficiency points for the scatter view."""
-    return listing.efficiency_points(allocations(spark, tables_dir), lo, hi, f, admin)
+    return listing.efficiency_points(report_allocations(spark, tables_dir), lo, hi, f, admin)
 
 
 def resolve_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each known user's access role."""
     return access.resolve_roles(
         read_table(spark, tables_dir, "role_members"),
-        job_records(spark, tables_dir),
+        job_records(spark, tables_dir, ["user_name"]),
         read_table(spark, tables_dir, "user_directory"),
     )
 
@@ -245,7 +255,7 @@ def visible_jobs(
 
         row = roles.where(F.col("role").isNotNull()).orderBy("priority", "user_name").select("user_name").first()
         viewer = None if row is None else row["user_name"]
-    jobs = allocations(spark, tables_dir)
+    jobs = report_allocations(spark, tables_dir)
     scopes = read_table(spark, tables_dir, "role_scopes")
     if viewer is None:
         return jobs.limit(0).select("job_id", "user_name", "account", "partition_name", "state", "start_s", "end_s")
@@ -257,5 +267,5 @@ def visible_jobs(
 def role_visibility_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Jobs and users each role holder's default view exposes."""
     return access.role_visibility_counts(
-        allocations(spark, tables_dir), resolve_roles(spark, tables_dir), read_table(spark, tables_dir, "role_scopes")
+        report_allocations(spark, tables_dir), resolve_roles(spark, tables_dir), read_table(spark, tables_dir, "role_scopes")
     )

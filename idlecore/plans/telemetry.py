@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlecore.operators import gpu
-from idlecore.plans.reports import allocations, current_records, job_records
+from idlecore.plans.reports import current_records, job_records
+from idlecore.plans.reports import report_allocations as allocations
 from idlecore.sources import telemetry
 from idlecore.sources.tables import read_table
 
 
 def latest_load_time(spark: SparkSession, tables_dir: str) -> int:
     """The default clock of the telemetry jobs: the largest ``loaded_s``."""
-    row = job_records(spark, tables_dir).agg(F.max("loaded_s").alias("t")).first()
+    row = job_records(spark, tables_dir, ["loaded_s"]).agg(F.max("loaded_s").alias("t")).first()
     return int(row["t"]) if row and row["t"] is not None else 0
 
 

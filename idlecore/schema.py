@@ -50,6 +50,12 @@ JOB_RECORDS = _struct([
 JOB_COLUMNS = [f.name for f in JOB_RECORDS.fields]
 # Columns of a job's own row (allocations): everything but the step id.
 ALLOCATION_COLUMNS = [c for c in JOB_COLUMNS if c != "step_id"]
+# Free text that only listings and audits show; it can be several KB per row.
+TEXT_COLUMNS = ["comment", "submit_line", "time_limit"]
+# What the reports read. The text columns come last in the version order, so
+# the newest version chosen from these columns agrees, on every one of them,
+# with the version chosen from all columns.
+REPORT_COLUMNS = [c for c in JOB_COLUMNS if c not in TEXT_COLUMNS]
 
 GPU_SAMPLES = _struct([
     ("instance", S),

@@ -193,3 +193,56 @@ def test_sample_rollup(spark):
     (row,) = gpu.node_gpu_utilization_daily(smp).collect()
     assert (row["gpu_series"], row["sample_count"], row["nan_count"], row["mean_util"], row["max_util"]) == (2, 3, 1, 1.0, 1.5)
 
+
+
+def test_missing_telemetry_equals_brute_force(spark, small):
+    jobs = rec.allocations(rec.upsert_job_records(read_table(spark, small, "job_records")))
+    inv = read_table(spark, small, "gpu_inventory")
+    smp = read_table(spark, small, "gpu_samples")
+    got = {r["job_id"]: r["in_inventory_nodes"] for r in gpu.jobs_missing_telemetry(jobs, inv, smp).collect()}
+    pdf = jobs.toPandas()
+    cand = pdf[
+        (pdf["ngpus"] > 0)
+        & pdf["start_s"].notna()
+        & pdf["end_s"].notna()
+        & (pdf["end_s"] >= pdf["start_s"])
+        & pdf["state"].notna()
+        & ~pdf["state"].isin(["PENDING", "RUNNING"])
+    ]
+    nodes = gpu.job_nodes(jobs).toPandas()
+    hosts = set(inv.toPandas()["instance"])
+    with_samples = {p[0] for p in brute_pairs(cand[["job_id", "start_s", "end_s"]], nodes, inv.toPandas(), smp.toPandas())}
+    want = {}
+    for job_id in cand["job_id"]:
+        if job_id not in with_samples:
+            want[job_id] = len({n for n in nodes[nodes["job_id"] == job_id]["node"] if n in hosts})
+    assert got == want and len(got) > 0
+
+
+def test_enrichment_equals_brute_force(spark, small):
+    jobs = rec.allocations(rec.upsert_job_records(read_table(spark, small, "job_records")))
+    inv = read_table(spark, small, "gpu_inventory")
+    smp = read_table(spark, small, "gpu_samples")
+    as_of = 1707000000
+    backlog = gpu.gpu_backlog(jobs, as_of)
+    got = {r["job_id"]: (r["ngpus"], r["gpu_util"]) for r in gpu.enrich_gpu_usage(backlog, inv, smp, as_of).collect()}
+    bpdf = backlog.toPandas()
+    nodes = gpu.job_nodes(backlog).toPandas()
+    counts = inv.toPandas().groupby("instance")["gpu"].nunique().to_dict()
+    landed = smp.where(f"landed_s <= {as_of}").toPandas()
+    pairs = brute_pairs(bpdf[["job_id", "start_s", "end_s"]], nodes, inv.toPandas(), landed)
+    utils = {}
+    for job_id, _, _, _, u in pairs:
+        utils.setdefault(job_id, []).append(u)
+    for job_id in bpdf["job_id"]:
+        cap = sum(counts.get(n, 0) for n in nodes[nodes["job_id"] == job_id]["node"])
+        mean = sum(utils[job_id]) / len(utils[job_id]) if job_id in utils else None
+        g_cap, g_mean = got[job_id]
+        assert g_cap == cap
+        if mean is None:
+            assert g_mean is None
+        elif math.isnan(mean):
+            assert math.isnan(g_mean)
+        else:
+            assert abs(g_mean - mean) < 1e-9
+    assert len(got) == len(bpdf)
