@@ -30,20 +30,27 @@ def refreshed_table(
     as_of: int,
     base: DataFrame | None = None,
     suffix: str = gpu.DEFAULT_SUFFIX,
+    merged: DataFrame | None = None,
 ) -> DataFrame:
     """The job table after merging ``batch`` into ``base`` and enriching the backlog at ``as_of``.
 
-    Only records loaded and samples landed by ``as_of`` are used.
+    Only records loaded and samples landed by ``as_of`` are used. ``merged``
+    may pass in the merge already computed (and persisted) by the caller.
     """
-    rows = batch.where(F.col("loaded_s") <= F.lit(as_of))
-    if base is not None:
-        base = base.select(rows.columns)
-    merged = records.upsert_job_records(rows, base)
+    if merged is None:
+        merged = merged_records(batch, as_of, base)
     backlog = gpu.gpu_backlog(merged.where(F.col("step_id").isNull()), as_of)
     updates = gpu.enrich_gpu_usage(backlog, inventory, samples.where(F.col("landed_s") <= F.lit(as_of)), as_of, suffix)
     return with_end_month(gpu.apply_gpu_updates(merged, updates))
 
 
+def merged_records(batch: DataFrame, as_of: int, base: DataFrame | None = None) -> DataFrame:
+    rows = batch.where(F.col("loaded_s") <= F.lit(as_of))
+    if base is not None:
+        base = base.select(rows.columns)
+    return records.upsert_job_records(rows, base)
+
+
 def run_refresh(
     spark: SparkSession,
     batch: DataFrame,
@@ -71,12 +78,36 @@ def run_refresh(
         previous = versions.current_version(spark, out_root, before=version)
         if previous is not None:
             base = versions.read_version(spark, out_root, previous, PUBLISHED_SCHEMA).drop("end_month")
-    table = refreshed_table(batch, inventory, samples, as_of, base)
-    versions.write_version(table, out_root, version, ["end_month"])
+    # The merge feeds both the backlog and the overwrite; keep it for this run only.
+    merged = merged_records(batch, as_of, base).persist()
+    try:
+        table = refreshed_table(batch, inventory, samples, as_of, base, merged=merged)
+        versions.write_version(table, out_root, version, ["end_month"])
+    finally:
+        merged.unpersist()
     versions.publish(spark, out_root, version)
+    publish_job_table(spark, out_root, version)
     return versions.read_version(spark, out_root, version, PUBLISHED_SCHEMA)
 
 
+def jobs_root(out_root: str) -> str:
+    """Root of the per-job table published next to the record table."""
+    return f"{out_root.rstrip('/')}_jobs"
+
+
+def publish_job_table(spark: SparkSession, out_root: str, version: str) -> None:
+    """Write and publish the per-job roll-up of a published record version.
+
+    Reports read this table instead of merging the loads again; it is
+    partitioned by ``end_month`` so a report window reads only its months
+    (see ``reports.published_jobs``).
+    """
+    recs = versions.read_version(spark, out_root, version, PUBLISHED_SCHEMA).drop("end_month")
+    jobs = with_end_month(records.job_table(recs))
+    versions.write_version(jobs, jobs_root(out_root), version, ["end_month"])
+    versions.publish(spark, jobs_root(out_root), version)
+
+
 def refresh_jobs(spark: SparkSession, tables_dir: str, as_of: int | None = None) -> DataFrame:
     """Rebuild the job table from the stored export as of ``as_of`` (default: the latest load).
 

@@ -36,6 +36,41 @@ def current_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.job_table(current_records(spark, tables_dir, REPORT_COLUMNS))
 
 
+def published_jobs(spark: SparkSession, out_root: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
+    """The per-job table of the latest refresh, read for a report window.
+
+    Partitions are pruned by ``end_month`` (UTC): ``end_s <= hi`` bounds it
+    above, and ``start_s >= lo`` bounds it below for every job that does not
+    end before it starts; those few jobs are read from the earlier months
+    with pushed filters on ``start_s``. The result holds every job the window
+    can contain, so a report over it equals the report over the merged loads.
+    """
+    from pyspark.sql import functions as F
+
+    from idlecore.plans.refresh import jobs_root
+    from idlecore.sources import versions
+
+    jobs = versions.read_current(spark, jobs_root(out_root))
+    if jobs is None:
+        raise RuntimeError("no job table has been published yet")
+
+    def month(t: int) -> str:
+        import datetime as dt
+
+        return dt.datetime.fromtimestamp(t, dt.timezone.utc).strftime("%Y-%m")
+
+    cond = F.col("end_month").isNotNull()
+    if hi is not None:
+        cond = cond & (F.col("end_month") <= F.lit(month(hi)))
+    if lo is None:
+        return jobs.where(cond)
+    in_range = jobs.where(cond & (F.col("end_month") >= F.lit(month(lo))))
+    reversed_early = jobs.where(
+        (F.col("end_month") < F.lit(month(lo))) & (F.col("start_s") >= F.lit(lo)) & (F.col("end_s") < F.col("start_s"))
+    )
+    return in_range.unionByName(reversed_early)
+
+
 def report_allocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The jobs' own rows with the report columns only."""
     return records.allocations(current_records(spark, tables_dir, REPORT_COLUMNS))

@@ -53,11 +53,15 @@ def apply_loads(
     ).select(*[f.name for f in JOB_RECORDS.fields])
     rows = rows.persist()
     try:
-        loads = load_clocks(rows)
-        merged = merge_with_origin(state, rows)
-        table = with_end_month(enrich_over_loads(merged, loads, inventory, samples))
-        versions.write_version(table, out_root, version, ["end_month"])
-        processed.unionByName(loads).coalesce(1).write.mode("overwrite").parquet(_loads_path(out_root, version))
+        loads = load_clocks(rows).persist()
+        merged = merge_with_origin(state, rows).persist()
+        try:
+            table = with_end_month(enrich_over_loads(merged, loads, inventory, samples))
+            versions.write_version(table, out_root, version, ["end_month"])
+            processed.unionByName(loads).coalesce(1).write.mode("overwrite").parquet(_loads_path(out_root, version))
+        finally:
+            merged.unpersist()
+            loads.unpersist()
         versions.publish(spark, out_root, version)
     finally:
         rows.unpersist()

@@ -126,3 +126,28 @@ def test_refresh_publishes_versions(spark, scratch):
     table = versions.read_current(spark, root)
     assert table.where(F.col("end_month").isNull() & F.col("end_s").isNotNull()).count() == 0
     assert table.where(F.col("job_id") == "C").first()["end_month"] == "1970-01"
+
+
+def test_reports_over_published_jobs_match(spark, scratch, medium):
+    from idlecore.operators import summaries, states
+    from idlecore.plans.reports import published_jobs
+    from idlecore.sources.tables import read_table
+    from conftest import rows_of
+
+    root = f"{scratch}/jobs"
+    run_refresh(
+        spark,
+        read_table(spark, medium, "job_records"),
+        read_table(spark, medium, "gpu_inventory"),
+        read_table(spark, medium, "gpu_samples"),
+        root,
+        incremental=False,
+    )
+    lo, hi = 1704063600, 1706741999
+    merged = rec.job_table(versions.read_current(spark, root).drop("end_month"))
+    pruned = published_jobs(spark, root, lo, hi)
+    assert pruned.count() < merged.count()
+    assert rows_of(summaries.user_efficiency_summary(pruned, lo, hi)) == rows_of(summaries.user_efficiency_summary(merged, lo, hi))
+    assert rows_of(states.cluster_efficiency(pruned, lo, hi)) == rows_of(states.cluster_efficiency(merged, lo, hi))
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan or "end_month" in plan
