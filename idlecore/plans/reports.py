@@ -263,6 +263,23 @@ def efficiency_points(
     return listing.efficiency_points(report_allocations(spark, tables_dir), lo, hi, f, admin)
 
 
+def top_jobs_by_lost_cpu(
+    spark: SparkSession,
+    tables_dir: str,
+    lo: int | None = None,
+    hi: int | None = None,
+    f: float = 0.5,
+    n: int = 100,
+) -> DataFrame:
+    """The jobs wasting the most reserved CPU time."""
+    return listing.top_jobs_by_lost_cpu(current_jobs(spark, tables_dir), lo, hi, f, n)
+
+
+def time_limit_fit_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of their requested time limit jobs use, per queue."""
+    return listing.time_limit_fit_by_partition(allocations(spark, tables_dir))
+
+
 def resolve_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each known user's access role."""
     return access.resolve_roles(

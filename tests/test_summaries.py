@@ -103,3 +103,20 @@ def test_efficiency_points(jobs):
     assert set(pts) == {"1", "2", "3", "7"} - {"7"}
     assert pts["1"]["elapsed_text"] == "1T 0:0:0" and pts["1"]["gpu_pct"] == 25.0 and pts["2"]["gpu_pct"] == 0.0
     assert pts["3"]["lost_cpu_days"] == 3.0
+
+
+def test_top_jobs_by_lost_cpu(jobs):
+    got = [(r["job_id"], r["lost_cpu_days"]) for r in listing.top_jobs_by_lost_cpu(jobs, LO, HI, 0.5, n=2).collect()]
+    assert got == [("1", 6.0), ("2", 4.0)]
+
+
+def test_time_limit_fit(spark):
+    rows = [
+        job("1", time_limit="1:0:0", elapsed_s=360, total_cpu_s=0.0),
+        job("2", time_limit="1T 0:0:0", elapsed_s=43200, total_cpu_s=0.0),
+        job("3", time_limit="UNLIMITED", elapsed_s=100, total_cpu_s=0.0),
+        job("4", time_limit="2:0:0", elapsed_s=600, state="RUNNING", end_s=None),
+    ]
+    (row,) = listing.time_limit_fit_by_partition(rec.allocations(records(spark, rows))).collect()
+    assert row["job_count"] == 2 and row["under_10pct_share"] == 0.0
+    assert row["median_used_share"] == 0.1 and row["p90_used_share"] == 0.5
