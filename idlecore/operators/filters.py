@@ -17,13 +17,17 @@ from idlecore.functions.expressions import EXCLUDED_JOB_NAMES, EXCLUDED_PARTITIO
 def jobs_in_window(jobs: DataFrame, lo: int | None = None, hi: int | None = None) -> DataFrame:
     """Jobs contained in ``[lo, hi]``: ``start_s >= lo`` and ``end_s <= hi``.
 
-    This is containment, not overlap: jobs that cross a bound or have not
-    ended (NULL ``end_s``) are dropped. A missing bound is unbounded but
-    still needs the time to be known.
+    This is containment, not overlap: jobs that cross a bound, or have not
+    ended (NULL ``end_s``) when an upper bound is given, are dropped. An
+    absent bound does not filter, so without bounds every job is kept and
+    reports that need known times drop the others themselves.
     """
-    start = F.col("start_s") >= F.lit(lo) if lo is not None else F.col("start_s").isNotNull()
-    end = F.col("end_s") <= F.lit(hi) if hi is not None else F.col("end_s").isNotNull()
-    return jobs.where(start & end)
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & (F.col("start_s") >= F.lit(lo))
+    if hi is not None:
+        cond = cond & (F.col("end_s") <= F.lit(hi))
+    return jobs.where(cond)
 
 
 def reportable_jobs(

@@ -51,13 +51,13 @@ SELECT job_id, user_name, account, start_s, end_s, elapsed_s, ncpus, cpu_s_reser
 FROM jobs
 """
 
-# Jobs entering the summaries: a known start and end, reportable queue and name.
+# Jobs entering the summaries (no window): reportable queue and name.
 _SUMMARY_ROWS = """
 , rows AS (
   SELECT *, CAST(elapsed_s * ngpus AS DOUBLE) AS w,
          CASE WHEN gpu_eff BETWEEN 0 AND 1 THEN gpu_eff ELSE 0.0 END AS g
   FROM jobs
-  WHERE start_s IS NOT NULL AND end_s IS NOT NULL AND partition_name <> 'jhub' AND job_name <> 'interactive'
+  WHERE partition_name <> 'jhub' AND job_name <> 'interactive'
 )
 """
 
@@ -109,7 +109,7 @@ _FINISHED_ROWS = """
 , fin AS (
   SELECT *, CASE WHEN lower(state) LIKE 'cancelled%' THEN 'CANCELLED' ELSE state END AS category
   FROM jobs
-  WHERE start_s IS NOT NULL AND end_s IS NOT NULL AND partition_name <> 'jhub' AND job_name <> 'interactive'
+  WHERE partition_name <> 'jhub' AND job_name <> 'interactive'
     AND state IS NOT NULL AND state NOT IN ('PENDING', 'RUNNING')
 )
 """
@@ -130,7 +130,7 @@ CLUSTER_EFFICIENCY_SQL = CURRENT_JOBS_CTE + _FINISHED_ROWS + """
 , t AS (
   SELECT coalesce(sum(0.5 * cpu_time_s), 0) / 86400 AS booked,
          greatest(0, coalesce(sum(0.5 * cpu_time_s - total_cpu_s), 0) / 86400) AS lost
-  FROM fin WHERE cpu_time_s IS NOT NULL AND total_cpu_s IS NOT NULL
+  FROM fin WHERE start_s IS NOT NULL AND end_s IS NOT NULL AND cpu_time_s IS NOT NULL AND total_cpu_s IS NOT NULL
 )
 SELECT CAST(round_even(booked, 0) AS BIGINT) AS cpu_days_booked,
        CAST(round_even(lost, 0) AS BIGINT) AS cpu_days_lost,

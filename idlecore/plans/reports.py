@@ -42,7 +42,8 @@ def published_jobs(spark: SparkSession, out_root: str, lo: int | None = None, hi
     Partitions are pruned by ``end_month`` (UTC): ``end_s <= hi`` bounds it
     above, and ``start_s >= lo`` bounds it below for every job that does not
     end before it starts; those few jobs are read from the earlier months
-    with pushed filters on ``start_s``. The result holds every job the window
+    with pushed filters on ``start_s``. Jobs without an end stay only when
+    there is no upper bound. The result holds every job the window
     can contain, so a report over it equals the report over the merged loads.
     """
     from pyspark.sql import functions as F
@@ -59,12 +60,12 @@ def published_jobs(spark: SparkSession, out_root: str, lo: int | None = None, hi
 
         return dt.datetime.fromtimestamp(t, dt.timezone.utc).strftime("%Y-%m")
 
-    cond = F.col("end_month").isNotNull()
-    if hi is not None:
-        cond = cond & (F.col("end_month") <= F.lit(month(hi)))
+    if lo is None and hi is None:
+        return jobs
+    upper = F.col("end_month") <= F.lit(month(hi)) if hi is not None else F.lit(True)
     if lo is None:
-        return jobs.where(cond)
-    in_range = jobs.where(cond & (F.col("end_month") >= F.lit(month(lo))))
+        return jobs.where(upper)
+    in_range = jobs.where(upper & ((F.col("end_month") >= F.lit(month(lo))) | F.col("end_month").isNull()))
     reversed_early = jobs.where(
         (F.col("end_month") < F.lit(month(lo))) & (F.col("start_s") >= F.lit(lo)) & (F.col("end_s") < F.col("start_s"))
     )
