@@ -97,5 +97,6 @@ def usage_grade(cpu_eff_pct: str | Column) -> Column:
 
 
 def sorted_distinct_join(c: str | Column, sep: str = ",") -> Column:
-    """Aggregate: distinct non-NULL values, sorted and joined."""
-    return F.array_join(F.array_sort(F.collect_set(col_or(c))), sep)
+    """Aggregate: distinct non-NULL values, sorted and joined; NULL when there are none."""
+    values = F.array_sort(F.collect_set(col_or(c)))
+    return F.when(F.size(values) > 0, F.array_join(values, sep))
