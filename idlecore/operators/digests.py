@@ -67,41 +67,46 @@ def monthly_partition_efficiency(jobs: DataFrame, tz: str = DEFAULT_TZ) -> DataF
     return agg.select("month", "partition_name", *digest_figures(disk=False))
 
 
-def _state_maps(states: DataFrame, key: str) -> DataFrame:
-    """Per (month, key): a sorted map from category (NULL as UNKNOWN) to count."""
-    keyed = states.groupBy("month", key, F.coalesce(F.col("category"), F.lit(UNKNOWN_STATE)).alias("_c")).agg(
-        F.sum("job_count").alias("_n")
-    )
-    return keyed.groupBy("month", key).agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct(F.col("_c"), F.col("_n").cast("long"))))).alias(
-            "state_counts"
-        )
+def _figures_with_states(jobs: DataFrame, key: str, tz: str) -> DataFrame:
+    """Digest figures and state counts per (month, key) from one pass over the jobs.
+
+    The first aggregate groups by (month, key, state category) and carries
+    the partial sums of the figures; the second merges them per (month, key)
+    and gathers the counts of the finished categories into a map. Figures
+    count every job, the map only finished ones (a NULL state kept as
+    UNKNOWN), as in the separate state report.
+    """
+    rows = monthly_rows(jobs, tz).where(F.col(key).isNotNull())
+    finished = F.col("state").isNull() | ~F.col("state").isin("PENDING", "RUNNING")
+    category = F.coalesce(state_category("state", digest=True), F.lit(UNKNOWN_STATE))
+    partial_cols = digest_partials()
+    first = rows.groupBy("month", key, category.alias("_cat"), finished.alias("_fin")).agg(*partial_cols)
+    sums = [c for c in first.columns if c.startswith("_") and c not in ("_cat", "_fin")]
+    merged = first.groupBy("month", key).agg(
+        F.sum("job_count").alias("job_count"),
+        *[F.sum(c).alias(c) for c in sums],
+        F.map_from_entries(
+            F.array_sort(F.collect_list(F.when(F.col("_fin"), F.struct(F.col("_cat"), F.col("job_count")))))
+        ).alias("state_counts"),
     )
-
-
-def _empty_map():
-    return F.create_map().cast("map<string,bigint>")
+    return merged
 
 
 def monthly_user_digests(jobs: DataFrame, directory: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """One digest row per user and month with jobs: figures, states, grade, subject, address."""
     from idlecore.operators.access import small_side
 
-    eff = monthly_user_efficiency(jobs, tz)
-    maps = _state_maps(monthly_user_states(jobs, tz), "user_name")
+    merged = _figures_with_states(jobs, "user_name", tz)
     mail = small_side(directory.select("user_name", "email"))
-    return (
-        eff.join(maps, ["month", "user_name"], "left")
-        .join(mail, "user_name", "left")
-        .select(
-            "month",
-            "user_name",
-            *DIGEST_COLUMNS,
-            F.coalesce(F.col("state_counts"), _empty_map()).alias("state_counts"),
-            usage_grade("cpu_eff_pct").alias("grade"),
-            F.concat(F.lit("Efficiency Report for "), month_name_year("month")).alias("subject"),
-            "email",
-        )
+    figures = merged.select("month", "user_name", "state_counts", *digest_figures(disk=False))
+    return figures.join(mail, "user_name", "left").select(
+        "month",
+        "user_name",
+        *DIGEST_COLUMNS,
+        "state_counts",
+        usage_grade("cpu_eff_pct").alias("grade"),
+        F.concat(F.lit("Efficiency Report for "), month_name_year("month")).alias("subject"),
+        "email",
     )
 
 
@@ -111,19 +116,19 @@ def monthly_partition_digests(
     """One digest row per owned queue and month with jobs, addressed to the owner."""
     from idlecore.operators.access import small_side
 
-    eff = monthly_partition_efficiency(jobs, tz)
-    maps = _state_maps(monthly_partition_states(jobs, tz), "partition_name")
     owned = small_side(owners.select("partition_name", F.col("user_name").alias("owner")))
     mail = small_side(directory.select(F.col("user_name").alias("owner"), "email"))
+    scoped = jobs.join(owned.select("partition_name"), "partition_name", "left_semi")
+    merged = _figures_with_states(scoped, "partition_name", tz)
+    figures = merged.select("month", "partition_name", "state_counts", *digest_figures(disk=False))
     return (
-        eff.join(owned, "partition_name", "inner")
-        .join(maps, ["month", "partition_name"], "left")
+        figures.join(owned, "partition_name", "inner")
         .join(mail, "owner", "left")
         .select(
             "month",
             "partition_name",
             *DIGEST_COLUMNS,
-            F.coalesce(F.col("state_counts"), _empty_map()).alias("state_counts"),
+            "state_counts",
             "owner",
             F.concat(
                 F.lit("Partition Report for "),

@@ -326,3 +326,33 @@ def test_node_hours_law(spark, folders):
                 want[h + ".hpc.invalid"] = want.get(h + ".hpc.invalid", 0.0) + (r["end_s"] - r["start_s"]) / 3600
         assert set(got) == set(want)
         assert all(abs(got[k] - want[k]) < 1e-6 for k in want)
+
+
+def test_digests_agree_with_figures_and_states(spark, folders):
+    from idlecore.schema import PARTITION_OWNERS, USER_DIRECTORY
+
+    for folder in folders:
+        jobs = rec.job_table(rec.upsert_job_records(read_table(spark, folder, "job_records")))
+        directory = read_table(spark, folder, "user_directory")
+        owners = read_table(spark, folder, "partition_owners")
+        figures = {(r["month"], r["user_name"]): r.asDict() for r in digests.monthly_user_efficiency(jobs).collect()}
+        counts = {}
+        for r in digests.monthly_user_states(jobs).collect():
+            counts.setdefault((r["month"], r["user_name"]), {})[r["category"] or "UNKNOWN"] = r["job_count"]
+        mails = {r["user_name"]: r["email"] for r in directory.collect()}
+        got = digests.monthly_user_digests(jobs, directory).collect()
+        assert len(got) == len(figures)
+        for r in got:
+            key = (r["month"], r["user_name"])
+            for c in digests.DIGEST_COLUMNS:
+                assert norm(r[c]) == norm(figures[key][c]), (key, c)
+            assert r["state_counts"] == counts.get(key, {})
+            assert r["email"] == mails.get(r["user_name"])
+        part = {(r["month"], r["partition_name"]): r.asDict() for r in digests.monthly_partition_efficiency(jobs).collect()}
+        owner_of = {r["partition_name"]: r["user_name"] for r in owners.collect()}
+        got = digests.monthly_partition_digests(jobs, owners, directory).collect()
+        assert len(got) == sum(1 for (m, p) in part if p in owner_of)
+        for r in got:
+            assert r["owner"] == owner_of[r["partition_name"]]
+            for c in digests.DIGEST_COLUMNS:
+                assert norm(r[c]) == norm(part[(r["month"], r["partition_name"])][c])
