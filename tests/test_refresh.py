@@ -151,3 +151,18 @@ def test_reports_over_published_jobs_match(spark, scratch, medium):
     assert rows_of(states.cluster_efficiency(pruned, lo, hi)) == rows_of(states.cluster_efficiency(merged, lo, hi))
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan or "end_month" in plan
+
+
+def test_publish_jobs_are_idempotent(spark, scratch, small):
+    from idlecore.plans import publish
+
+    first = publish.publish_current_records(spark, small, scratch)
+    again = publish.publish_current_records(spark, small, scratch)
+    assert versions.published_versions(spark, f"{scratch}/records") == versions.published_versions(spark, f"{scratch}/records")[:1]
+    assert first.count() == again.count()
+    digests_ = publish.publish_digests(spark, small, scratch)
+    assert digests_["user"].count() > 0 and set(digests_) == {"user", "partition"}
+    quarantine = publish.quarantine_anomalies(spark, small, scratch)
+    assert quarantine.count() > 0
+    samples = publish.land_gpu_samples(spark, small, scratch)
+    assert samples.count() > 0 and spark.read.parquet(f"{scratch}/response_quarantine/versions").count() >= 0
