@@ -22,6 +22,49 @@ from idlecore.operators.access import small_side
 DEFAULT_SUFFIX = ".hpc.invalid"
 RETRY_HORIZON_S = 14 * 86400
 BUCKET_S = 86400
+# Samples of one (host, time bucket) beyond which the bucket is split by a salt.
+SAMPLES_PER_TASK = 2_000_000
+
+
+def _salted_interval_join(spans: DataFrame, keyed: DataFrame, how: str, per_task: int | None = None) -> DataFrame:
+    """Join job spans ``(node, _bucket, start_s, end_s)`` with samples ``(instance, _bucket, ts_s)``.
+
+    A (host, bucket) holding more than ``per_task`` samples is split into
+    ``ceil(n / per_task)`` salted parts: each sample goes to one part (by a
+    hash of its series and time) and each span of that bucket is repeated
+    once per part, so no task receives a hot bucket whole. Only the hot
+    buckets are listed (broadcast after a size check); for the rest the salt
+    is 0 and nothing is repeated. Every sample still meets every span of its
+    bucket exactly once, so inner and left joins give the same rows (a left
+    join may add unmatched span copies, which aggregates ignore).
+    """
+    per_task = per_task or SAMPLES_PER_TASK
+    counts = keyed.groupBy("instance", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    hot = small_side(
+        counts.where(F.col("_n") > per_task).select(
+            F.col("instance").alias("_hot_instance"),
+            F.col("_bucket").alias("_hot_bucket"),
+            F.ceil(F.col("_n") / F.lit(per_task)).cast("int").alias("_parts"),
+        )
+    )
+    salted_samples = (
+        keyed.join(hot, (keyed["instance"] == hot["_hot_instance"]) & (keyed["_bucket"] == hot["_hot_bucket"]), "left")
+        .withColumn("_salt", F.pmod(F.xxhash64("gpu", "ts_s"), F.coalesce(F.col("_parts"), F.lit(1))).cast("int"))
+        .drop("_hot_instance", "_hot_bucket", "_parts")
+    )
+    salted_spans = (
+        spans.join(hot, (spans["node"] == hot["_hot_instance"]) & (spans["_bucket"] == hot["_hot_bucket"]), "left")
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_parts"), F.lit(1)) - 1)))
+        .drop("_hot_instance", "_hot_bucket", "_parts")
+    )
+    cond = (
+        (salted_spans["node"] == salted_samples["instance"])
+        & (salted_spans["_bucket"] == salted_samples["_bucket"])
+        & (salted_spans["_salt"] == salted_samples["_salt"])
+        & salted_samples["ts_s"].between(salted_spans["start_s"], salted_spans["end_s"])
+    )
+    joined = salted_spans.join(salted_samples, cond, how)
+    return joined.drop(salted_samples["_bucket"]).drop(salted_samples["_salt"]).drop(salted_spans["_salt"])
 
 
 def nodes_of(jobs: DataFrame, suffix: str = DEFAULT_SUFFIX, keep: list[str] | None = None, outer: bool = False) -> DataFrame:
@@ -105,14 +148,8 @@ def job_sample_pairs(
         .withColumn("_bucket", F.explode(_run_buckets(F.col("start_s"), F.col("end_s"), bucket_s)))
     )
     keyed = samples.withColumn("_bucket", F.floor(F.col("ts_s") / F.lit(bucket_s)))
-    pairs = nodes.join(
-        keyed,
-        (nodes["node"] == keyed["instance"])
-        & (nodes["_bucket"] == keyed["_bucket"])
-        & keyed["ts_s"].between(nodes["start_s"], nodes["end_s"]),
-        "inner",
-    )
-    return pairs.drop(nodes["_bucket"]).drop(keyed["_bucket"]).drop("node")
+    pairs = _salted_interval_join(nodes, keyed, "inner")
+    return pairs.drop("_bucket").drop("node")
 
 
 def job_gpu_samples(
@@ -172,20 +209,14 @@ def _node_sample_stats(
     spans = nodes.select(
         "job_id", "node", "start_s", "end_s", "gpu_count", *keep, F.explode_outer(buckets).alias("_bucket")
     )
-    keyed = samples.withColumn("_bucket", F.floor(F.col("ts_s") / F.lit(bucket_s)))
-    joined = spans.join(
-        keyed,
-        (spans["node"] == keyed["instance"])
-        & (spans["_bucket"] == keyed["_bucket"])
-        & keyed["ts_s"].between(spans["start_s"], spans["end_s"]),
-        "left",
+    keyed = samples.select(
+        "instance", "gpu", "ts_s", F.col("util").alias("_util"), F.floor(F.col("ts_s") / F.lit(bucket_s)).alias("_bucket")
     )
-    return joined.groupBy(
-        spans["job_id"], spans["node"], spans["start_s"], spans["end_s"], *[spans[k] for k in keep]
-    ).agg(
-        F.max(spans["gpu_count"]).alias("gpu_count"),
-        F.sum(keyed["util"]).alias("_util_sum"),
-        F.count(keyed["util"]).alias("_samples"),
+    joined = _salted_interval_join(spans, keyed, "left")
+    return joined.groupBy("job_id", "node", "start_s", "end_s", *keep).agg(
+        F.max("gpu_count").alias("gpu_count"),
+        F.sum("_util").alias("_util_sum"),
+        F.count("_util").alias("_samples"),
     )
 
 

@@ -2,9 +2,10 @@
 
 The export holds one row per job or job step per load; a key
 ``(job_id, step_id)`` reappears with a newer version in later loads. The
-current table keeps the newest version of each key. Both the merge and the
-per-job roll-up of steps group by ``job_id`` (the merge groups by a finer
-key), so one hash shuffle on ``job_id`` serves both.
+current table keeps the newest version of each key. The merge is a grouped
+``max`` whose partial aggregate runs before the shuffle, so replayed copies
+of one record collapse inside each task even when one key holds a large
+share of the rows; the per-job roll-up then shuffles only current rows.
 """
 
 from __future__ import annotations
@@ -50,11 +51,7 @@ def upsert_job_records(records: DataFrame, current: DataFrame | None = None) ->
         rows = current.select(columns).withColumn("_prefer", F.lit(1)).unionByName(
             records.withColumn("_prefer", F.lit(0))
         )
-    merged = (
-        rows.repartition(F.col("job_id"))
-        .groupBy(*KEY)
-        .agg(F.max(_version_struct(columns, F.col("_prefer"))).alias("_v"))
-    )
+    merged = rows.groupBy(*KEY).agg(F.max(_version_struct(columns, F.col("_prefer"))).alias("_v"))
     return merged.select(*[F.col(c) if c in KEY else F.col(f"_v.{c}").alias(c) for c in columns])
 
 
@@ -71,8 +68,8 @@ def job_table(current: DataFrame) -> DataFrame:
     (used / reserved, NULL when reserved is 0), ``gpu_eff`` (the job row's
     ``gpu_util``) and ``eff_read_b`` / ``eff_write_b`` (the job row's disk
     totals, else the sums over its steps). Jobs whose job row never arrived
-    are absent. Grouping by ``job_id`` reuses the merge's partitioning, so
-    the roll-up adds no shuffle after ``upsert_job_records``.
+    are absent. The roll-up shuffles the current rows (one per job and
+    step) by ``job_id``.
     """
     job_cols = [c for c in ALLOCATION_COLUMNS if c in current.columns and c != "job_id"]
     is_job = F.col("step_id").isNull()
@@ -155,13 +152,14 @@ def job_record_anomalies(records: DataFrame) -> DataFrame:
     """Rows that break a sanity rule, one row per (job, step, load, rule).
 
     ``n_rows`` counts the input rows, repeats included. Whether a job has its
-    own row anywhere is a per-``job_id`` aggregate over a window partitioned
-    by ``job_id`` (rows of one job are few), so no self-join is needed.
+    own row anywhere comes from the distinct job ids of job rows (a partial
+    aggregate), joined back by ``job_id``; adaptive execution can split the
+    record side of that join if one job holds many rows.
     """
-    from pyspark.sql import Window
-
-    has_job_row = F.max(F.col("step_id").isNull().cast("int")).over(Window.partitionBy("job_id")) == 1
-    flagged = records.select(
+    with_job = records.where(F.col("step_id").isNull()).select(F.col("job_id").alias("_jid")).distinct()
+    marked = records.join(with_job, F.col("job_id") == F.col("_jid"), "left")
+    has_job_row = F.col("_jid").isNotNull()
+    flagged = marked.select(
         "job_id",
         "step_id",
         "loaded_s",
@@ -190,8 +188,7 @@ def job_versions(records: DataFrame) -> DataFrame:
     content = [c for c in records.columns if c not in ("loaded_s", "batch_seq")]
     first_key = F.struct(F.col("batch_seq"), F.col("loaded_s"), F.col("state").isNull(), F.col("state"))
     return (
-        records.repartition(F.col("job_id"))
-        .groupBy(*KEY)
+        records.groupBy(*KEY)
         .agg(
             F.count(F.lit(1)).alias("loads"),
             F.count_distinct(F.struct(*[F.col(c) for c in content])).alias("versions"),

@@ -50,9 +50,7 @@ def merge_with_origin(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     rows = batch.withColumn("_prefer", F.lit(0))
     if state is not None:
         rows = state.select(columns).withColumn("_prefer", F.lit(1)).unionByName(rows)
-    merged = rows.repartition(F.col("job_id")).groupBy(*KEY).agg(
-        F.max(_version_struct(columns, F.col("_prefer"))).alias("_v")
-    )
+    merged = rows.groupBy(*KEY).agg(F.max(_version_struct(columns, F.col("_prefer"))).alias("_v"))
     return merged.select(
         *[F.col(c) if c in KEY else F.col(f"_v.{c}").alias(c) for c in columns],
         (F.col("_v._prefer") == 1).alias("_from_state"),
