@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idlecore.functions.expressions import safe_div
-from idlecore.schema import ALLOCATION_COLUMNS, JOB_COLUMNS
+from idlecore.schema import ALLOCATION_COLUMNS
 
 KEY = ["job_id", "step_id"]
 # Version order: newest load, then latest load time, then a known end, the

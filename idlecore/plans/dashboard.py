@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlecore.operators import access, listing, states, summaries
@@ -57,15 +57,11 @@ def reports(
     }
 
 
-def _as_text(c: str, df: DataFrame) -> Column:
-    return F.col(c).cast("string")
-
-
 def long_form(name: str, report: DataFrame) -> DataFrame:
     keys = list(ROW_KEYS[name])
     row_key = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys]) if keys else F.lit("")
     metrics = [c for c in report.columns if c not in keys]
-    pairs = F.array(*[F.struct(F.lit(m).alias("metric"), _as_text(m, report).alias("value")) for m in metrics])
+    pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("string").alias("value")) for m in metrics])
     return report.select(F.lit(name).alias("report"), row_key.alias("row_key"), F.inline(pairs))
 
 

@@ -1,4 +1,7 @@
-"""Small record tables built by the tests, with the declared schema."""
+"""Small record tables built by the tests, with the declared schema.
+
+All jobs, users and accounts here are made up for the tests.
+"""
 
 from __future__ import annotations
 

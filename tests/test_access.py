@@ -8,6 +8,7 @@ from idlecore.schema import ROLE_MEMBERS, ROLE_SCOPES, USER_DIRECTORY
 
 
 def setup(spark):
+    # Made-up users, roles and addresses for the test.
     jobs = rec.allocations(
         records(
             spark,

@@ -329,8 +329,6 @@ def test_node_hours_law(spark, folders):
 
 
 def test_digests_agree_with_figures_and_states(spark, folders):
-    from idlecore.schema import PARTITION_OWNERS, USER_DIRECTORY
-
     for folder in folders:
         jobs = rec.job_table(rec.upsert_job_records(read_table(spark, folder, "job_records")))
         directory = read_table(spark, folder, "user_directory")

@@ -33,6 +33,7 @@ def test_states_and_digests(spark):
     assert states[("2023-12", "ua", None)] == 1
     assert states[("2024-02", "ua", "cancelled")] == 1
     assert ("2024-01", "ub", "PENDING") not in states
+    # Made-up addresses for the test.
     directory = spark.createDataFrame([("ua", "UA@Example.invalid"), ("ub", None)], USER_DIRECTORY)
     owners = spark.createDataFrame([("lab", "ub")], PARTITION_OWNERS)
     users = {(r["month"], r["user_name"]): r for r in digests.monthly_user_digests(jobs, directory).collect()}
