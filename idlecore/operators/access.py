@@ -71,7 +71,8 @@ def visible_jobs(
     The view must be the viewer's own role, or ``user`` for any role holder,
     or anything for an admin; otherwise, or without a role, nothing is
     visible. The viewer's role and the view's scope are single rows looked up
-    once; the scope then becomes literal predicates that reach the scan.
+    once; the scope then becomes literal predicates, which reach the Parquet
+    scan when the jobs come from the published per-job table.
     """
     role = _lookup_role(roles, viewer)
     view = view or role

@@ -67,3 +67,35 @@ def filter_jobs(
     if job_id:
         cond = cond & (F.col("job_id") == F.lit(job_id))
     return jobs.where(cond)
+
+
+def jobs_with_min_runtime(jobs: DataFrame, minutes: float = 0.0) -> DataFrame:
+    """Adds ``runtime_min = (end_s - start_s) / 60`` and keeps ``runtime_min >= max(0, minutes)``.
+
+    Uses the recorded start and end, not ``elapsed_s``; jobs without both are dropped.
+    """
+    runtime = (F.col("end_s") - F.col("start_s")) / F.lit(60.0)
+    return jobs.withColumn("runtime_min", runtime).where(F.col("runtime_min") >= F.lit(max(0.0, float(minutes))))
+
+
+def jobs_in_period(
+    jobs: DataFrame, period: str = "recent", as_of: int | None = None, tz: str = "Europe/Berlin", days: int = 30
+) -> DataFrame:
+    """Jobs contained in a local calendar period ending on ``as_of``'s day.
+
+    ``recent`` is ``days`` days before ``as_of``'s day from 00:00:00 to
+    ``as_of``'s day 23:59:59; ``previous_month`` is the whole local month
+    before the one holding ``as_of``. ``as_of`` defaults to now.
+    """
+    import time
+
+    from idlecore.functions.timefmt import local_month_bounds, previous_month, recent_days_bounds
+
+    as_of = int(time.time()) if as_of is None else int(as_of)
+    if period == "recent":
+        lo, hi = recent_days_bounds(as_of, days, tz)
+    elif period == "previous_month":
+        lo, hi = local_month_bounds(previous_month(as_of, tz), tz)
+    else:
+        raise ValueError(f"unknown period: {period}")
+    return jobs_in_window(jobs, lo, hi)

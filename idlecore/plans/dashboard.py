@@ -1,7 +1,7 @@
 """The page a viewer loads: every report over the jobs the viewer may see.
 
-The scoped job table is built once (role lookup, scope filter pushed to the
-scan) and persisted, and each report reads from it, so the reports of one
+The scoped job table is built once (role lookup, scope as literal filters)
+and persisted, and each report reads from it, so the reports of one
 page share a single scan and merge of the records. The result is one long
 table ``(report, row_key, metric, value)`` holding every report's rows; the
 ``reports`` function returns them as separate DataFrames instead.
