@@ -354,3 +354,32 @@ def test_digests_agree_with_figures_and_states(spark, folders):
             assert r["owner"] == owner_of[r["partition_name"]]
             for c in digests.DIGEST_COLUMNS:
                 assert norm(r[c]) == norm(part[(r["month"], r["partition_name"])][c])
+
+
+def test_gpu_hours_by_user_and_model(spark, folders):
+    for folder in folders:
+        jobs = jobs_of(spark, folder)
+        inv = read_table(spark, folder, "gpu_inventory")
+        models = {}
+        for r in inv.collect():
+            if r["gpu_model"] is not None:
+                models.setdefault(r["instance"], set()).add(r["gpu_model"])
+        want = {}
+        for r in jobs.collect():
+            u = r["gpu_util"]
+            if not (r["ngpus"] and r["ngpus"] > 0 and r["elapsed_s"] and r["elapsed_s"] > 0 and u is not None and 0 <= u <= 1):
+                continue
+            if r["user_name"] is None:
+                continue
+            found = set()
+            for h in expand(r["node_list"]):
+                found |= models.get(h + ".hpc.invalid", set())
+            model = next(iter(found)) if len(found) == 1 else "mixed_or_unknown"
+            hours = r["ngpus"] * r["elapsed_s"] / 3600
+            n, g, used = want.get((r["user_name"], model), (0, 0.0, 0.0))
+            want[(r["user_name"], model)] = (n + 1, g + hours, used + hours * u)
+        got = {(r["user_name"], r["gpu_model"]): (r["job_count"], r["gpu_hours"], r["used_gpu_hours"], r["util_pct"]) for r in gpu.gpu_util_by_user_model(jobs, inv).collect()}
+        assert set(got) == set(want)
+        for k, (n, g, used) in want.items():
+            gn, gg, gu, pct = got[k]
+            assert gn == n and abs(gg - g) < 1e-6 and abs(gu - used) < 1e-6 and abs(pct - 100 * used / g) < 1e-6
