@@ -22,49 +22,22 @@ from idlecore.operators.access import small_side
 DEFAULT_SUFFIX = ".hpc.invalid"
 RETRY_HORIZON_S = 14 * 86400
 BUCKET_S = 86400
-# Samples of one (host, time bucket) beyond which the bucket is split by a salt.
-SAMPLES_PER_TASK = 2_000_000
 
 
-def _salted_interval_join(spans: DataFrame, keyed: DataFrame, how: str, per_task: int | None = None) -> DataFrame:
-    """Join job spans ``(node, _bucket, start_s, end_s)`` with samples ``(instance, _bucket, ts_s)``.
+def _interval_join(spans: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Inner join of job spans ``(node, _bucket, start_s, end_s)`` with samples ``(instance, _bucket, ts_s)``.
 
-    A (host, bucket) holding more than ``per_task`` samples is split into
-    ``ceil(n / per_task)`` salted parts: each sample goes to one part (by a
-    hash of its series and time) and each span of that bucket is repeated
-    once per part, so no task receives a hot bucket whole. Only the hot
-    buckets are listed (broadcast after a size check); for the rest the salt
-    is 0 and nothing is repeated. Every sample still meets every span of its
-    bucket exactly once, so inner and left joins give the same rows (a left
-    join may add unmatched span copies, which aggregates ignore).
+    An equi-join on (host, bucket) plus the exact range test. It is an inner
+    join on purpose: adaptive execution can then split a (host, bucket)
+    partition that holds a large share of the samples into several tasks
+    (skew join), whichever side is large.
     """
-    per_task = per_task or SAMPLES_PER_TASK
-    counts = keyed.groupBy("instance", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    hot = small_side(
-        counts.where(F.col("_n") > per_task).select(
-            F.col("instance").alias("_hot_instance"),
-            F.col("_bucket").alias("_hot_bucket"),
-            F.ceil(F.col("_n") / F.lit(per_task)).cast("int").alias("_parts"),
-        )
-    )
-    salted_samples = (
-        keyed.join(hot, (keyed["instance"] == hot["_hot_instance"]) & (keyed["_bucket"] == hot["_hot_bucket"]), "left")
-        .withColumn("_salt", F.pmod(F.xxhash64("gpu", "ts_s"), F.coalesce(F.col("_parts"), F.lit(1))).cast("int"))
-        .drop("_hot_instance", "_hot_bucket", "_parts")
-    )
-    salted_spans = (
-        spans.join(hot, (spans["node"] == hot["_hot_instance"]) & (spans["_bucket"] == hot["_hot_bucket"]), "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_parts"), F.lit(1)) - 1)))
-        .drop("_hot_instance", "_hot_bucket", "_parts")
-    )
     cond = (
-        (salted_spans["node"] == salted_samples["instance"])
-        & (salted_spans["_bucket"] == salted_samples["_bucket"])
-        & (salted_spans["_salt"] == salted_samples["_salt"])
-        & salted_samples["ts_s"].between(salted_spans["start_s"], salted_spans["end_s"])
+        (spans["node"] == keyed["instance"])
+        & (spans["_bucket"] == keyed["_bucket"])
+        & keyed["ts_s"].between(spans["start_s"], spans["end_s"])
     )
-    joined = salted_spans.join(salted_samples, cond, how)
-    return joined.drop(salted_samples["_bucket"]).drop(salted_samples["_salt"]).drop(salted_spans["_salt"])
+    return spans.join(keyed, cond, "inner").drop(keyed["_bucket"])
 
 
 def nodes_of(jobs: DataFrame, suffix: str = DEFAULT_SUFFIX, keep: list[str] | None = None, outer: bool = False) -> DataFrame:
@@ -148,7 +121,7 @@ def job_sample_pairs(
         .withColumn("_bucket", F.explode(_run_buckets(F.col("start_s"), F.col("end_s"), bucket_s)))
     )
     keyed = samples.withColumn("_bucket", F.floor(F.col("ts_s") / F.lit(bucket_s)))
-    pairs = _salted_interval_join(nodes, keyed, "inner")
+    pairs = _interval_join(nodes, keyed)
     return pairs.drop("_bucket").drop("node")
 
 
@@ -191,32 +164,33 @@ def _node_sample_stats(
 ) -> DataFrame:
     """Per job and node: the node's GPU count (NULL if not inventoried) and its samples' sum and count.
 
-    One pipeline: every node of every job (jobs without nodes keep one row),
-    matched to the per-host GPU counts, exploded over the time buckets of
-    the run when the host is inventoried, and left-joined to the distinct
-    samples of the same host and bucket inside the run. The job table is
-    read once, whatever the later aggregates need.
+    Every node of every job (jobs without nodes keep one row) is matched to
+    the per-host GPU counts; inventoried nodes are exploded over the time
+    buckets of the run and inner-joined to the distinct samples of the same
+    host and bucket inside the run. The node rows and the matched samples are
+    unioned and aggregated together; both branches select the same columns
+    of the same node rows, so the job table behind them is computed once
+    (the exchange is reused).
     """
     per_host = small_side(gpus_per_node(inventory))
     keep = [k for k in keep if k not in ("start_s", "end_s")]
     nodes = nodes_of(jobs, suffix, ["start_s", "end_s", *keep], outer=True).join(
         per_host, F.col("node") == per_host["instance"], "left"
     )
-    timed = F.col("instance").isNotNull() & F.col("start_s").isNotNull() & F.col("end_s").isNotNull()
-    buckets = F.when(timed, _run_buckets(F.col("start_s"), F.col("end_s"), bucket_s)).otherwise(
-        F.array().cast("array<bigint>")
-    )
-    spans = nodes.select(
-        "job_id", "node", "start_s", "end_s", "gpu_count", *keep, F.explode_outer(buckets).alias("_bucket")
-    )
-    keyed = samples.select(
-        "instance", "gpu", "ts_s", F.col("util").alias("_util"), F.floor(F.col("ts_s") / F.lit(bucket_s)).alias("_bucket")
+    cols = ["job_id", "node", "start_s", "end_s", "gpu_count", *keep]
+    base = nodes.select(*cols)
+    timed = F.col("gpu_count").isNotNull() & F.col("start_s").isNotNull() & F.col("end_s").isNotNull()
+    spans = base.where(timed).withColumn("_bucket", F.explode(_run_buckets(F.col("start_s"), F.col("end_s"), bucket_s)))
+    keyed = samples.select("instance", "ts_s", "util", F.floor(F.col("ts_s") / F.lit(bucket_s)).alias("_bucket"))
+    matched = _interval_join(spans, keyed).select(
+        *cols, F.col("util").alias("_util"), F.lit(1).alias("_one")
     )
-    joined = _salted_interval_join(spans, keyed, "left")
-    return joined.groupBy("job_id", "node", "start_s", "end_s", *keep).agg(
+    # Every node row once (for its GPU count), plus one row per matched sample.
+    rows = base.select(*cols, F.lit(None).cast("double").alias("_util"), F.lit(0).alias("_one")).unionByName(matched)
+    return rows.groupBy(*cols[:4], *keep).agg(
         F.max("gpu_count").alias("gpu_count"),
         F.sum("_util").alias("_util_sum"),
-        F.count("_util").alias("_samples"),
+        F.sum("_one").alias("_samples"),
     )
 
 

@@ -247,18 +247,3 @@ def test_enrichment_equals_brute_force(spark, small):
             assert abs(g_mean - mean) < 1e-9
     assert len(got) == len(bpdf)
 
-
-def test_salted_buckets_give_the_same_rows(spark, small, monkeypatch):
-    jobs = rec.allocations(rec.upsert_job_records(read_table(spark, small, "job_records")))
-    inv = read_table(spark, small, "gpu_inventory")
-    smp = read_table(spark, small, "gpu_samples")
-    plain_pairs = norm(tuple(r) for r in gpu.job_gpu_samples(jobs, inv, smp).collect())
-    backlog = gpu.gpu_backlog(jobs, 1707000000)
-    plain_enrich = norm(tuple(r) for r in gpu.enrich_gpu_usage(backlog, inv, smp, 1707000000).collect())
-    plain_missing = norm(tuple(r) for r in gpu.jobs_missing_telemetry(jobs, inv, smp).collect())
-    monkeypatch.setattr(gpu, "SAMPLES_PER_TASK", 7)
-    salted = gpu.job_gpu_samples(jobs, inv, smp)
-    assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
-    assert norm(tuple(r) for r in salted.collect()) == plain_pairs
-    assert norm(tuple(r) for r in gpu.enrich_gpu_usage(backlog, inv, smp, 1707000000).collect()) == plain_enrich
-    assert norm(tuple(r) for r in gpu.jobs_missing_telemetry(jobs, inv, smp).collect()) == plain_missing
