@@ -85,14 +85,15 @@ def job_table(current: DataFrame) -> DataFrame:
     )
     reserved = (F.col("elapsed_s") * F.col("ncpus")).cast("double")
     used = F.coalesce(F.col("total_cpu_s"), F.col("_step_cpu_s"))
-    return (
-        jobs.withColumn("cpu_s_reserved", reserved)
-        .withColumn("cpu_s_used", used)
-        .withColumn("eff_cpu_eff", safe_div(F.col("cpu_s_used"), F.col("cpu_s_reserved")))
-        .withColumn("gpu_eff", F.col("gpu_util"))
-        .withColumn("eff_read_b", F.coalesce(F.col("disk_read_b"), F.col("_step_read_b")))
-        .withColumn("eff_write_b", F.coalesce(F.col("disk_write_b"), F.col("_step_write_b")))
-        .drop("_step_cpu_s", "_step_read_b", "_step_write_b")
+    return jobs.select(
+        "job_id",
+        *job_cols,
+        reserved.alias("cpu_s_reserved"),
+        used.alias("cpu_s_used"),
+        safe_div(used, reserved).alias("eff_cpu_eff"),
+        F.col("gpu_util").alias("gpu_eff"),
+        F.coalesce(F.col("disk_read_b"), F.col("_step_read_b")).alias("eff_read_b"),
+        F.coalesce(F.col("disk_write_b"), F.col("_step_write_b")).alias("eff_write_b"),
     )
 
 
