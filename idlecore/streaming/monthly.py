@@ -23,7 +23,8 @@ GROUP = ["month", "user_name"]
 
 
 def _groups(records: DataFrame) -> DataFrame:
-    return monthly_rows(job_table(records)).where(F.col("user_name").isNotNull()).select(*GROUP).distinct()
+    own_rows = records.where(F.col("step_id").isNull())
+    return monthly_rows(own_rows).where(F.col("user_name").isNotNull()).select(*GROUP).distinct()
 
 
 def apply_monthly_loads(spark: SparkSession, batch: DataFrame, out_root: str, version: str) -> None:
@@ -42,7 +43,10 @@ def apply_monthly_loads(spark: SparkSession, batch: DataFrame, out_root: str, ve
     affected = _groups(new_touched)
     if old is not None:
         affected = affected.unionByName(_groups(old.join(touched, "job_id", "left_semi"))).distinct()
-    affected_jobs = monthly_rows(job_table(merged)).join(affected, GROUP, "left_semi").select("job_id").distinct()
+    # Month, user, queue and name all come from a job's own row, so finding the
+    # jobs of the affected groups needs no roll-up of the whole table.
+    own_rows = merged.where(F.col("step_id").isNull())
+    affected_jobs = monthly_rows(own_rows).join(affected, GROUP, "left_semi").select("job_id").distinct()
     recomputed = monthly_user_efficiency(job_table(merged.join(affected_jobs, "job_id", "left_semi"))).join(
         affected, GROUP, "left_semi"
     )
