@@ -120,3 +120,16 @@ def test_time_limit_fit(spark):
     (row,) = listing.time_limit_fit_by_partition(rec.allocations(records(spark, rows))).collect()
     assert row["job_count"] == 2 and row["under_10pct_share"] == 0.0
     assert row["median_used_share"] == 0.1 and row["p90_used_share"] == 0.5
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.floats(min_value=-1e6, max_value=1e6, allow_nan=False), min_size=1, max_size=12))
+def test_rescaled_parts_sum_to_net(spark, values):
+    groups = spark.createDataFrame([(str(i), float(v)) for i, v in enumerate(values)], "k string, x double")
+    got = [r["v"] for r in groups.select(states.rescale_to_net(groups, "x").alias("v")).collect()]
+    assert all(v >= 0 for v in got)
+    assert abs(sum(got) - max(sum(values), 0.0)) <= 1e-6 * max(1.0, sum(abs(v) for v in values))
