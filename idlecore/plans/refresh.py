@@ -108,16 +108,23 @@ def publish_job_table(spark: SparkSession, out_root: str, version: str) -> None:
     versions.publish(spark, jobs_root(out_root), version)
 
 
-def refresh_jobs(spark: SparkSession, tables_dir: str, as_of: int | None = None) -> DataFrame:
+def refresh_jobs(
+    spark: SparkSession, tables_dir: str, as_of: int | None = None, out_root: str | None = None
+) -> DataFrame:
     """Rebuild the job table from the stored export as of ``as_of`` (default: the latest load).
 
-    The table is written under the session's shared folder and read back
-    from the published version.
+    The table is written under ``out_root`` (default: a folder of the
+    session's shared folder named after the input folder, so different
+    sources never share versions) and read back from the published version.
     """
+    import hashlib
+
     from idlecore.sources.tables import table_path
 
     batch = read_job_records(spark, table_path(tables_dir, "job_records"))
-    out_root = f"{shared_dir(spark)}/job_table"
+    if out_root is None:
+        key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+        out_root = f"{shared_dir(spark)}/job_table-{key}"
     return run_refresh(
         spark,
         batch,
