@@ -57,12 +57,43 @@ def publish_gpu_inventory(spark: SparkSession, tables_dir: str, out_root: str) -
 
 
 def land_gpu_samples(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
-    """Flatten the landed range responses into the samples table; quarantine the bad ones."""
-    responses = read_table(spark, tables_dir, "metric_responses")
-    version = f"response={_max_of(responses, 'response_id'):012d}"
+    """Append the samples of newly landed range responses to the samples table.
+
+    Responses already landed (or quarantined) are skipped, so every response
+    contributes once however often the job runs; the new ones are flattened
+    into a folder named after their largest response id, and the ones that
+    do not parse or report an error go to the quarantine the same way.
+    Returns the whole samples table.
+    """
+    from idlecore.streaming.samples import SAMPLES_SCHEMA
+
     root = out_root.rstrip("/")
-    _publish(spark, telemetry.quarantined_responses(responses), f"{root}/response_quarantine", version)
-    return _publish(spark, telemetry.gpu_samples_from_responses(responses), f"{root}/gpu_samples", version)
+    responses = read_table(spark, tables_dir, "metric_responses").where(F.col("query_kind") == "range")
+    seen = _landed_ids(spark, f"{root}/gpu_samples").unionByName(_landed_ids(spark, f"{root}/response_quarantine"))
+    new = responses.join(seen, "response_id", "left_anti")
+    top = _max_of(new, "response_id") if new.limit(1).count() else None
+    if top is not None:
+        part = f"batch={top:012d}"
+        telemetry.quarantined_responses(new).write.mode("overwrite").parquet(f"{root}/response_quarantine/{part}")
+        telemetry.gpu_samples_from_responses(new).write.mode("overwrite").parquet(f"{root}/gpu_samples/{part}")
+    try:
+        return spark.read.parquet(f"{root}/gpu_samples").select(*SAMPLES_SCHEMA.names)
+    except Exception as err:  # no response has been landed yet
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return spark.createDataFrame([], SAMPLES_SCHEMA)
+        raise
+
+
+def _landed_ids(spark: SparkSession, path: str) -> DataFrame:
+    from pyspark.sql import types as T
+
+    empty = spark.createDataFrame([], T.StructType([T.StructField("response_id", T.LongType())]))
+    try:
+        return spark.read.parquet(path).select("response_id").distinct()
+    except Exception as err:  # the table does not exist before the first landing
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return empty
+        raise
 
 
 def publish_digests(

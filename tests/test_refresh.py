@@ -165,4 +165,5 @@ def test_publish_jobs_are_idempotent(spark, scratch, small):
     quarantine = publish.quarantine_anomalies(spark, small, scratch)
     assert quarantine.count() > 0
     samples = publish.land_gpu_samples(spark, small, scratch)
-    assert samples.count() > 0 and spark.read.parquet(f"{scratch}/response_quarantine/versions").count() >= 0
+    n = samples.count()
+    assert n > 0 and publish.land_gpu_samples(spark, small, scratch).count() == n
