@@ -378,3 +378,72 @@ SELECT b.user_name, b.role, count(x.job_id) AS visible_jobs, count(DISTINCT x.ow
 FROM best b LEFT JOIN seen x ON x.viewer = b.user_name
 GROUP BY b.user_name, b.role
 """
+
+# Digest figures per (month, key) and the finished-state counts as a map.
+_DIGEST_PARTS = _MONTH_ROWS + """
+, user_figures AS (
+  SELECT mi, user_name,
+""" + _DIGEST_FIGURES + """
+  FROM mrows WHERE user_name IS NOT NULL GROUP BY mi, user_name
+),
+user_states AS (
+  SELECT mi, user_name, map_from_entries(list(struct_pack(k := category, v := n) ORDER BY category)) AS state_counts
+  FROM (
+    SELECT mi, user_name, coalesce(CASE WHEN lower(state) LIKE 'cancelled %' THEN 'CANCELLED' ELSE state END, 'UNKNOWN')
+             AS category, count(job_id) AS n
+    FROM mrows WHERE user_name IS NOT NULL AND (state IS NULL OR state NOT IN ('PENDING', 'RUNNING'))
+    GROUP BY ALL
+  ) GROUP BY mi, user_name
+),
+part_figures AS (
+  SELECT mi, partition_name,
+""" + _DIGEST_FIGURES + """
+  FROM mrows WHERE partition_name IS NOT NULL GROUP BY mi, partition_name
+),
+part_states AS (
+  SELECT mi, partition_name, map_from_entries(list(struct_pack(k := category, v := n) ORDER BY category)) AS state_counts
+  FROM (
+    SELECT mi, partition_name, coalesce(CASE WHEN lower(state) LIKE 'cancelled %' THEN 'CANCELLED' ELSE state END, 'UNKNOWN')
+             AS category, count(job_id) AS n
+    FROM mrows WHERE partition_name IS NOT NULL AND (state IS NULL OR state NOT IN ('PENDING', 'RUNNING'))
+    GROUP BY ALL
+  ) GROUP BY mi, partition_name
+)
+"""
+
+_MONTH_NAME_YEAR = "strftime(make_date(CAST(f.mi // 12 AS INTEGER), CAST(f.mi % 12 + 1 AS INTEGER), 1), '%B %Y')"
+
+MONTHLY_USER_DIGESTS_SQL = CURRENT_JOBS_CTE + _DIGEST_PARTS + f"""
+SELECT {_month_text('f.mi')} AS month, f.user_name, f.job_count, f.cpu_days, f.lost_cpu_days, f.cpu_eff_pct,
+       f.gpu_days, f.lost_gpu_days, f.gpu_eff_pct,
+       coalesce(s.state_counts, MAP {{}}::MAP(VARCHAR, BIGINT)) AS state_counts,
+       CASE WHEN f.cpu_eff_pct IS NULL THEN NULL WHEN f.cpu_eff_pct < 25 THEN 'Bad'
+            WHEN f.cpu_eff_pct < 50 THEN 'Medium' ELSE 'Good' END AS grade,
+       'Efficiency Report for ' || {_MONTH_NAME_YEAR} AS subject,
+       d.email
+FROM user_figures f
+LEFT JOIN user_states s ON s.mi = f.mi AND s.user_name = f.user_name
+LEFT JOIN user_directory d ON d.user_name = f.user_name
+"""
+
+MONTHLY_PARTITION_DIGESTS_SQL = CURRENT_JOBS_CTE + _DIGEST_PARTS + f"""
+SELECT {_month_text('f.mi')} AS month, f.partition_name, f.job_count, f.cpu_days, f.lost_cpu_days, f.cpu_eff_pct,
+       f.gpu_days, f.lost_gpu_days, f.gpu_eff_pct,
+       coalesce(s.state_counts, MAP {{}}::MAP(VARCHAR, BIGINT)) AS state_counts,
+       o.user_name AS owner,
+       'Partition Report for ' || f.partition_name || ' (' || {_MONTH_NAME_YEAR} || ')' AS subject,
+       d.email
+FROM part_figures f
+JOIN partition_owners o ON o.partition_name = f.partition_name
+LEFT JOIN part_states s ON s.mi = f.mi AND s.partition_name = f.partition_name
+LEFT JOIN user_directory d ON d.user_name = o.user_name
+"""
+
+DIGEST_RECIPIENTS_SQL = f"""
+WITH u AS ({MONTHLY_USER_DIGESTS_SQL}), p AS ({MONTHLY_PARTITION_DIGESTS_SQL})
+SELECT 'user' AS kind, month, user_name AS subject_name, user_name AS recipient, email,
+       coalesce(email IS NOT NULL AND contains(trim(email), '@'), false) AS deliverable FROM u
+UNION ALL
+SELECT 'partition', month, partition_name, owner, email,
+       coalesce(email IS NOT NULL AND contains(trim(email), '@'), false) FROM p
+"""

@@ -38,6 +38,9 @@ CASES = [
     ("monthly_partition_states", sql.MONTHLY_PARTITION_STATES_SQL, digests.monthly_partition_states),
     ("monthly_user_efficiency", sql.MONTHLY_USER_EFFICIENCY_SQL, digests.monthly_user_efficiency),
     ("monthly_partition_efficiency", sql.MONTHLY_PARTITION_EFFICIENCY_SQL, digests.monthly_partition_efficiency),
+    ("monthly_user_digests", sql.MONTHLY_USER_DIGESTS_SQL, digests.monthly_user_digests),
+    ("monthly_partition_digests", sql.MONTHLY_PARTITION_DIGESTS_SQL, digests.monthly_partition_digests),
+    ("digest_recipients", sql.DIGEST_RECIPIENTS_SQL, digests.digest_recipients),
 ]
 
 
