@@ -53,11 +53,24 @@ def resolve_roles(role_members: DataFrame, *user_sources: DataFrame) -> DataFram
     )
 
 
-def _lookup_role(roles: DataFrame, viewer: str) -> str | None:
-    row = roles.where(F.col("user_name") == F.lit(viewer)).select("role").first()
+def best_roles(role_members: DataFrame) -> DataFrame:
+    """Users holding a role, each with the role of best priority (alphabetical on ties)."""
+    best = role_members.groupBy("user_name").agg(F.min(F.struct("priority", "role")).alias("_best"))
+    return best.select("user_name", F.col("_best.role").alias("role"), F.col("_best.priority").alias("priority"))
+
+
+def viewer_role(roles: DataFrame, viewer: str) -> str | None:
+    """The viewer's best role from resolved roles or raw member rows (one small lookup)."""
+    row = roles.where(F.col("user_name") == F.lit(viewer)).orderBy("priority", "role").select("role").first()
     return None if row is None else row["role"]
 
 
+def default_viewer(roles: DataFrame) -> str | None:
+    """The first user (by name) holding the role of best priority."""
+    row = roles.where(F.col("role").isNotNull()).orderBy("priority", "user_name").select("user_name").first()
+    return None if row is None else row["user_name"]
+
+
 def visible_jobs(
     jobs: DataFrame,
     roles: DataFrame,
@@ -74,7 +87,7 @@ def visible_jobs(
     once; the scope then becomes literal predicates, which reach the Parquet
     scan when the jobs come from the published per-job table.
     """
-    role = _lookup_role(roles, viewer)
+    role = viewer_role(roles, viewer)
     view = view or role
     allowed = role is not None and (view == role or view == USER_ROLE or role == ADMIN_ROLE)
     scope = role_scopes.where(F.col("role") == F.lit(view)).first() if allowed and view else None
@@ -95,6 +108,8 @@ def visible_jobs(
 def role_visibility_counts(jobs: DataFrame, roles: DataFrame, role_scopes: DataFrame) -> DataFrame:
     """For every user with a role: jobs, users and foreign jobs their default view shows.
 
+    ``roles`` may be the raw member rows or already resolved roles.
+
     Visibility of a shared scope does not depend on the viewer, so jobs are
     counted once per (scope, job owner) and each viewer's figures are derived
     from those counts, instead of pairing every viewer with every job.
@@ -111,7 +126,7 @@ def role_visibility_counts(jobs: DataFrame, roles: DataFrame, role_scopes: DataF
     own = per_owner.where(F.col("user_name").isNotNull()).select(
         F.col("role").alias("_own_role"), F.col("user_name").alias("_owner"), F.col("n").alias("_own")
     )
-    viewers = roles.where(F.col("role").isNotNull()).select("user_name", "role")
+    viewers = best_roles(roles).where(F.col("role").isNotNull()).select("user_name", "role")
     joined = (
         viewers.join(scopes.select("role", "own_jobs_only"), "role", "left")
         .join(per_role, "role", "left")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlecore.operators import access, listing, states, summaries
-from idlecore.plans.reports import current_jobs, resolve_roles
+from idlecore.plans.reports import current_jobs
 from idlecore.sources.tables import read_table
 
 # Natural key of each report's rows.
@@ -33,12 +33,6 @@ ROW_KEYS: dict[str, Sequence[str]] = {
 }
 
 
-def default_viewer(roles: DataFrame) -> str | None:
-    """The first user (by name) holding the role of best priority."""
-    row = roles.where(F.col("role").isNotNull()).orderBy("priority", "user_name").select("user_name").first()
-    return None if row is None else row["user_name"]
-
-
 def reports(
     scoped: DataFrame, lo: int | None = None, hi: int | None = None, f: float = 0.5, admin: bool = False
 ) -> dict[str, DataFrame]:
@@ -75,16 +69,13 @@ def viewer_dashboard(
     hi: int | None = None,
     f: float = 0.5,
 ) -> DataFrame:
-    """All reports of one viewer's page as one long table."""
-    roles = resolve_roles(spark, tables_dir)
-    viewer = viewer or default_viewer(roles)
+    """All reports of one viewer's page as one long table (default viewer as in ``visible_jobs``)."""
+    members = read_table(spark, tables_dir, "role_members")
+    viewer = viewer or access.default_viewer(members)
     jobs = current_jobs(spark, tables_dir)
     scopes = read_table(spark, tables_dir, "role_scopes")
-    scoped = (access.visible_jobs(jobs, roles, scopes, viewer, view, search_user) if viewer else jobs.limit(0)).persist()
-    role = None
-    if viewer:
-        row = roles.where(F.col("user_name") == viewer).select("role").first()
-        role = None if row is None else row["role"]
+    scoped = (access.visible_jobs(jobs, members, scopes, viewer, view, search_user) if viewer else jobs.limit(0)).persist()
+    role = access.viewer_role(members, viewer) if viewer else None
     pages = reports(scoped, lo, hi, f, admin=(view or role) == access.ADMIN_ROLE)
     out = None
     for name, report in pages.items():

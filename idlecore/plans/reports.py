@@ -300,25 +300,23 @@ def visible_jobs(
     """The jobs a viewer may see in a view.
 
     Without a viewer, the first user (by name) holding the role with the best
-    priority is used, which shows an unrestricted view.
+    priority is used, which shows an unrestricted view. The viewer's role is
+    looked up in the member table alone.
     """
-    roles = resolve_roles(spark, tables_dir)
-    if viewer is None:
-        from pyspark.sql import functions as F
-
-        row = roles.where(F.col("role").isNotNull()).orderBy("priority", "user_name").select("user_name").first()
-        viewer = None if row is None else row["user_name"]
+    members = read_table(spark, tables_dir, "role_members")
+    viewer = viewer or access.default_viewer(members)
+    columns = ["job_id", "user_name", "account", "partition_name", "state", "start_s", "end_s"]
     jobs = report_allocations(spark, tables_dir)
-    scopes = read_table(spark, tables_dir, "role_scopes")
     if viewer is None:
-        return jobs.limit(0).select("job_id", "user_name", "account", "partition_name", "state", "start_s", "end_s")
-    return access.visible_jobs(jobs, roles, scopes, viewer, view, search_user).select(
-        "job_id", "user_name", "account", "partition_name", "state", "start_s", "end_s"
-    )
+        return jobs.limit(0).select(*columns)
+    scopes = read_table(spark, tables_dir, "role_scopes")
+    return access.visible_jobs(jobs, members, scopes, viewer, view, search_user).select(*columns)
 
 
 def role_visibility_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Jobs and users each role holder's default view exposes."""
     return access.role_visibility_counts(
-        report_allocations(spark, tables_dir), resolve_roles(spark, tables_dir), read_table(spark, tables_dir, "role_scopes")
+        report_allocations(spark, tables_dir),
+        read_table(spark, tables_dir, "role_members"),
+        read_table(spark, tables_dir, "role_scopes"),
     )
