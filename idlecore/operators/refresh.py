@@ -44,17 +44,30 @@ def merge_with_origin(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Newest version per key of ``state`` plus ``batch``, with ``_from_state``.
 
     Rows already in the table win full ties, so a replayed load keeps the
-    (possibly enriched) stored rows.
+    (possibly enriched) stored rows. Only the keys the batch touches are
+    merged: their set is broadcast after a size check and the stored rows are
+    split against it, so the untouched part of the table is scanned and
+    passed on without a shuffle.
     """
     columns = list(batch.columns)
-    rows = batch.withColumn("_prefer", F.lit(0))
-    if state is not None:
-        rows = state.select(columns).withColumn("_prefer", F.lit(1)).unionByName(rows)
-    merged = rows.groupBy(*KEY).agg(F.max(_version_struct(columns, F.col("_prefer"))).alias("_v"))
-    return merged.select(
-        *[F.col(c) if c in KEY else F.col(f"_v.{c}").alias(c) for c in columns],
-        (F.col("_v._prefer") == 1).alias("_from_state"),
-    )
+    version = F.max(_version_struct(columns, F.col("_prefer"))).alias("_v")
+
+    def merge(rows: DataFrame) -> DataFrame:
+        merged = rows.groupBy(*KEY).agg(version)
+        return merged.select(
+            *[F.col(c) if c in KEY else F.col(f"_v.{c}").alias(c) for c in columns],
+            (F.col("_v._prefer") == 1).alias("_from_state"),
+        )
+
+    fresh = batch.withColumn("_prefer", F.lit(0))
+    if state is None:
+        return merge(fresh)
+    keys = small_side(batch.select(F.col("job_id").alias("_kj"), F.col("step_id").alias("_ks")).distinct())
+    same_key = (F.col("job_id") == F.col("_kj")) & F.col("step_id").eqNullSafe(F.col("_ks"))
+    stored = state.select(columns)
+    untouched = stored.join(keys, same_key, "left_anti").withColumn("_from_state", F.lit(True))
+    touched = stored.join(keys, same_key, "left_semi").withColumn("_prefer", F.lit(1))
+    return untouched.unionByName(merge(touched.unionByName(fresh)))
 
 
 def load_clocks(batch: DataFrame) -> DataFrame:
@@ -87,10 +100,25 @@ def enrich_over_loads(
     ``batch_seq`` and ``t`` for the new loads. Returns the merged rows with
     ``ngpus``, ``req_gpus`` and ``gpu_util`` updated, without the origin flag.
     """
-    bounds = loads.agg(F.min("batch_seq").alias("b0"), F.min("t").alias("t0"), F.max("t").alias("t1")).first()
     columns = [c for c in merged.columns if c != "_from_state"]
-    if bounds is None or bounds["b0"] is None:
+    updates = updates_over_loads(merged, loads, inventory, samples, suffix, bucket_s)
+    if updates is None:
         return merged.select(columns)
+    return apply_gpu_updates(merged.select(columns), updates)
+
+
+def updates_over_loads(
+    merged: DataFrame,
+    loads: DataFrame,
+    inventory: DataFrame,
+    samples: DataFrame,
+    suffix: str = DEFAULT_SUFFIX,
+    bucket_s: int = BUCKET_S,
+) -> DataFrame | None:
+    """The GPU update rows ``enrich_over_loads`` applies; None when there are no loads."""
+    bounds = loads.agg(F.min("batch_seq").alias("b0"), F.min("t").alias("t0"), F.max("t").alias("t1")).first()
+    if bounds is None or bounds["b0"] is None:
+        return None
     first_load, t_min, t_max = int(bounds["b0"]), int(bounds["t0"]), int(bounds["t1"])
 
     horizon = F.lit(RETRY_HORIZON_S)
@@ -150,7 +178,7 @@ def enrich_over_loads(
         .groupBy("job_id")
         .agg(F.avg("util").alias("_util"))
     )
-    updates = (
+    return (
         targets.select("job_id")
         .join(capacity, "job_id", "left")
         .join(mean, "job_id", "left")
@@ -161,7 +189,6 @@ def enrich_over_loads(
             F.col("_util").alias("gpu_util"),
         )
     )
-    return apply_gpu_updates(merged.select(columns), updates)
 
 
 def with_end_month(table: DataFrame) -> DataFrame:

@@ -19,7 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from idlecore.operators.refresh import enrich_over_loads, load_clocks, merge_with_origin, with_end_month
+from idlecore.operators.access import small_side
+from idlecore.operators.gpu import apply_gpu_updates
+from idlecore.operators.refresh import (
+    enrich_over_loads,
+    load_clocks,
+    merge_with_origin,
+    updates_over_loads,
+    with_end_month,
+)
 from idlecore.plans.refresh import PUBLISHED_SCHEMA
 from idlecore.schema import JOB_RECORDS
 from idlecore.sources import versions
@@ -55,13 +63,21 @@ def apply_loads(
     try:
         loads = load_clocks(rows).persist()
         merged = merge_with_origin(state, rows).persist()
+        updates = updates_over_loads(merged, loads, inventory, samples)
+        updates = updates.persist() if updates is not None else None
         try:
-            table = with_end_month(enrich_over_loads(merged, loads, inventory, samples))
-            versions.write_version(table, out_root, version, ["end_month"])
+            columns = [c for c in merged.columns if c != "_from_state"]
+            current = merged.select(columns)
+            # The updates cover the backlog only; broadcast them when small so
+            # the stored rows are not shuffled to apply them.
+            table = current if updates is None else apply_gpu_updates(current, small_side(updates))
+            versions.write_version(with_end_month(table), out_root, version, ["end_month"])
             processed.unionByName(loads).coalesce(1).write.mode("overwrite").parquet(_loads_path(out_root, version))
         finally:
             merged.unpersist()
             loads.unpersist()
+            if updates is not None:
+                updates.unpersist()
         versions.publish(spark, out_root, version)
     finally:
         rows.unpersist()
