@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from idlecore.operators import gpu, records
+from idlecore.operators.access import small_side
 from idlecore.operators.refresh import with_end_month
 from idlecore.schema import JOB_RECORDS
 from idlecore.session import shared_dir
@@ -39,16 +40,29 @@ def refreshed_table(
     """
     if merged is None:
         merged = merged_records(batch, as_of, base)
+    return with_end_month(gpu.apply_gpu_updates(merged, backlog_updates(merged, inventory, samples, as_of, suffix)))
+
+
+def backlog_updates(
+    merged: DataFrame, inventory: DataFrame, samples: DataFrame, as_of: int, suffix: str = gpu.DEFAULT_SUFFIX
+) -> DataFrame:
+    """GPU update rows for the backlog of ``merged`` at ``as_of`` (samples landed by then)."""
     backlog = gpu.gpu_backlog(merged.where(F.col("step_id").isNull()), as_of)
-    updates = gpu.enrich_gpu_usage(backlog, inventory, samples.where(F.col("landed_s") <= F.lit(as_of)), as_of, suffix)
-    return with_end_month(gpu.apply_gpu_updates(merged, updates))
+    return gpu.enrich_gpu_usage(backlog, inventory, samples.where(F.col("landed_s") <= F.lit(as_of)), as_of, suffix)
 
 
 def merged_records(batch: DataFrame, as_of: int, base: DataFrame | None = None) -> DataFrame:
+    """The batch's records loaded by ``as_of`` merged into ``base``.
+
+    Against a stored table only the keys the batch carries are merged (see
+    ``operators.refresh.merge_with_origin``), so the rest is not shuffled.
+    """
+    from idlecore.operators.refresh import merge_with_origin
+
     rows = batch.where(F.col("loaded_s") <= F.lit(as_of))
-    if base is not None:
-        base = base.select(rows.columns)
-    return records.upsert_job_records(rows, base)
+    if base is None:
+        return records.upsert_job_records(rows)
+    return merge_with_origin(base.select(rows.columns), rows).drop("_from_state")
 
 
 def run_refresh(
@@ -80,11 +94,14 @@ def run_refresh(
             base = versions.read_version(spark, out_root, previous, PUBLISHED_SCHEMA).drop("end_month")
     # The merge feeds both the backlog and the overwrite; keep it for this run only.
     merged = merged_records(batch, as_of, base).persist()
+    updates = backlog_updates(merged, inventory, samples, as_of).persist()
     try:
-        table = refreshed_table(batch, inventory, samples, as_of, base, merged=merged)
+        # The backlog is usually a small part of the table: broadcast its updates when small.
+        table = with_end_month(gpu.apply_gpu_updates(merged, small_side(updates)))
         versions.write_version(table, out_root, version, ["end_month"])
     finally:
         merged.unpersist()
+        updates.unpersist()
     versions.publish(spark, out_root, version)
     publish_job_table(spark, out_root, version)
     return versions.read_version(spark, out_root, version, PUBLISHED_SCHEMA)
