@@ -25,10 +25,15 @@ def _parsed(responses: DataFrame) -> DataFrame:
 
 
 def _good(ok_status: bool = False) -> Column:
-    cond = F.col("_json").isNotNull() & (F.col("_status") == "success") & F.col("_result").isNotNull()
+    """A usable response: valid JSON with status ``success`` and a result list.
+
+    Inventory responses (``ok_status``) qualify on HTTP 200, valid JSON and
+    status ``success`` alone; one without a result list simply lists no GPU.
+    """
+    cond = F.col("_json").isNotNull() & (F.col("_status") == "success")
     if ok_status:
-        cond = cond & (F.col("http_status") == 200)
-    return cond
+        return cond & (F.col("http_status") == 200)
+    return cond & F.col("_result").isNotNull()
 
 
 def _number_text_to_double(text: Column) -> Column:

@@ -120,8 +120,9 @@ def test_inventory_responses(spark, folders):
                 body = json.loads(r["body"])
             except ValueError:
                 continue
-            if body.get("status") == "success" and isinstance(body.get("data"), dict) and body["data"].get("result") is not None:
-                good.append((r["fetched_s"], r["response_id"], body["data"]["result"]))
+            if isinstance(body, dict) and body.get("status") == "success":
+                data = body.get("data") if isinstance(body.get("data"), dict) else {}
+                good.append((r["fetched_s"], r["response_id"], data.get("result") or []))
         good.sort()
         latest = good[-1][2]
         want = sorted((m["metric"].get("instance"), m["metric"].get("gpu"), m["metric"].get("name")) for m in latest if m["metric"].get("instance"))

@@ -39,6 +39,14 @@ def responses(spark):
     return spark.createDataFrame(rows, METRIC_RESPONSES)
 
 
+def responses_with_empty_latest(spark):
+    rows = [
+        (5, "instant", None, 10, 10, None, 10, 200, instant(10, [{"instance": "g1", "gpu": "0", "name": "A100"}])),
+        (9, "instant", None, 40, 40, None, 40, 200, '{"status": "success", "data": {"resultType": "vector"}}'),
+    ]
+    return spark.createDataFrame(rows, METRIC_RESPONSES)
+
+
 def test_samples(spark):
     got = [tuple(r) for r in telemetry.gpu_samples_from_responses(responses(spark)).collect()]
     assert len(got) == 3
@@ -60,3 +68,10 @@ def test_latest_inventory(spark):
 def test_inventory_history(spark):
     got = {(r["response_id"], r["instance"]): r["gpu_count"] for r in telemetry.gpu_inventory_history(responses(spark)).collect()}
     assert got == {(5, "g1"): 2, (5, "g2"): 0, (6, "g1"): 0, (6, "g2"): 1, (8, "g1"): 1, (8, "g2"): 0}
+
+
+def test_latest_inventory_without_result_lists_nothing(spark):
+    resp = responses_with_empty_latest(spark)
+    assert telemetry.latest_gpu_inventory(resp).count() == 0
+    got = {(r["response_id"], r["instance"]): r["gpu_count"] for r in telemetry.gpu_inventory_history(resp).collect()}
+    assert got == {(5, "g1"): 1, (9, "g1"): 0}
