@@ -105,16 +105,15 @@ FLAGSHIP_COLUMNS = [
 
 def grouped_flagship(
     rows: DataFrame,
-    keys: Sequence[str | Column],
+    keys: Sequence[str],
     f: float = 0.5,
     extra: Sequence[Column] = (),
     extra_out: Sequence[str | Column] = (),
     disk: bool = True,
 ) -> DataFrame:
-    """The interactive summary grouped by ``keys`` (rows already selected)."""
-    key_names = [k if isinstance(k, str) else k._jc.toString() for k in keys]
+    """The interactive summary grouped by the ``keys`` columns (rows already selected)."""
     agg = rows.groupBy(*keys).agg(*flagship_partials(f), *extra)
-    return agg.select(*key_names, *extra_out, *flagship_figures(f, disk))
+    return agg.select(*keys, *extra_out, *flagship_figures(f, disk))
 
 
 def user_efficiency_summary(jobs: DataFrame, lo: int | None = None, hi: int | None = None, f: float = 0.5) -> DataFrame:
