@@ -183,9 +183,10 @@ def user_summary_long(summary: DataFrame) -> DataFrame:
         dtype = summary.schema[c].dataType
         if isinstance(dtype, T.DoubleType):
             col = F.col(c)
-            plain = F.regexp_replace(col.cast("decimal(38,10)").cast("string"), r"0+$", "")
+            plain = F.regexp_replace(col.try_cast("decimal(38,10)").cast("string"), r"0+$", "")
             plain = F.regexp_replace(plain, r"\.$", ".0")
-            return F.when(F.isnan(col), F.lit("NaN")).otherwise(plain)
+            # Values beyond the decimal range keep Spark's own text.
+            return F.when(F.isnan(col), F.lit("NaN")).otherwise(F.coalesce(plain, col.cast("string")))
         return F.col(c).cast("string")
 
     metrics = [c for c in summary.columns if c != "user_name"]
