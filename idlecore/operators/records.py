@@ -212,3 +212,34 @@ def job_versions(records: DataFrame) -> DataFrame:
             ).alias("late"),
         )
     )
+
+
+def pending_time_by_partition(records: DataFrame, tz: str = "Europe/Berlin", accuracy: int = 10000) -> DataFrame:
+    """Queue waits per queue and local month of start, estimated from the load history.
+
+    A job first seen PENDING in a load waited at least from that load until
+    its start (the export carries no submission time, so this is a lower
+    bound). Jobs never seen pending or not started yet are left out. The
+    first pending sighting is a partial aggregate per job; the queue, start
+    and month come from the job's newest version.
+    """
+    from idlecore.functions.timefmt import month_index, month_text
+
+    job_rows = records.where(F.col("step_id").isNull())
+    first_pending = (
+        job_rows.where(F.col("state") == "PENDING").groupBy("job_id").agg(F.min("loaded_s").alias("_seen_pending"))
+    )
+    current = allocations(upsert_job_records(records)).select("job_id", "partition_name", "start_s")
+    waits = (
+        current.join(first_pending, "job_id", "inner")
+        .where(F.col("start_s").isNotNull() & (F.col("start_s") > 0))
+        .withColumn("_wait", F.greatest(F.lit(0), F.col("start_s") - F.col("_seen_pending")))
+        .withColumn("month", month_text(month_index("start_s", tz)))
+    )
+    q = F.percentile_approx("_wait", [0.5, 0.9], accuracy)
+    return waits.groupBy("month", "partition_name").agg(
+        F.count("job_id").alias("job_count"),
+        F.get(q, 0).cast("long").alias("median_wait_s"),
+        F.get(q, 1).cast("long").alias("p90_wait_s"),
+        F.avg("_wait").alias("mean_wait_s"),
+    )

@@ -107,6 +107,11 @@ def job_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.job_versions(job_records(spark, tables_dir))
 
 
+def pending_time_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated queue waits per queue and month, from the load history."""
+    return records.pending_time_by_partition(job_records(spark, tables_dir, REPORT_COLUMNS))
+
+
 def partition_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Queue names seen in the records."""
     return records.partition_catalog(job_records(spark, tables_dir))

@@ -384,3 +384,31 @@ def test_gpu_hours_by_user_and_model(spark, folders):
         for k, (n, g, used) in want.items():
             gn, gg, gu, pct = got[k]
             assert gn == n and abs(gg - g) < 1e-6 and abs(gu - used) < 1e-6 and abs(pct - 100 * used / g) < 1e-6
+
+
+def test_pending_waits(spark, folders):
+    for folder in folders:
+        raw = read_table(spark, folder, "job_records")
+        rows = raw.where("step_id IS NULL").toPandas()
+        seen = rows[rows["state"] == "PENDING"].groupby("job_id")["loaded_s"].min()
+        cur = {r["job_id"]: r for r in rec.allocations(rec.upsert_job_records(raw)).collect()}
+        from idlecore.functions.timefmt import local_month_bounds
+        import datetime as dt
+        from zoneinfo import ZoneInfo
+
+        groups = {}
+        for job_id, first in seen.items():
+            c = cur.get(job_id)
+            if c is None or c["start_s"] is None or c["start_s"] <= 0:
+                continue
+            month = dt.datetime.fromtimestamp(c["start_s"], ZoneInfo("Europe/Berlin")).strftime("%Y-%m")
+            groups.setdefault((month, c["partition_name"]), []).append(max(0, c["start_s"] - first))
+        got = {(r["month"], r["partition_name"]): r for r in rec.pending_time_by_partition(raw).collect()}
+        assert set(got) == set(groups)
+        for key, waits in groups.items():
+            r = got[key]
+            assert r["job_count"] == len(waits)
+            assert abs(r["mean_wait_s"] - sum(waits) / len(waits)) < 1e-6
+            ordered = sorted(waits)
+            assert r["median_wait_s"] in ordered and r["p90_wait_s"] in ordered
+        assert local_month_bounds("2024-01")[0] < local_month_bounds("2024-02")[0]

@@ -128,3 +128,15 @@ def test_versions(spark):
 def test_partition_catalog(spark):
     rows = [job("1", partition_name=" main "), job("2", partition_name="Main"), job("3", partition_name="  "), job("4", partition_name=None)]
     assert [r[0] for r in rec.partition_catalog(records(spark, rows)).collect()] == ["Main", "main"]
+
+
+def test_pending_time(spark):
+    rows = [
+        job("1", state="PENDING", start_s=None, end_s=None, batch_seq=1, loaded_s=LO),
+        job("1", state="PENDING", start_s=None, end_s=None, batch_seq=2, loaded_s=LO + 600),
+        job("1", state="COMPLETED", start_s=LO + 3600, batch_seq=3, loaded_s=LO + DAY),
+        job("2", state="COMPLETED", start_s=LO + 100, batch_seq=3, loaded_s=LO + DAY),
+        job("3", state="PENDING", start_s=None, end_s=None, batch_seq=3, loaded_s=LO + DAY),
+    ]
+    (row,) = rec.pending_time_by_partition(records(spark, rows)).collect()
+    assert (row["month"], row["partition_name"], row["job_count"], row["median_wait_s"]) == ("2024-01", "main", 1, 3600)
