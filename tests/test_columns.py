@@ -35,3 +35,27 @@ def test_min_runtime_and_periods(spark):
     assert sorted(r["job_id"] for r in jan.collect()) == ["1", "2"]
     recent = filters.jobs_in_period(df, "recent", as_of=LO + 2 * DAY)
     assert sorted(r["job_id"] for r in recent.collect()) == ["1", "2"]
+
+
+def test_window_bounds(spark):
+    df = records(spark, [job("done"), job("running", state="RUNNING", end_s=None), job("pending", state="PENDING", start_s=None, end_s=None)])
+    ids = lambda d: sorted(r["job_id"] for r in d.collect())
+    assert ids(filters.jobs_in_window(df)) == ["done", "pending", "running"]
+    assert ids(filters.jobs_in_window(df, lo=LO)) == ["done", "running"]
+    assert ids(filters.jobs_in_window(df, hi=LO + 10 * DAY)) == ["done"]
+
+
+def test_published_reader_keeps_unfinished_without_upper_bound(spark, scratch):
+    from idlecore.plans.refresh import run_refresh
+    from idlecore.plans.reports import published_jobs
+    from idlecore.schema import GPU_INVENTORY, GPU_SAMPLES
+
+    df = records(spark, [job("done"), job("running", state="RUNNING", end_s=None), job("old", start_s=LO - 40 * DAY)])
+    inv = spark.createDataFrame([], GPU_INVENTORY)
+    smp = spark.createDataFrame([], GPU_SAMPLES)
+    root = f"{scratch}/jobs"
+    run_refresh(spark, df, inv, smp, root, incremental=False)
+    ids = lambda d: sorted(r["job_id"] for r in d.collect())
+    assert ids(published_jobs(spark, root, lo=LO)) == ["done", "running"]
+    assert ids(published_jobs(spark, root, lo=LO, hi=LO + 10 * DAY)) == ["done"]
+    assert ids(published_jobs(spark, root)) == ["done", "old", "running"]
