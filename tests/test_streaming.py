@@ -61,3 +61,16 @@ def test_monthly_totals_follow_newest_versions(spark, scratch, small):
     got = run_monthly_totals(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck")
     want = digests.monthly_user_efficiency(rec.job_table(rec.upsert_job_records(records)))
     assert rows_of(got, want.columns) == rows_of(want)
+
+
+def test_refresh_one_load_per_micro_batch(spark, scratch):
+    from idlecore.sources import versions
+
+    batch, inv, smp = scenario(spark)
+    land(batch, f"{scratch}/landing", "batch_seq")
+    once = run_incremental_refresh(spark, f"{scratch}/landing", inv, smp, f"{scratch}/one", f"{scratch}/ck1")
+    stepwise = run_incremental_refresh(
+        spark, f"{scratch}/landing", inv, smp, f"{scratch}/many", f"{scratch}/ck2", max_files_per_trigger=1
+    )
+    assert len(versions.published_versions(spark, f"{scratch}/many")) >= 4
+    assert rows_of(stepwise, COLUMNS) == rows_of(once, COLUMNS)
