@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from idlecore.operators import access, listing, records, states, summaries
-from idlecore.schema import REPORT_COLUMNS
+from idlecore.schema import JOB_COLUMNS, REPORT_COLUMNS
 from idlecore.sources.tables import read_job_records as _read_job_records
 from idlecore.sources.tables import read_table, table_path
 
@@ -282,8 +282,12 @@ def top_jobs_by_lost_cpu(
 
 
 def time_limit_fit_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much of their requested time limit jobs use, per queue."""
-    return listing.time_limit_fit_by_partition(allocations(spark, tables_dir))
+    """How much of their requested time limit jobs use, per queue.
+
+    Reads the report columns and ``time_limit``, not the other free text.
+    """
+    columns = [c for c in JOB_COLUMNS if c in REPORT_COLUMNS or c == "time_limit"]
+    return listing.time_limit_fit_by_partition(records.allocations(current_records(spark, tables_dir, columns)))
 
 
 def resolve_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
