@@ -447,3 +447,29 @@ UNION ALL
 SELECT 'partition', month, partition_name, owner, email,
        coalesce(email IS NOT NULL AND contains(trim(email), '@'), false) FROM p
 """
+
+
+def _plain(col: str) -> str:
+    """Double as plain decimal text keeping at least one decimal, as the long summary writes it."""
+    text = f"regexp_replace(CAST(CAST({col} AS DECIMAL(38, 10)) AS VARCHAR), '0+$', '')"
+    return f"regexp_replace({text}, '\\.$', '.0')"
+
+
+USER_SUMMARY_LONG_SQL = f"""
+WITH s AS ({USER_EFFICIENCY_SUMMARY_SQL})
+SELECT user_name, metric, value FROM (
+  SELECT user_name,
+         accounts,
+         CAST(job_count AS VARCHAR) AS job_count,
+         {_plain('cpu_days')} AS cpu_days,
+         {_plain('lost_cpu_days')} AS lost_cpu_days,
+         {_plain('cpu_eff_pct')} AS cpu_eff_pct,
+         {_plain('gpu_days')} AS gpu_days,
+         {_plain('lost_gpu_days')} AS lost_gpu_days,
+         {_plain('gpu_eff_pct')} AS gpu_eff_pct,
+         {_plain('read_mibps')} AS read_mibps,
+         {_plain('write_mibps')} AS write_mibps
+  FROM s
+) UNPIVOT INCLUDE NULLS (value FOR metric IN (accounts, job_count, cpu_days, lost_cpu_days, cpu_eff_pct, gpu_days,
+                                               lost_gpu_days, gpu_eff_pct, read_mibps, write_mibps))
+"""

@@ -41,6 +41,7 @@ CASES = [
     ("monthly_user_digests", sql.MONTHLY_USER_DIGESTS_SQL, digests.monthly_user_digests),
     ("monthly_partition_digests", sql.MONTHLY_PARTITION_DIGESTS_SQL, digests.monthly_partition_digests),
     ("digest_recipients", sql.DIGEST_RECIPIENTS_SQL, digests.digest_recipients),
+    ("user_summary_long", sql.USER_SUMMARY_LONG_SQL, reports.user_summary_long),
 ]
 
 
