@@ -25,7 +25,7 @@ GRAM = 24
 #: Long texts are taken in parts of so many starts.
 PART = 1 << 20
 #: Surroundings are searched together until they reach so many bytes.
-SEARCH_BYTES = 1 << 21
+SEARCH_BYTES = 1 << 18
 KEY = "id long, tie long"
 U = np.uint64
 
@@ -97,7 +97,7 @@ def common_prefix_classes(data: np.ndarray, least: int) -> tuple[np.ndarray, np.
         key = (key << U(8)) | np.roll(data, -i).astype(np.uint64)
     size = 8
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ordered = key[order]
         if size >= least:
             break
