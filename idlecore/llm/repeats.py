@@ -27,6 +27,8 @@ PART = 1 << 20
 #: Surroundings are searched together until they reach so many bytes.
 SEARCH_BYTES = 1 << 18
 KEY = "id long, tie long"
+#: Stands for a null id, which comes last.
+NO_ID = (1 << 63) - 1
 U = np.uint64
 
 
@@ -198,7 +200,7 @@ def _remove(least: int):
                 gone = np.cumsum(edges[:-1]) > 0
                 spans = np.count_nonzero(np.diff(np.append(False, gone).astype(np.int8)) == 1)
                 kept = np.frombuffer(raw, np.uint8)[~gone].tobytes() if spans else raw
-                rows.append((row["doc_id"], len(raw), int(gone.sum()), spans, kept))
+                rows.append((None if row["id"] == NO_ID else row["id"], len(raw), int(gone.sum()), spans, kept))
             types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
@@ -217,7 +219,7 @@ def remove_repeats(docs: DataFrame, least: int = 100) -> DataFrame:
     and gets the same result.
     """
     key = ["id", "tie"]
-    texts = docs.select("doc_id", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"), F.xxhash64("text").alias("tie"), "text")
+    texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("tie"), "text")
     same = W.partitionBy("anchor", "around").orderBy("id", "tie", "first")
     group = W.partitionBy("anchor")
     placed = with_anchors(texts.select("id", "tie", "text"), least).repartition("anchor")
@@ -228,4 +230,5 @@ def remove_repeats(docs: DataFrame, least: int = 100) -> DataFrame:
     pieces = marked.where(F.size("search") > 0).select(*key, "text", "search").mapInArrow(_surroundings(least), f"{KEY}, first long, anchor long, piece binary")
     found = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_search(least), f"{KEY}, begin long, until long")
     runs = found.groupBy(*key).agg(F.collect_list(F.struct("begin", "until")).alias("runs"))
-    return marked.join(runs, key, "left").select("doc_id", "text", "repeats", "runs").mapInArrow(_remove(least), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    # Both uses of ``marked`` take the same columns, so the texts are shuffled once.
+    return marked.join(runs, key, "left").mapInArrow(_remove(least), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
