@@ -123,7 +123,7 @@ def encode_texts(
     short = _encoded(docs.where(~F.coalesce(is_long, F.lit(False))), text_column, ranks, pattern)
     long = docs.where(is_long).withColumn("__digest", F.sha2(text, 256))
     ids = encode_long_texts(long.select(F.col("__digest").alias("digest"), text.alias("text")), ranks, pattern, chunk, overlap)
-    back = long.drop(text_column).join(ids, F.col("__digest") == ids["digest"]).select(*others, "ids")
+    back = long.drop(text_column).join(ids.withColumnRenamed("digest", "__digest"), "__digest").select(*others, "ids")
     return short.select(*others, "ids").unionByName(back)
 
 

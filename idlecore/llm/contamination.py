@@ -130,7 +130,7 @@ def measure_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 13) -> DataFrame:
     """The documents that aren't contaminated, with all their columns."""
-    passages = shared_passages(docs, benchmark, width).select("digest", "n_hit")
-    marked = docs.withColumn("__digest", F.md5("text")).join(passages, F.col("__digest") == passages["digest"], "left")
-    clean = "n_hit IS NULL OR 20 * n_hit < size(__words)"
-    return marked.withColumn("__words", F.when(F.col("n_hit").isNotNull(), folded_words(F.col("text")))).where(clean).select(*(docs[c] for c in docs.columns))
+    passages = shared_passages(docs, benchmark, width).select(F.col("digest").alias("__digest"), F.col("n_hit").alias("__hit"))
+    marked = docs.withColumn("__digest", F.md5("text")).join(passages, "__digest", "left")
+    counted = marked.withColumn("__words", F.when(F.col("__hit").isNotNull(), F.size(folded_words(F.col("text")))))
+    return counted.where("__hit IS NULL OR 20 * __hit < __words").select(docs.columns)
