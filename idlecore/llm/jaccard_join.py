@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -59,14 +60,22 @@ def shingles(text: str, size: int) -> np.ndarray:
     return np.unique(mixed)
 
 
+@lru_cache(maxsize=1)
+def _permutations(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of all 32-bit numbers: flip some bits, then multiply by an odd number."""
+    numbers = np.random.default_rng(7).integers(0, 1 << 32, (2, count, 1), np.uint32)
+    return numbers[0], numbers[1] | np.uint32(1)
+
+
 def tree_labels(grams: np.ndarray, trees: int, length: int) -> np.ndarray:
     """One hash per tree of the first ``length`` minimum hashes of the text's signature there."""
-    seeds = np.random.default_rng(7).integers(1, 1 << 32, (2, trees * length), np.uint32) | np.uint32(1)
+    flips, factors = _permutations(trees * length)
     small = (grams >> np.uint64(32)).astype(np.uint32)
-    least = np.empty(trees * length, np.uint32)
-    for i in range(trees * length):
-        x = (small ^ seeds[0, i]) * seeds[1, i]
-        least[i] = (x ^ (x >> np.uint32(15))).min()
+    least = np.full(trees * length, 0xFFFFFFFF, np.uint32)
+    for i in range(0, len(small), 1024):  # what fits the processor's cache
+        permuted = small[i : i + 1024] ^ flips
+        permuted *= factors
+        np.minimum(least, permuted.min(axis=1), out=least)
     labels = np.arange(trees, dtype=np.uint64)
     for column in least.reshape(trees, length).T:
         labels = (labels ^ column.astype(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
