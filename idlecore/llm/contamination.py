@@ -69,7 +69,7 @@ def _phrases(size: int) -> Column:
     return let(exact_words(F.col("text")), lambda w: windows(w, size, lambda x: F.array_join(x, " ")))
 
 
-def _small(table: DataFrame) -> DataFrame:
+def small_side(table: DataFrame) -> DataFrame:
     """``table`` marked for broadcasting if its rows, counted up to the limit, are few."""
     return F.broadcast(table) if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else table
 
@@ -96,13 +96,13 @@ def shared_passages(docs: DataFrame, benchmark: DataFrame, width: int = 13) -> D
         folded = F.transform("words", lambda w: F.replace(F.lower(w), F.lit("ς"), F.lit("σ")))
         marks = known.where(F.col("size") == size).select(F.explode(fingerprints(folded, size)).alias("mark")).distinct()
         kept = texts.select("digest", F.explode(fingerprints(folded_words(F.col("text")), size)).alias("mark"))
-        hits = kept.join(_small(marks), "mark", "left_semi").select("digest")
+        hits = kept.join(small_side(marks), "mark", "left_semi").select("digest")
         found = hits if found is None else found.unionByName(hits)
     if found is None:
         return texts.where("false").select("digest", F.lit(0).cast("long").alias("n_hit"), F.array().cast("array<bigint>").alias("items"))
     suspects = texts.join(found.distinct(), "digest", "left_semi").dropDuplicates(["digest"])
     keyed = known.select("item_id", "size", F.array_join("words", " ").alias("window")).distinct()
-    keyed = _small(keyed)
+    keyed = small_side(keyed)
     spans = None
     for size in sizes:
         inside = suspects.select("digest", F.lit(size).alias("size"), F.posexplode(_phrases(size)).alias("start", "window"))

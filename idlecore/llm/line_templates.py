@@ -10,46 +10,51 @@ Only DataFrame functions are used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from idlecore.llm.contamination import let, small_side
+from idlecore.llm.storage import materialize, working_folder
+
 WILD = "<*>"
 VARIABLE = r"[^\s\d]*\d\S*"
 
 
-def line_templates(docs: DataFrame, depth: int = 3, least_docs: int = 5, least_tokens: int = 4, least_fixed: float = 0.7) -> DataFrame:
+def _tokens(line: Column) -> Column:
+    masked = F.when(line.rlike(r"\d"), F.regexp_replace(line, VARIABLE, WILD)).otherwise(line)
+    return F.array_remove(F.split(masked, " "), "")
+
+
+def line_templates(docs: DataFrame, folder: str, depth: int = 3, least_docs: int = 5, least_tokens: int = 4, least_fixed: float = 0.7) -> DataFrame:
     """The lines with recurring templates: ``doc_id``, ``digest`` (md5 of the text), ``place`` and ``template``.
 
     ``template`` is the hash of the line's tokens with variables replaced. At
     least ``least_fixed`` of the tokens must be fixed, and the template must
-    occur in ``least_docs`` different texts.
+    occur in ``least_docs`` different texts. Lines travel as hashes, written
+    to ``folder`` once; tokens are looked at only in leaves with enough texts.
     """
-    lines = docs.select("doc_id", F.md5("text").alias("digest"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    masked = F.when(F.col("line").rlike(r"\d"), F.regexp_replace("line", VARIABLE, WILD)).otherwise(F.col("line"))
-    tokens = F.array_remove(F.split(masked, r"\s+"), "")
-    parsed = lines.select("doc_id", "digest", "place", tokens.alias("tokens")).where(F.size("tokens") >= least_tokens)
-    parsed = parsed.withColumn("leaf", F.expr(f"xxhash64(size(tokens), slice(tokens, 1, {depth}))"))
-    exact = parsed.groupBy("leaf", F.xxhash64("tokens").alias("line_hash"), "digest").agg(F.first("tokens").alias("tokens"))
-    by_line = exact.groupBy("leaf", "line_hash").agg(F.first("tokens").alias("tokens"), F.count("*").alias("n_docs"))
-    busy = by_line.groupBy("leaf").agg(F.sum("n_docs").alias("n")).where(F.col("n") >= least_docs).select("leaf")
-    variants = by_line.join(busy, "leaf", "left_semi")
+    each = docs.select("doc_id", F.md5("text").alias("digest"), F.posexplode(F.split("text", "\n")).alias("place", "text_line"))
+    text_line = F.col("text_line")
+    leaf = lambda t: F.struct(F.size(t).alias("n"), F.xxhash64(F.size(t), F.slice(t, 1, depth)).alias("leaf"), F.xxhash64(t).alias("line"))
+    long_enough = F.length(text_line) >= 2 * least_tokens - 1
+    parsed = each.where(long_enough).select("doc_id", "digest", "place", F.xxhash64(text_line).alias("raw"), F.explode(F.transform(F.array(_tokens(text_line)), leaf)).alias("at"))
+    lines = materialize(parsed.select("doc_id", "digest", "place", "raw", "at.*").where(F.col("n") >= least_tokens).drop("n"), f"{folder}/lines")
+    known = lines.groupBy("leaf", "line", "digest").agg(F.min("raw").alias("raw")).groupBy("leaf", "line").agg(F.count("*").alias("n_docs"), F.min("raw").alias("raw"))
+    busy = known.groupBy("leaf").agg(F.sum("n_docs").alias("n")).where(F.col("n") >= least_docs).select("leaf")
+    variants = materialize(known.join(busy, "leaf", "left_semi"), f"{folder}/variants")
+    shown = docs.select(F.explode(F.split("text", "\n")).alias("text_line")).withColumn("raw", F.xxhash64(text_line)).join(small_side(variants), "raw")
+    tokens = shown.groupBy("leaf", "line", "n_docs").agg(F.first("text_line").alias("text_line")).withColumn("tokens", _tokens(text_line)).drop("text_line")
+    tokens = materialize(tokens, f"{folder}/tokens")
     # A token counts as fixed where lines of enough documents have it; lines in one text count once each.
-    at = variants.select("leaf", "line_hash", "n_docs", F.posexplode("tokens").alias("i", "token"))
-    fixed = at.groupBy("leaf", "i", "token").agg(F.sum("n_docs").alias("n")).where(F.col("n") >= least_docs).drop("n")
-    general = (
-        at.join(fixed.withColumn("fixed", F.lit(True)), ["leaf", "i", "token"], "left")
-        .groupBy("leaf", "line_hash")
-        .agg(
-            F.sum(F.when(F.col("fixed") & (F.col("token") != WILD), 1).otherwise(0)).alias("n_fixed"),
-            F.count("*").alias("n_tokens"),
-            F.sum(F.xxhash64("i", F.when(F.col("fixed"), F.col("token")).otherwise(WILD)).cast("decimal(20,0)")).alias("mix"),
-        )
-        .where(F.col("n_fixed") >= least_fixed * F.col("n_tokens"))
-        .select("leaf", "line_hash", F.xxhash64("leaf", F.col("mix").cast("string")).alias("template"))
-    )
-    placed = parsed.select("doc_id", "digest", "place", "leaf", F.xxhash64("tokens").alias("line_hash")).join(general, ["leaf", "line_hash"])
-    recurring = placed.select("template", "digest").distinct().groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= least_docs)
-    return placed.join(recurring.select("template"), "template", "left_semi").select("doc_id", "digest", "place", "template")
+    at = tokens.select("leaf", "line", "n_docs", F.posexplode("tokens").alias("i", "token"))
+    fixed = at.groupBy("leaf", "i", "token").agg(F.sum("n_docs").alias("n")).where((F.col("n") >= least_docs) & (F.col("token") != WILD))
+    per_leaf = fixed.groupBy("leaf").agg(F.collect_set(F.struct("i", "token")).alias("fixed"))
+    own = F.transform("tokens", lambda token, i: F.struct(i.alias("i"), token.alias("token")))
+    kept = tokens.join(per_leaf, "leaf").select("leaf", "line", F.size("tokens").alias("n"), F.array_intersect(own, "fixed").alias("kept"))
+    general = kept.where(F.size("kept") >= least_fixed * F.col("n")).select("line", F.xxhash64("leaf", "kept").alias("template"))
+    found = materialize(lines.join(general, "line").select("doc_id", "digest", "place", "template"), f"{folder}/found")
+    recurring = found.select("template", "digest").distinct().groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= least_docs)
+    return found.join(recurring.select("template"), "template", "left_semi").select("doc_id", "digest", "place", "template")
 
 
 def drop_recurring_lines(docs: DataFrame, **limits: float) -> DataFrame:
@@ -59,7 +64,7 @@ def drop_recurring_lines(docs: DataFrame, **limits: float) -> DataFrame:
     of equal ids the smallest digest, so a repeated row keeps the same lines.
     Adds ``n_lines`` and ``n_dropped``. A null or empty text stays as it is.
     """
-    found = line_templates(docs, **limits)
+    found = line_templates(docs, working_folder(docs.sparkSession, "lines"), **limits)
     first = found.groupBy("template").agg(F.min(F.struct(F.col("doc_id").isNotNull().alias("known"), "doc_id", "digest")).alias("keeper"))
     keeps = F.col("keeper.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("keeper.digest") == F.col("digest"))
     dropped = (
@@ -69,12 +74,12 @@ def drop_recurring_lines(docs: DataFrame, **limits: float) -> DataFrame:
         .agg(F.collect_set("place").alias("__places"))
     )
     joined = docs.withColumn("__own", F.md5("text")).join(dropped, F.col("__id").eqNullSafe(F.col("doc_id")) & (F.col("__own") == F.col("__digest")), "left")
-    lines = joined.withColumn("__lines", F.split("text", "\n"))
-    rest = F.expr("array_join(transform(array_except(sequence(0, size(__lines) - 1), __places), i -> __lines[i]), '\n')")
-    done = lines.withColumns(
+    rest = let(F.split("text", "\n"), lambda x: F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(x) - 1), "__places"), lambda i: F.get(x, i)), "\n"))
+    breaks = F.length("text") - F.length(F.replace(F.col("text"), F.lit("\n"), F.lit("")))
+    done = joined.withColumns(
         {
             "text": F.when(F.col("__places").isNull(), F.col("text")).otherwise(rest),
-            "n_lines": F.coalesce(F.size("__lines"), F.lit(0)),
+            "n_lines": F.coalesce(breaks + 1, F.lit(0)),
             "n_dropped": F.coalesce(F.when(F.col("__places").isNotNull(), F.size("__places")), F.lit(0)),
         }
     )
