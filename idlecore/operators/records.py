@@ -227,7 +227,7 @@ def pending_time_by_partition(records: DataFrame, tz: str = "Europe/Berlin", acc
 
     job_rows = records.where(F.col("step_id").isNull())
     first_pending = (
-        job_rows.where(F.col("state") == "PENDING").groupBy("job_id").agg(F.min("loaded_s").alias("_seen_pending"))
+        job_rows.where(F.upper("state") == "PENDING").groupBy("job_id").agg(F.min("loaded_s").alias("_seen_pending"))
     )
     current = allocations(upsert_job_records(records)).select("job_id", "partition_name", "start_s")
     waits = (

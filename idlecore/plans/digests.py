@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from idlecore.operators import digests
-from idlecore.plans.reports import current_jobs
+from idlecore.plans.reports import current_jobs, report_allocations
 from idlecore.sources.tables import read_table
 
 
 def monthly_user_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finished jobs per month, user and state category."""
-    return digests.monthly_user_states(current_jobs(spark, tables_dir))
+    return digests.monthly_user_states(report_allocations(spark, tables_dir))
 
 
 def monthly_partition_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finished jobs per month, queue and state category."""
-    return digests.monthly_partition_states(current_jobs(spark, tables_dir))
+    return digests.monthly_partition_states(report_allocations(spark, tables_dir))
 
 
 def monthly_user_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,107 +1,86 @@
 """Jobs that write their results as published table versions.
 
-Each job names its version after the input it has seen (the last load, the
-last response, the latest record time), so running it again on the same
-input finds the version already published and changes nothing; new input
-gives a new version, published only after it is completely written.
+Every run writes a complete new version and publishes it afterwards, so any
+change of the input shows in the result, and a failed run changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from idlecore.operators import digests, records
 from idlecore.plans.reports import current_jobs, job_records
 from idlecore.sources import telemetry, versions
 from idlecore.sources.tables import read_table
+from idlecore.streaming.samples import SAMPLES_SCHEMA
 
 
-def _publish(
-    spark: SparkSession, df: DataFrame, root: str, version: str, partition_by: list[str] | None = None
-) -> DataFrame:
-    if version not in versions.published_versions(spark, root):
-        versions.write_version(df, root, version, partition_by)
-        versions.publish(spark, root, version)
+def _publish(spark: SparkSession, df: DataFrame, root: str, partition_by: list[str] | None = None) -> DataFrame:
+    version = versions.next_run(spark, root)
+    versions.write_version(df, root, version, partition_by)
+    versions.publish(spark, root, version)
     return versions.read_version(spark, root, version).select(*df.columns)
 
 
-def _max_of(df: DataFrame, column: str) -> int:
-    value = df.agg(F.max(column).alias("m")).first()["m"]
-    return int(value) if value is not None else 0
-
-
 def publish_current_records(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
-    """Write the merged record table (newest version per job and step) as a new version.
-
-    Named after the last load merged, so a replayed load maps to the same
-    version and changes nothing.
-    """
+    """Write the merged record table (newest version per job and step) as a new version."""
     raw = job_records(spark, tables_dir)
-    version = f"batch={_max_of(raw, 'batch_seq'):010d}"
-    return _publish(spark, records.upsert_job_records(raw), f"{out_root.rstrip('/')}/records", version)
+    return _publish(spark, records.upsert_job_records(raw), f"{out_root.rstrip('/')}/records")
 
 
 def quarantine_anomalies(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
     """Write the rows breaking a sanity rule to the quarantine table."""
     raw = job_records(spark, tables_dir)
-    version = f"loaded={_max_of(raw, 'loaded_s'):012d}"
-    return _publish(spark, records.job_record_anomalies(raw), f"{out_root.rstrip('/')}/quarantine", version, ["rule"])
+    return _publish(spark, records.job_record_anomalies(raw), f"{out_root.rstrip('/')}/quarantine", ["rule"])
 
 
 def publish_gpu_inventory(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
     """Write the GPU series of the latest successful inventory response as the inventory table."""
     responses = read_table(spark, tables_dir, "metric_responses")
-    version = f"response={_max_of(responses, 'response_id'):012d}"
-    return _publish(spark, telemetry.latest_gpu_inventory(responses), f"{out_root.rstrip('/')}/gpu_inventory", version)
+    return _publish(spark, telemetry.latest_gpu_inventory(responses), f"{out_root.rstrip('/')}/gpu_inventory")
 
 
 def land_gpu_samples(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
     """Append the samples of newly landed range responses to the samples table.
 
-    Responses already landed (or quarantined) are skipped, so every response
-    contributes once however often the job runs; the new ones are flattened
-    into a folder named after their largest response id, and the ones that
-    do not parse or report an error go to the quarantine the same way.
+    Every response contributes once however often the job runs, also one
+    without samples: each run records the ids it has handled. Its samples,
+    the responses that don't parse or report an error, and the ids go to new
+    folders, which count only once the run is published.
     Returns the whole samples table.
     """
-    from idlecore.streaming.samples import SAMPLES_SCHEMA
-
     root = out_root.rstrip("/")
     responses = read_table(spark, tables_dir, "metric_responses").where(F.col("query_kind") == "range")
-    seen = _landed_ids(spark, f"{root}/gpu_samples").unionByName(_landed_ids(spark, f"{root}/response_quarantine"))
-    new = responses.join(seen, "response_id", "left_anti")
-    top = _max_of(new, "response_id") if new.limit(1).count() else None
-    if top is not None:
-        part = f"batch={top:012d}"
-        telemetry.quarantined_responses(new).write.mode("overwrite").parquet(f"{root}/response_quarantine/{part}")
-        telemetry.gpu_samples_from_responses(new).write.mode("overwrite").parquet(f"{root}/gpu_samples/{part}")
-    try:
-        return spark.read.parquet(f"{root}/gpu_samples").select(*SAMPLES_SCHEMA.names)
-    except Exception as err:  # no response has been landed yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], SAMPLES_SCHEMA)
-        raise
-
-
-def _landed_ids(spark: SparkSession, path: str) -> DataFrame:
-    from pyspark.sql import types as T
-
-    empty = spark.createDataFrame([], T.StructType([T.StructField("response_id", T.LongType())]))
-    try:
-        return spark.read.parquet(path).select("response_id").distinct()
-    except Exception as err:  # the table does not exist before the first landing
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return empty
-        raise
+    runs = versions.published_versions(spark, f"{root}/landings")
+    ids = T.StructType([T.StructField("response_id", T.LongType())])
+    new = responses.join(_landed(spark, f"{root}/handled_responses", runs, ids), "response_id", "left_anti")
+    if new.limit(1).count():
+        run = versions.next_run(spark, f"{root}/landings")
+        parts = {
+            "gpu_samples": telemetry.gpu_samples_from_responses(new),
+            "response_quarantine": telemetry.quarantined_responses(new),
+            "handled_responses": new.select("response_id"),
+        }
+        for name, rows in parts.items():
+            rows.write.mode("overwrite").parquet(f"{root}/{name}/{run}")
+        versions.publish(spark, f"{root}/landings", run)
+        runs = [*runs, run]
+    return _landed(spark, f"{root}/gpu_samples", runs, SAMPLES_SCHEMA)
+
+
+def _landed(spark: SparkSession, path: str, runs: list[str], schema: T.StructType) -> DataFrame:
+    """The rows that published runs have added to a table."""
+    if not runs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*(f"{path}/{run}" for run in runs))
 
 
 def publish_digests(
     spark: SparkSession, tables_dir: str, out_root: str, kinds: tuple[str, ...] = ("user", "partition")
 ) -> dict[str, DataFrame]:
     """Write the user and queue digest tables for delivery, partitioned by month."""
-    raw = job_records(spark, tables_dir, ["loaded_s"])
-    version = f"loaded={_max_of(raw, 'loaded_s'):012d}"
     jobs = current_jobs(spark, tables_dir)
     directory = read_table(spark, tables_dir, "user_directory")
     owners = read_table(spark, tables_dir, "partition_owners")
@@ -109,8 +88,8 @@ def publish_digests(
     out = {}
     if "user" in kinds:
         user = digests.monthly_user_digests(jobs, directory)
-        out["user"] = _publish(spark, user, f"{root}/user_digests", version, ["month"])
+        out["user"] = _publish(spark, user, f"{root}/user_digests", ["month"])
     if "partition" in kinds:
         part = digests.monthly_partition_digests(jobs, owners, directory)
-        out["partition"] = _publish(spark, part, f"{root}/partition_digests", version, ["month"])
+        out["partition"] = _publish(spark, part, f"{root}/partition_digests", ["month"])
     return out

@@ -77,21 +77,18 @@ def run_refresh(
     """Run one refresh and return the published table.
 
     With ``incremental`` the batch is merged into the current published
-    version; otherwise the table is rebuilt from the batch alone. A version
-    already published for the same clock is returned as it is, so rerunning
-    a finished refresh changes nothing.
+    version; otherwise the table is rebuilt from the batch alone. Every run
+    writes a new version on top of the last one, whatever the clocks of its
+    loads, so equal clocks and late batches lose nothing; a repeated batch
+    ends at the same records. The clock for telemetry is the latest load
+    seen so far unless ``as_of`` is given.
     """
+    version = versions.next_run(spark, out_root)
+    base = versions.read_current(spark, out_root, PUBLISHED_SCHEMA) if incremental else None
+    base = None if base is None else base.drop("end_month")
     if as_of is None:
-        row = batch.agg(F.max("loaded_s").alias("t")).first()
-        as_of = int(row["t"]) if row["t"] is not None else 0
-    version = f"asof={as_of:012d}" + ("" if incremental else "-full")
-    if version in versions.published_versions(spark, out_root):
-        return versions.read_version(spark, out_root, version, PUBLISHED_SCHEMA)
-    base = None
-    if incremental:
-        previous = versions.current_version(spark, out_root, before=version)
-        if previous is not None:
-            base = versions.read_version(spark, out_root, previous, PUBLISHED_SCHEMA).drop("end_month")
+        clocks = [t.agg(F.max("loaded_s").alias("t")).first()["t"] for t in (batch, base) if t is not None]
+        as_of = max((int(t) for t in clocks if t is not None), default=0)
     # The merge feeds both the backlog and the overwrite; keep it for this run only.
     merged = merged_records(batch, as_of, base).persist()
     updates = backlog_updates(merged, inventory, samples, as_of).persist()
@@ -102,8 +99,8 @@ def run_refresh(
     finally:
         merged.unpersist()
         updates.unpersist()
+    write_job_table(spark, out_root, version)
     versions.publish(spark, out_root, version)
-    publish_job_table(spark, out_root, version)
     return versions.read_version(spark, out_root, version, PUBLISHED_SCHEMA)
 
 
@@ -112,8 +109,8 @@ def jobs_root(out_root: str) -> str:
     return f"{out_root.rstrip('/')}_jobs"
 
 
-def publish_job_table(spark: SparkSession, out_root: str, version: str) -> None:
-    """Write and publish the per-job roll-up of a published record version.
+def write_job_table(spark: SparkSession, out_root: str, version: str) -> None:
+    """Write the per-job roll-up of a record version; both appear when that version is published.
 
     Reports read this table instead of merging the loads again; it is
     partitioned by ``end_month`` so a report window reads only its months
@@ -122,7 +119,6 @@ def publish_job_table(spark: SparkSession, out_root: str, version: str) -> None:
     recs = versions.read_version(spark, out_root, version, PUBLISHED_SCHEMA).drop("end_month")
     jobs = with_end_month(records.job_table(recs))
     versions.write_version(jobs, jobs_root(out_root), version, ["end_month"])
-    versions.publish(spark, jobs_root(out_root), version)
 
 
 def refresh_jobs(

@@ -51,9 +51,10 @@ def published_jobs(spark: SparkSession, out_root: str, lo: int | None = None, hi
     from idlecore.plans.refresh import jobs_root
     from idlecore.sources import versions
 
-    jobs = versions.read_current(spark, jobs_root(out_root))
-    if jobs is None:
+    version = versions.current_version(spark, out_root)
+    if version is None:
         raise RuntimeError("no job table has been published yet")
+    jobs = versions.read_version(spark, jobs_root(out_root), version)
 
     def month(t: int) -> str:
         import datetime as dt

@@ -39,6 +39,16 @@ def current_version(spark: SparkSession, root: str, before: str | None = None) -
     return names[-1] if names else None
 
 
+def next_run(spark: SparkSession, root: str) -> str:
+    """The name of the version after the last published run: ``run=00000001``, and so on.
+
+    A run that failed before publishing leaves its number to the next one,
+    which replaces what it wrote.
+    """
+    runs = [int(v.removeprefix("run=")) for v in published_versions(spark, root) if v.startswith("run=")]
+    return f"run={max(runs, default=0) + 1:08d}"
+
+
 def publish(spark: SparkSession, root: str, version: str) -> None:
     """Make ``version`` visible by appending its marker row."""
     spark.createDataFrame([(version,)], MARKER_SCHEMA).coalesce(1).write.mode("append").parquet(

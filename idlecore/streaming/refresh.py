@@ -56,9 +56,8 @@ def apply_loads(
     if previous is not None:
         state = versions.read_version(spark, out_root, previous, PUBLISHED_SCHEMA).drop("end_month")
         processed = spark.read.schema(LOADS_SCHEMA).parquet(_loads_path(out_root, previous))
-    rows = batch.select(*[f.name for f in JOB_RECORDS.fields]).join(
-        processed.select("batch_seq"), "batch_seq", "left_anti"
-    ).select(*[f.name for f in JOB_RECORDS.fields])
+    # A load may arrive in several files, so every row is merged, seen load or not.
+    rows = batch.select(*[f.name for f in JOB_RECORDS.fields])
     rows = rows.persist()
     try:
         loads = load_clocks(rows).persist()
@@ -72,7 +71,8 @@ def apply_loads(
             # the stored rows are not shuffled to apply them.
             table = current if updates is None else apply_gpu_updates(current, small_side(updates))
             versions.write_version(with_end_month(table), out_root, version, ["end_month"])
-            processed.unionByName(loads).coalesce(1).write.mode("overwrite").parquet(_loads_path(out_root, version))
+            known = processed.unionByName(loads).groupBy("batch_seq").agg(F.max("t").alias("t"))
+            known.coalesce(1).write.mode("overwrite").parquet(_loads_path(out_root, version))
         finally:
             merged.unpersist()
             loads.unpersist()
@@ -91,9 +91,13 @@ def run_incremental_refresh(
     out_root: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
+    as_of: int | None = None,
 ) -> DataFrame:
     """Process every load that has landed since the last run, then return the published table.
 
+    Without a new load, jobs that still wait for telemetry pick up samples
+    that have landed late, as of ``as_of`` (default: the last sample landed).
+
     Runs with ``availableNow``: all new files are processed (in micro-batches
     of ``max_files_per_trigger`` files when given) and the query stops.
     """
@@ -105,6 +109,7 @@ def run_incremental_refresh(
     def handle(batch: DataFrame, batch_id: int) -> None:
         apply_loads(spark, batch, inventory, samples, out_root, f"batch={batch_id:010d}")
 
+    before = versions.current_version(spark, out_root)
     query = (
         stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint_dir)
@@ -114,6 +119,10 @@ def run_incremental_refresh(
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+    if before is not None and versions.current_version(spark, out_root) == before:
+        clock = as_of if as_of is not None else samples.agg(F.max("landed_s").alias("t")).first()["t"]
+        if clock is not None:
+            return enrich_late_telemetry(spark, inventory, samples, out_root, int(clock))
     return published_table(spark, out_root)
 
 
@@ -128,7 +137,9 @@ def enrich_late_telemetry(
     previous = versions.current_version(spark, out_root)
     if previous is None:
         raise RuntimeError("nothing has been published yet")
-    version = f"{previous}-late-{as_of:012d}"
+    version = f"{previous.partition('-late-')[0]}-late-{as_of:012d}"
+    if version <= previous:  # done before, or as of a later time
+        return published_table(spark, out_root)
     state = versions.read_version(spark, out_root, previous, PUBLISHED_SCHEMA).drop("end_month")
     processed = spark.read.schema(LOADS_SCHEMA).parquet(_loads_path(out_root, previous))
     top = processed.agg(F.max("batch_seq").alias("b")).first()["b"]

@@ -118,11 +118,11 @@ def test_refresh_publishes_versions(spark, scratch):
     batch, inv, smp = scenario(spark)
     root = f"{scratch}/jobs"
     first = run_refresh(spark, batch.where("batch_seq <= 2"), inv, smp, root, as_of=T2)
-    assert versions.published_versions(spark, root) == [f"asof={T2:012d}"]
+    assert versions.published_versions(spark, root) == ["run=00000001"]
     again = run_refresh(spark, batch.where("batch_seq <= 2"), inv, smp, root, as_of=T2)
     assert gpu_columns(first) == gpu_columns(again)
     run_refresh(spark, batch, inv, smp, root, as_of=T4)
-    assert versions.current_version(spark, root) == f"asof={T4:012d}"
+    assert versions.current_version(spark, root) == "run=00000003"
     table = versions.read_current(spark, root)
     assert table.where(F.col("end_month").isNull() & F.col("end_s").isNotNull()).count() == 0
     assert table.where(F.col("job_id") == "C").first()["end_month"] == "1970-01"
@@ -158,7 +158,7 @@ def test_publish_jobs_are_idempotent(spark, scratch, small):
 
     first = publish.publish_current_records(spark, small, scratch)
     again = publish.publish_current_records(spark, small, scratch)
-    assert versions.published_versions(spark, f"{scratch}/records") == versions.published_versions(spark, f"{scratch}/records")[:1]
+    assert len(versions.published_versions(spark, f"{scratch}/records")) == 2
     assert first.count() == again.count()
     digests_ = publish.publish_digests(spark, small, scratch)
     assert digests_["user"].count() > 0 and set(digests_) == {"user", "partition"}
@@ -167,3 +167,30 @@ def test_publish_jobs_are_idempotent(spark, scratch, small):
     samples = publish.land_gpu_samples(spark, small, scratch)
     n = samples.count()
     assert n > 0 and publish.land_gpu_samples(spark, small, scratch).count() == n
+
+
+def test_equal_clocks_and_late_batches_lose_nothing(spark, scratch):
+    batch, inv, smp = scenario(spark)
+    root = f"{scratch}/jobs"
+    parts = [batch.where(f"abs(hash(job_id)) % 2 = {i} AND batch_seq {when}") for when in ("> 2", "<= 2") for i in (0, 1)]
+    for part in parts:  # newest first, each load in two batches
+        got = run_refresh(spark, part, inv, smp, root)
+    keys = lambda t: sorted(map(tuple, t.select("job_id", "step_id", "batch_seq", "loaded_s", "state").collect()), key=str)
+    assert keys(got) == keys(rec.upsert_job_records(batch))
+
+
+def test_a_response_without_samples_is_landed_once(spark, scratch):
+    """The responses are made up for the test."""
+    from idlecore.plans import publish
+    from idlecore.schema import METRIC_RESPONSES
+
+    body = lambda series: '{"status":"success","data":{"resultType":"matrix","result":[' + series + "]}}"
+    one = '{"metric":{"instance":"g1.hpc.invalid","gpu":"0"},"values":[[100,"0.5"]]}'
+    known = {"query_kind": "range", "http_status": 200, "node": "g1"}
+    for step, (number, text) in enumerate([(1, body(one)), (2, body("")), (3, "{")]):
+        row = {**known, "response_id": number, "body": text}
+        values = tuple(row.get(f.name) for f in METRIC_RESPONSES.fields)
+        spark.createDataFrame([values], METRIC_RESPONSES).write.mode("append").parquet(f"{scratch}/in/metric_responses.parquet")
+        for _ in range(2):
+            assert publish.land_gpu_samples(spark, f"{scratch}/in", f"{scratch}/out").count() == 1
+        assert len(versions.published_versions(spark, f"{scratch}/out/landings")) == step + 1

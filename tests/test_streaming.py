@@ -74,3 +74,11 @@ def test_refresh_one_load_per_micro_batch(spark, scratch):
     )
     assert len(versions.published_versions(spark, f"{scratch}/many")) >= 4
     assert rows_of(stepwise, COLUMNS) == rows_of(once, COLUMNS)
+
+
+def test_a_load_split_over_two_micro_batches(spark, scratch):
+    batch, inv, smp = scenario(spark)
+    for i in (0, 1):
+        batch.where(f"abs(hash(job_id)) % 2 = {i}").coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+    got = run_incremental_refresh(spark, f"{scratch}/landing", inv, smp, f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
+    assert rows_of(got, ["job_id", "step_id"]) == rows_of(rec.upsert_job_records(batch), ["job_id", "step_id"])
