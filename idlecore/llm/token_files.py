@@ -179,4 +179,4 @@ def read_token_files(files: DataFrame) -> DataFrame:
                     )
                     first = last
 
-    return files.repartition("part").mapInArrow(run, DOCUMENTS)
+    return files.repartition(max(1, files.count())).mapInArrow(run, DOCUMENTS)  # a task for each file

@@ -209,4 +209,4 @@ def read_warc(files: DataFrame, range_bytes: int = 16 << 20, with_payload: bool
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t, _ in zip(zip(*rows, strict=True), types, names, strict=False)], names)
 
     ranges = files.where("n_bytes > 0").select("file", F.explode(F.expr(f"sequence(0L, n_bytes - 1, {range_bytes}L)")).alias("start"))
-    return ranges.repartition("file", "start").mapInArrow(run, schema)
+    return ranges.repartition(max(1, ranges.count())).mapInArrow(run, schema)  # a task for each range
