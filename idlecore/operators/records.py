@@ -14,16 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idlecore.functions.expressions import safe_div
-from idlecore.schema import ALLOCATION_COLUMNS
+from idlecore.schema import ALLOCATION_COLUMNS, VERSION_ORDER, WIDE_COLUMNS
 
 KEY = ["job_id", "step_id"]
-# Version order: newest load, then latest load time, then a known end, the
-# later end and the longer run. Remaining columns only make ties stable.
-VERSION_ORDER = ["batch_seq", "loaded_s", "end_s", "elapsed_s"]
 
 
 def _version_struct(columns: list[str], prefer: Column | None = None) -> Column:
-    rest = [c for c in columns if c not in KEY and c not in VERSION_ORDER]
+    """Newest load, latest load time, a known and later end, the longer run; the rest makes ties stable."""
+    rest = [c for c in columns if c not in KEY and c not in VERSION_ORDER and c not in WIDE_COLUMNS]
+    rest += [c for c in WIDE_COLUMNS if c in columns]
     fields = [F.col(c) for c in VERSION_ORDER]
     if prefer is not None:
         fields.append(prefer.alias("_prefer"))
@@ -227,7 +226,7 @@ def pending_time_by_partition(records: DataFrame, tz: str = "Europe/Berlin", acc
 
     job_rows = records.where(F.col("step_id").isNull())
     first_pending = (
-        job_rows.where(F.upper("state") == "PENDING").groupBy("job_id").agg(F.min("loaded_s").alias("_seen_pending"))
+        job_rows.where(F.upper(F.trim("state")) == "PENDING").groupBy("job_id").agg(F.min("loaded_s").alias("_seen_pending"))
     )
     current = allocations(upsert_job_records(records)).select("job_id", "partition_name", "start_s")
     waits = (

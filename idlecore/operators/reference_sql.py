@@ -24,10 +24,10 @@ WITH cur AS (
                job_name DESC NULLS LAST, user_name DESC NULLS LAST, account DESC NULLS LAST,
                partition_name DESC NULLS LAST, state DESC NULLS LAST, start_s DESC NULLS LAST,
                ncpus DESC NULLS LAST, cpu_time_s DESC NULLS LAST, total_cpu_s DESC NULLS LAST,
-               cpu_eff DESC NULLS LAST, node_list DESC NULLS LAST, ngpus DESC NULLS LAST,
+               cpu_eff DESC NULLS LAST, ngpus DESC NULLS LAST,
                req_gpus DESC NULLS LAST, gpu_util DESC NULLS LAST, disk_read_b DESC NULLS LAST,
-               disk_write_b DESC NULLS LAST, comment DESC NULLS LAST, submit_line DESC NULLS LAST,
-               time_limit DESC NULLS LAST) AS rn
+               disk_write_b DESC NULLS LAST, node_list DESC NULLS LAST, time_limit DESC NULLS LAST,
+               comment DESC NULLS LAST, submit_line DESC NULLS LAST) AS rn
     FROM job_records) WHERE rn = 1
 ),
 steps AS (

@@ -11,12 +11,12 @@ from idlecore.sources.tables import read_table
 
 def monthly_user_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finished jobs per month, user and state category."""
-    return digests.monthly_user_states(report_allocations(spark, tables_dir))
+    return digests.monthly_user_states(report_allocations(spark, tables_dir, "start_s"))
 
 
 def monthly_partition_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finished jobs per month, queue and state category."""
-    return digests.monthly_partition_states(report_allocations(spark, tables_dir))
+    return digests.monthly_partition_states(report_allocations(spark, tables_dir, "start_s"))
 
 
 def monthly_user_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:

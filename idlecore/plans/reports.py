@@ -4,7 +4,8 @@ Each function takes a SparkSession and the folder holding the tables (one
 ``<table>.parquet`` each), plus the report's parameters, and returns the
 report as a lazy DataFrame. The current job table is derived the same way
 for every report: merge the loads (newest version per job or step), then
-roll the steps up into their job.
+roll the steps up into their job. Reports that take ``only`` can be narrowed
+to ``partitions``, ``accounts``, a ``user`` or a ``job_id``.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from idlecore.operators import access, listing, records, states, summaries
-from idlecore.schema import JOB_COLUMNS, REPORT_COLUMNS
+from idlecore.operators.filters import filter_jobs
+from idlecore.schema import columns_to
 from idlecore.sources.tables import read_job_records as _read_job_records
 from idlecore.sources.tables import read_table, table_path
 
@@ -28,12 +30,12 @@ def current_records(spark: SparkSession, tables_dir: str, columns: list[str] | N
     return records.upsert_job_records(job_records(spark, tables_dir, columns))
 
 
-def current_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def current_jobs(spark: SparkSession, tables_dir: str, last: str = "disk_write_b", **only: Sequence[str] | str | None) -> DataFrame:
     """One row per job with its efficiency figures (see ``records.job_table``).
 
-    Reads the report columns only, leaving out the long free text.
+    Reads the columns up to ``last`` (see ``schema.columns_to``).
     """
-    return records.job_table(current_records(spark, tables_dir, REPORT_COLUMNS))
+    return filter_jobs(records.job_table(current_records(spark, tables_dir, columns_to(last))), **only)
 
 
 def published_jobs(spark: SparkSession, out_root: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
@@ -73,9 +75,9 @@ def published_jobs(spark: SparkSession, out_root: str, lo: int | None = None, hi
     return in_range.unionByName(reversed_early)
 
 
-def report_allocations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The jobs' own rows with the report columns only."""
-    return records.allocations(current_records(spark, tables_dir, REPORT_COLUMNS))
+def report_allocations(spark: SparkSession, tables_dir: str, last: str = "node_list", **only: Sequence[str] | str | None) -> DataFrame:
+    """The jobs' own rows with the columns up to ``last`` (see ``schema.columns_to``)."""
+    return filter_jobs(records.allocations(current_records(spark, tables_dir, columns_to(last))), **only)
 
 
 def read_job_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,7 +112,7 @@ def job_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pending_time_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated queue waits per queue and month, from the load history."""
-    return records.pending_time_by_partition(job_records(spark, tables_dir, REPORT_COLUMNS))
+    return records.pending_time_by_partition(job_records(spark, tables_dir, columns_to("start_s")))
 
 
 def partition_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,33 +127,35 @@ def normalize_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def job_usage_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-job usage sheet in hours."""
-    return listing.job_usage_hours(report_allocations(spark, tables_dir))
+    return listing.job_usage_hours(report_allocations(spark, tables_dir, "gpu_util"))
 
 
 def user_efficiency_summary(
-    spark: SparkSession, tables_dir: str, lo: int | None = None, hi: int | None = None, f: float = 0.5
+    spark: SparkSession, tables_dir: str, lo: int | None = None, hi: int | None = None, f: float = 0.5, **only: Sequence[str] | str | None
 ) -> DataFrame:
     """Per user: accounts, jobs, CPU and GPU days reserved and lost, efficiencies, disk rates."""
-    return summaries.user_efficiency_summary(current_jobs(spark, tables_dir), lo, hi, f)
+    return summaries.user_efficiency_summary(current_jobs(spark, tables_dir, **only), lo, hi, f)
 
 
 def account_efficiency_summary(
-    spark: SparkSession, tables_dir: str, lo: int | None = None, hi: int | None = None, f: float = 0.5
+    spark: SparkSession, tables_dir: str, lo: int | None = None, hi: int | None = None, f: float = 0.5, **only: Sequence[str] | str | None
 ) -> DataFrame:
     """The flagship figures per billing account."""
-    return summaries.account_efficiency_summary(current_jobs(spark, tables_dir), lo, hi, f)
+    return summaries.account_efficiency_summary(current_jobs(spark, tables_dir, **only), lo, hi, f)
 
 
 def partition_efficiency_summary(
-    spark: SparkSession, tables_dir: str, lo: int | None = None, hi: int | None = None, f: float = 0.5
+    spark: SparkSession, tables_dir: str, lo: int | None = None, hi: int | None = None, f: float = 0.5, **only: Sequence[str] | str | None
 ) -> DataFrame:
     """The flagship figures per queue."""
-    return summaries.partition_efficiency_summary(current_jobs(spark, tables_dir), lo, hi, f)
+    return summaries.partition_efficiency_summary(current_jobs(spark, tables_dir, **only), lo, hi, f)
 
 
-def user_efficiency_by_month(spark: SparkSession, tables_dir: str, f: float = 0.5) -> DataFrame:
+def user_efficiency_by_month(
+    spark: SparkSession, tables_dir: str, f: float = 0.5, **only: Sequence[str] | str | None
+) -> DataFrame:
     """The flagship figures per local month and user."""
-    return summaries.user_efficiency_by_month(current_jobs(spark, tables_dir), f)
+    return summaries.user_efficiency_by_month(current_jobs(spark, tables_dir, **only), f)
 
 
 def user_summary_long(
@@ -168,16 +172,17 @@ def top_users_by_lost_cpu(
     hi: int | None = None,
     f: float = 0.5,
     n: int = 20,
+    **only: Sequence[str] | str | None,
 ) -> DataFrame:
     """Users ranked by lost CPU days."""
-    return summaries.top_users_by_lost_cpu(current_jobs(spark, tables_dir), lo, hi, f, n)
+    return summaries.top_users_by_lost_cpu(current_jobs(spark, tables_dir, **only), lo, hi, f, n)
 
 
 def user_account_usage(
-    spark: SparkSession, tables_dir: str, lo: int | None = None, hi: int | None = None, f: float = 0.5
+    spark: SparkSession, tables_dir: str, lo: int | None = None, hi: int | None = None, f: float = 0.5, **only: Sequence[str] | str | None
 ) -> DataFrame:
     """CPU days reserved, used and lost per user and account."""
-    return summaries.user_account_usage(current_jobs(spark, tables_dir), lo, hi, f)
+    return summaries.user_account_usage(current_jobs(spark, tables_dir, **only), lo, hi, f)
 
 
 def tenant_efficiency_summary(
@@ -188,59 +193,63 @@ def tenant_efficiency_summary(
     return summaries.tenant_efficiency_summary(current_jobs(spark, tables_dir), scopes, lo, hi, f)
 
 
-def job_count_by_state(spark: SparkSession, tables_dir: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
+def job_count_by_state(
+    spark: SparkSession, tables_dir: str, lo: int | None = None, hi: int | None = None, **only: Sequence[str] | str | None
+) -> DataFrame:
     """Finished reportable jobs per state category."""
-    return states.job_count_by_state(report_allocations(spark, tables_dir), lo, hi)
+    return states.job_count_by_state(report_allocations(spark, tables_dir, "start_s", **only), lo, hi)
 
 
 def lost_cpu_by_state(
-    spark: SparkSession, tables_dir: str, lo: int | None = None, hi: int | None = None, f: float = 0.5
+    spark: SparkSession, tables_dir: str, lo: int | None = None, hi: int | None = None, f: float = 0.5, **only: Sequence[str] | str | None
 ) -> DataFrame:
     """Lost CPU days per state category, rescaled to the net loss."""
-    return states.lost_cpu_by_state(report_allocations(spark, tables_dir), lo, hi, f)
+    return states.lost_cpu_by_state(report_allocations(spark, tables_dir, "total_cpu_s", **only), lo, hi, f)
 
 
 def lost_cpu_by_category(
-    spark: SparkSession, tables_dir: str, lo: int | None = None, hi: int | None = None, f: float = 0.5
+    spark: SparkSession, tables_dir: str, lo: int | None = None, hi: int | None = None, f: float = 0.5, **only: Sequence[str] | str | None
 ) -> DataFrame:
     """Lost CPU days per job category."""
-    return states.lost_cpu_by_category(report_allocations(spark, tables_dir), lo, hi, f)
+    return states.lost_cpu_by_category(report_allocations(spark, tables_dir, "total_cpu_s", **only), lo, hi, f)
 
 
 def runtime_histogram(
-    spark: SparkSession, tables_dir: str, lo: int | None = None, hi: int | None = None, min_minutes: float = 0.0
+    spark: SparkSession, tables_dir: str, lo: int | None = None, hi: int | None = None, min_minutes: float = 0.0, **only: Sequence[str] | str | None
 ) -> DataFrame:
     """Jobs per runtime bucket."""
-    return states.runtime_histogram(report_allocations(spark, tables_dir), lo, hi, min_minutes)
+    return states.runtime_histogram(report_allocations(spark, tables_dir, "start_s", **only), lo, hi, min_minutes)
 
 
 def lost_cpu_by_runtime(
-    spark: SparkSession, tables_dir: str, lo: int | None = None, hi: int | None = None, f: float = 0.5
+    spark: SparkSession, tables_dir: str, lo: int | None = None, hi: int | None = None, f: float = 0.5, **only: Sequence[str] | str | None
 ) -> DataFrame:
     """Lost CPU days per runtime bucket."""
-    return states.lost_cpu_by_runtime(report_allocations(spark, tables_dir), lo, hi, f)
+    return states.lost_cpu_by_runtime(report_allocations(spark, tables_dir, "total_cpu_s", **only), lo, hi, f)
 
 
 def cluster_efficiency(
-    spark: SparkSession, tables_dir: str, lo: int | None = None, hi: int | None = None, f: float = 0.5
+    spark: SparkSession, tables_dir: str, lo: int | None = None, hi: int | None = None, f: float = 0.5, **only: Sequence[str] | str | None
 ) -> DataFrame:
     """One-row cluster total."""
-    return states.cluster_efficiency(report_allocations(spark, tables_dir), lo, hi, f)
+    return states.cluster_efficiency(report_allocations(spark, tables_dir, "total_cpu_s", **only), lo, hi, f)
 
 
-def cluster_efficiency_daily(spark: SparkSession, tables_dir: str, f: float = 0.5) -> DataFrame:
+def cluster_efficiency_daily(
+    spark: SparkSession, tables_dir: str, f: float = 0.5, **only: Sequence[str] | str | None
+) -> DataFrame:
     """Cluster totals per local day of job end."""
-    return states.cluster_efficiency_daily(report_allocations(spark, tables_dir), f)
+    return states.cluster_efficiency_daily(report_allocations(spark, tables_dir, "total_cpu_s", **only), f)
 
 
 def runtime_quantiles_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate runtime percentiles per queue."""
-    return states.runtime_quantiles_by_partition(report_allocations(spark, tables_dir))
+    return states.runtime_quantiles_by_partition(report_allocations(spark, tables_dir, "start_s"))
 
 
 def distinct_users_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct users and accounts per local month and queue."""
-    return states.distinct_users_by_month(report_allocations(spark, tables_dir))
+    return states.distinct_users_by_month(report_allocations(spark, tables_dir, "start_s"))
 
 
 def latest_jobs(
@@ -265,9 +274,10 @@ def efficiency_points(
     hi: int | None = None,
     f: float = 0.5,
     admin: bool = False,
+    **only: Sequence[str] | str | None,
 ) -> DataFrame:
     """Per-job efficiency points for the scatter view."""
-    return listing.efficiency_points(report_allocations(spark, tables_dir), lo, hi, f, admin)
+    return listing.efficiency_points(report_allocations(spark, tables_dir, "gpu_util", **only), lo, hi, f, admin)
 
 
 def top_jobs_by_lost_cpu(
@@ -277,18 +287,15 @@ def top_jobs_by_lost_cpu(
     hi: int | None = None,
     f: float = 0.5,
     n: int = 100,
+    **only: Sequence[str] | str | None,
 ) -> DataFrame:
     """The jobs wasting the most reserved CPU time."""
-    return listing.top_jobs_by_lost_cpu(current_jobs(spark, tables_dir), lo, hi, f, n)
+    return listing.top_jobs_by_lost_cpu(current_jobs(spark, tables_dir, **only), lo, hi, f, n)
 
 
 def time_limit_fit_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much of their requested time limit jobs use, per queue.
-
-    Reads the report columns and ``time_limit``, not the other free text.
-    """
-    columns = [c for c in JOB_COLUMNS if c in REPORT_COLUMNS or c == "time_limit"]
-    return listing.time_limit_fit_by_partition(records.allocations(current_records(spark, tables_dir, columns)))
+    """How much of their requested time limit jobs use, per queue."""
+    return listing.time_limit_fit_by_partition(report_allocations(spark, tables_dir, "time_limit"))
 
 
 def resolve_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -316,7 +323,7 @@ def visible_jobs(
     members = read_table(spark, tables_dir, "role_members")
     viewer = viewer or access.default_viewer(members)
     columns = ["job_id", "user_name", "account", "partition_name", "state", "start_s", "end_s"]
-    jobs = report_allocations(spark, tables_dir)
+    jobs = report_allocations(spark, tables_dir, "start_s")
     if viewer is None:
         return jobs.limit(0).select(*columns)
     scopes = read_table(spark, tables_dir, "role_scopes")
@@ -326,7 +333,7 @@ def visible_jobs(
 def role_visibility_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Jobs and users each role holder's default view exposes."""
     return access.role_visibility_counts(
-        report_allocations(spark, tables_dir),
+        report_allocations(spark, tables_dir, "start_s"),
         read_table(spark, tables_dir, "role_members"),
         read_table(spark, tables_dir, "role_scopes"),
     )

@@ -50,12 +50,27 @@ JOB_RECORDS = _struct([
 JOB_COLUMNS = [f.name for f in JOB_RECORDS.fields]
 # Columns of a job's own row (allocations): everything but the step id.
 ALLOCATION_COLUMNS = [c for c in JOB_COLUMNS if c != "step_id"]
-# Free text that only listings and audits show; it can be several KB per row.
-TEXT_COLUMNS = ["comment", "submit_line", "time_limit"]
-# What the reports read. The text columns come last in the version order, so
-# the newest version chosen from these columns agrees, on every one of them,
-# with the version chosen from all columns.
-REPORT_COLUMNS = [c for c in JOB_COLUMNS if c not in TEXT_COLUMNS]
+# Versions of a record are ordered by these columns, then by the others.
+VERSION_ORDER = ["batch_seq", "loaded_s", "end_s", "elapsed_s"]
+# Long columns (up to several KB a row) come last in the version order.
+WIDE_COLUMNS = ["node_list", "time_limit", "comment", "submit_line"]
+
+
+def columns_to(last: str) -> list[str]:
+    """The record columns up to ``last`` in the version order.
+
+    The newest version chosen from these agrees, on every one of them, with
+    the version chosen from all columns, so a report can leave the rest unread.
+    """
+    ordered = [c for c in JOB_COLUMNS if c not in WIDE_COLUMNS] + WIDE_COLUMNS
+    read = {"job_id", "step_id", *VERSION_ORDER, *ordered[: ordered.index(last) + 1]}
+    return [c for c in JOB_COLUMNS if c in read]
+
+JOB_SUBMISSIONS = _struct([
+    ("job_id", S),
+    ("submit_s", L),
+    ("loaded_s", L),
+])
 
 GPU_SAMPLES = _struct([
     ("instance", S),
@@ -110,6 +125,7 @@ PARTITION_OWNERS = _struct([
 
 TABLES: dict[str, T.StructType] = {
     "job_records": JOB_RECORDS,
+    "job_submissions": JOB_SUBMISSIONS,
     "gpu_samples": GPU_SAMPLES,
     "gpu_inventory": GPU_INVENTORY,
     "metric_responses": METRIC_RESPONSES,

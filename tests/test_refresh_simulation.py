@@ -14,7 +14,8 @@ from idlecore.sources.tables import read_table
 
 SUFFIX = ".hpc.invalid"
 ORDER = ["batch_seq", "loaded_s", "end_s", "elapsed_s"]
-REST = [c for c in JOB_COLUMNS if c not in ("job_id", "step_id", *ORDER)]
+WIDE = ["node_list", "time_limit", "comment", "submit_line"]
+REST = [c for c in JOB_COLUMNS if c not in ("job_id", "step_id", *ORDER, *WIDE)] + WIDE
 
 
 def sort_key(row):
