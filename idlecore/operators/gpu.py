@@ -92,35 +92,43 @@ def distinct_samples(samples: DataFrame, as_of: int | None = None) -> DataFrame:
     return rows.groupBy("instance", "gpu", "ts_s", "util").agg(F.min("landed_s").alias("landed_s"))
 
 
-def _run_buckets(start: Column, end: Column, bucket_s: int) -> Column:
-    lo = F.floor(start / F.lit(bucket_s))
-    hi = F.floor(end / F.lit(bucket_s))
-    return F.when(hi >= lo, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))
+def sample_period(samples: DataFrame) -> Column:
+    """The first and last timestamp of the samples, as a struct that Spark looks up while the query runs."""
+    return samples.agg(F.struct(F.min("ts_s").alias("first"), F.max("ts_s").alias("last"))).scalar()
+
+
+def with_run_buckets(spans: DataFrame, period: Column, bucket_s: int) -> DataFrame:
+    """One row per span and time bucket ``_bucket`` that it touches within the sample period.
+
+    A job with a start of 0 would otherwise touch every day since 1970.
+    """
+    lo = F.floor(F.greatest("start_s", F.col("_period.first")) / F.lit(bucket_s))
+    hi = F.floor(F.least("end_s", F.col("_period.last")) / F.lit(bucket_s))
+    buckets = F.when(F.col("_period.first").isNotNull() & (hi >= lo), F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))
+    return spans.withColumn("_period", period).withColumn("_bucket", F.explode(buckets)).drop("_period")
 
 
 def job_sample_pairs(
     jobs: DataFrame,
     inventory: DataFrame,
     samples: DataFrame,
+    as_of: int | None = None,
     suffix: str = DEFAULT_SUFFIX,
     bucket_s: int = BUCKET_S,
 ) -> DataFrame:
     """Each job paired with the distinct samples on its inventoried nodes during its run.
 
-    ``jobs`` needs ``job_id``, ``node_list``, ``start_s`` and ``end_s``;
-    ``samples`` are distinct samples (see ``distinct_samples``) and keep
-    their extra columns. A job whose end precedes its start matches nothing.
+    ``jobs`` needs ``job_id``, ``node_list``, ``start_s`` and ``end_s``.
+    Repeated samples count once (see ``distinct_samples``). A job whose end
+    precedes its start matches nothing.
     """
     timed = jobs.where(F.col("start_s").isNotNull() & F.col("end_s").isNotNull()).select(
         "job_id", "node_list", "start_s", "end_s"
     )
     hosts = small_side(inventory.select("instance").distinct())
-    nodes = (
-        nodes_of(timed, suffix, ["start_s", "end_s"])
-        .join(hosts, F.col("node") == hosts["instance"], "left_semi")
-        .withColumn("_bucket", F.explode(_run_buckets(F.col("start_s"), F.col("end_s"), bucket_s)))
-    )
-    keyed = samples.withColumn("_bucket", F.floor(F.col("ts_s") / F.lit(bucket_s)))
+    known = nodes_of(timed, suffix, ["start_s", "end_s"]).join(hosts, F.col("node") == hosts["instance"], "left_semi")
+    nodes = with_run_buckets(known, sample_period(samples), bucket_s)
+    keyed = distinct_samples(samples, as_of).withColumn("_bucket", F.floor(F.col("ts_s") / F.lit(bucket_s)))
     pairs = _interval_join(nodes, keyed)
     return pairs.drop("_bucket").drop("node")
 
@@ -133,7 +141,7 @@ def job_gpu_samples(
     suffix: str = DEFAULT_SUFFIX,
 ) -> DataFrame:
     """Samples taken on a job's GPU nodes while it ran (interval join)."""
-    pairs = job_sample_pairs(jobs, inventory, distinct_samples(samples, as_of), suffix)
+    pairs = job_sample_pairs(jobs, inventory, samples, as_of, suffix)
     return pairs.select("job_id", "instance", "gpu", "ts_s", "util")
 
 
@@ -160,7 +168,7 @@ def gpu_backlog(jobs: DataFrame, as_of: int) -> DataFrame:
 
 
 def _node_sample_stats(
-    jobs: DataFrame, inventory: DataFrame, samples: DataFrame, suffix: str, bucket_s: int, keep: list[str]
+    jobs: DataFrame, inventory: DataFrame, samples: DataFrame, as_of: int | None, suffix: str, bucket_s: int, keep: list[str]
 ) -> DataFrame:
     """Per job and node: the node's GPU count (NULL if not inventoried) and its samples' sum and count.
 
@@ -180,8 +188,8 @@ def _node_sample_stats(
     cols = ["job_id", "node", "start_s", "end_s", "gpu_count", *keep]
     base = nodes.select(*cols)
     timed = F.col("gpu_count").isNotNull() & F.col("start_s").isNotNull() & F.col("end_s").isNotNull()
-    spans = base.where(timed).withColumn("_bucket", F.explode(_run_buckets(F.col("start_s"), F.col("end_s"), bucket_s)))
-    keyed = samples.select("instance", "ts_s", "util", F.floor(F.col("ts_s") / F.lit(bucket_s)).alias("_bucket"))
+    spans = with_run_buckets(base.where(timed), sample_period(samples), bucket_s)
+    keyed = distinct_samples(samples, as_of).select("instance", "ts_s", "util", F.floor(F.col("ts_s") / F.lit(bucket_s)).alias("_bucket"))
     matched = _interval_join(spans, keyed).select(
         *cols, F.col("util").alias("_util"), F.lit(1).alias("_one")
     )
@@ -210,7 +218,7 @@ def enrich_gpu_usage(
     and NaN if one sample is NaN (the sum carries the NaN).
     """
     timed = backlog.select("job_id", "node_list", "start_s", "end_s")
-    stats = _node_sample_stats(timed, inventory, distinct_samples(samples, as_of), suffix, bucket_s, [])
+    stats = _node_sample_stats(timed, inventory, samples, as_of, suffix, bucket_s, [])
     per_job = stats.groupBy("job_id").agg(
         F.coalesce(F.sum("gpu_count"), F.lit(0)).cast("long").alias("_cap"),
         F.sum("_util_sum").alias("_sum"),
@@ -266,7 +274,7 @@ def jobs_missing_telemetry(
         & F.col("state").isNotNull()
         & ~F.col("state").isin("PENDING", "RUNNING")
     ).select("job_id", "start_s", "end_s", *details)
-    stats = _node_sample_stats(candidates, inventory, distinct_samples(samples), suffix, bucket_s, details)
+    stats = _node_sample_stats(candidates, inventory, samples, None, suffix, bucket_s, details)
     per_job = stats.groupBy("job_id", "start_s", "end_s", *details).agg(
         F.count(F.when(F.col("gpu_count").isNotNull(), F.col("node"))).alias("in_inventory_nodes"),
         F.sum("_samples").alias("_n"),

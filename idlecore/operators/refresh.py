@@ -33,7 +33,6 @@ from idlecore.operators.gpu import (
     DEFAULT_SUFFIX,
     RETRY_HORIZON_S,
     apply_gpu_updates,
-    distinct_samples,
     job_gpu_capacity,
     job_sample_pairs,
 )
@@ -141,7 +140,7 @@ def updates_over_loads(
     )
 
     capacity = job_gpu_capacity(targets, inventory, suffix)
-    pairs = job_sample_pairs(targets, inventory, distinct_samples(samples, t_max), suffix, bucket_s).select(
+    pairs = job_sample_pairs(targets, inventory, samples, t_max, suffix, bucket_s).select(
         "job_id", "util", "landed_s"
     )
     first_landing = pairs.groupBy("job_id").agg(F.min("landed_s").alias("_lmin"))

@@ -63,3 +63,18 @@ def test_published_window_prunes_months(spark, scratch, small):
     plan = plan_of(jobs.where(F.col("partition_name").isin("lab", "guest")))
     assert re.search(r"PartitionFilters: \[[^\]]*end_month", plan)
     assert re.search(r"PushedFilters: \[[^\]]*partition_name", plan)
+
+
+def test_state_report_leaves_wide_columns_unread(spark, small):
+    plan = plan_of(reports.job_count_by_state(spark, small))
+    assert "node_list" not in plan and "gpu_util" not in plan
+
+
+def test_runs_since_1970_touch_only_days_with_samples(spark):
+    from idlecore.operators.gpu import sample_period, with_run_buckets
+
+    day = 86400
+    samples = spark.createDataFrame([(19700 * day,), (19702 * day,)], "ts_s long")
+    spans = spark.createDataFrame([(0, 19800 * day), (19701 * day, 19701 * day + 5), (5, 9)], "start_s long, end_s long")
+    rows = with_run_buckets(spans, sample_period(samples), day).groupBy("start_s").count().collect()
+    assert {r["start_s"]: r["count"] for r in rows} == {0: 3, 19701 * day: 1}
