@@ -96,7 +96,7 @@ def run_incremental_refresh(
     """Process every load that has landed since the last run, then return the published table.
 
     Without a new load, jobs that still wait for telemetry pick up samples
-    that have landed late, as of ``as_of`` (default: the last sample landed).
+    that have landed late, as of ``as_of`` (default: the last load or sample landed).
 
     Runs with ``availableNow``: all new files are processed (in micro-batches
     of ``max_files_per_trigger`` files when given) and the query stops.
@@ -120,9 +120,11 @@ def run_incremental_refresh(
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
     if before is not None and versions.current_version(spark, out_root) == before:
-        clock = as_of if as_of is not None else samples.agg(F.max("landed_s").alias("t")).first()["t"]
-        if clock is not None:
-            return enrich_late_telemetry(spark, inventory, samples, out_root, int(clock))
+        if as_of is None:
+            seen = spark.read.schema(LOADS_SCHEMA).parquet(_loads_path(out_root, before))
+            as_of = seen.select("t").union(samples.select("landed_s")).agg(F.max("t").alias("t")).first()["t"]
+        if as_of is not None:
+            return enrich_late_telemetry(spark, inventory, samples, out_root, int(as_of))
     return published_table(spark, out_root)
 
 
