@@ -145,13 +145,9 @@ def job_gpu_samples(
     return pairs.select("job_id", "instance", "gpu", "ts_s", "util")
 
 
-def gpu_backlog(jobs: DataFrame, as_of: int) -> DataFrame:
-    """Finished jobs that still need GPU telemetry.
-
-    Never enriched (``req_gpus`` NULL), or GPU jobs without utilization that
-    ended within the retry horizon (14 days) before ``as_of``.
-    """
-    known = (
+def has_run() -> Column:
+    """Whether a job is over, with a known start and end."""
+    return (
         F.col("state").isNotNull()
         & (F.col("state") != "RUNNING")
         & F.col("start_s").isNotNull()
@@ -159,12 +155,20 @@ def gpu_backlog(jobs: DataFrame, as_of: int) -> DataFrame:
         & (F.col("start_s") != 0)
         & (F.col("end_s") != 0)
     )
+
+
+def gpu_backlog(jobs: DataFrame, as_of: int) -> DataFrame:
+    """Finished jobs that still need GPU telemetry.
+
+    Never enriched (``req_gpus`` NULL), or GPU jobs without utilization that
+    ended within the retry horizon (14 days) before ``as_of``.
+    """
     retry = (
         (F.col("ngpus") > 0)
         & F.col("gpu_util").isNull()
         & (F.col("end_s") > F.lit(as_of - RETRY_HORIZON_S))
     )
-    return jobs.where(known & (F.col("req_gpus").isNull() | retry))
+    return jobs.where(has_run() & (F.col("req_gpus").isNull() | retry))
 
 
 def _node_sample_stats(
@@ -217,19 +221,28 @@ def enrich_gpu_usage(
     sample of every GPU on those nodes during the run, NULL without samples
     and NaN if one sample is NaN (the sum carries the NaN).
     """
-    timed = backlog.select("job_id", "node_list", "start_s", "end_s")
+    measured = measure_gpu_usage(backlog, inventory, samples, as_of, suffix, bucket_s)
+    return measured.select("job_id", "ngpus", F.col("ngpus").alias("req_gpus"), "gpu_util")
+
+
+def measure_gpu_usage(
+    jobs: DataFrame,
+    inventory: DataFrame,
+    samples: DataFrame,
+    as_of: int | None = None,
+    suffix: str = DEFAULT_SUFFIX,
+    bucket_s: int = BUCKET_S,
+) -> DataFrame:
+    """Per job: the GPUs on its nodes, the number of their samples during its run, and the mean of these."""
+    timed = jobs.select("job_id", "node_list", "start_s", "end_s")
     stats = _node_sample_stats(timed, inventory, samples, as_of, suffix, bucket_s, [])
     per_job = stats.groupBy("job_id").agg(
-        F.coalesce(F.sum("gpu_count"), F.lit(0)).cast("long").alias("_cap"),
+        F.coalesce(F.sum("gpu_count"), F.lit(0)).cast("long").alias("ngpus"),
         F.sum("_util_sum").alias("_sum"),
-        F.sum("_samples").alias("_n"),
-    )
-    return per_job.select(
-        "job_id",
-        F.col("_cap").alias("ngpus"),
-        F.col("_cap").alias("req_gpus"),
-        F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).alias("gpu_util"),
+        F.sum("_samples").cast("long").alias("sample_count"),
     )
+    util = F.when(F.col("sample_count") > 0, F.col("_sum") / F.col("sample_count"))
+    return per_job.select("job_id", "ngpus", "sample_count", util.alias("gpu_util"))
 
 
 def apply_gpu_updates(current: DataFrame, updates: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ compared with every load.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from idlecore.operators.access import small_side
@@ -33,6 +33,7 @@ from idlecore.operators.gpu import (
     DEFAULT_SUFFIX,
     RETRY_HORIZON_S,
     apply_gpu_updates,
+    has_run,
     job_gpu_capacity,
     job_sample_pairs,
 )
@@ -74,17 +75,6 @@ def load_clocks(batch: DataFrame) -> DataFrame:
     return batch.groupBy("batch_seq").agg(F.max("loaded_s").alias("t"))
 
 
-def _known() -> Column:
-    return (
-        F.col("state").isNotNull()
-        & (F.col("state") != "RUNNING")
-        & F.col("start_s").isNotNull()
-        & F.col("end_s").isNotNull()
-        & (F.col("start_s") != 0)
-        & (F.col("end_s") != 0)
-    )
-
-
 def enrich_over_loads(
     merged: DataFrame,
     loads: DataFrame,
@@ -124,7 +114,7 @@ def updates_over_loads(
     never = F.col("req_gpus").isNull()
     retry = F.col("req_gpus").isNotNull() & (F.col("ngpus") > 0) & F.col("gpu_util").isNull()
     entry = F.when(F.col("_from_state"), F.lit(first_load)).otherwise(F.col("batch_seq"))
-    candidates = merged.where(F.col("step_id").isNull() & _known() & (never | retry)).select(
+    candidates = merged.where(F.col("step_id").isNull() & has_run() & (never | retry)).select(
         "job_id", "node_list", "start_s", "end_s", entry.alias("_e"), never.alias("_a")
     )
 

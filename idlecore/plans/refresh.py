@@ -18,7 +18,7 @@ from idlecore.operators.access import small_side
 from idlecore.operators.refresh import with_end_month
 from idlecore.schema import JOB_RECORDS
 from idlecore.session import shared_dir
-from idlecore.sources import versions
+from idlecore.sources import telemetry, versions
 from idlecore.sources.tables import read_job_records, read_table
 
 PUBLISHED_SCHEMA = T.StructType(list(JOB_RECORDS.fields) + [T.StructField("end_month", T.StringType(), True)])
@@ -104,6 +104,42 @@ def run_refresh(
     return versions.read_version(spark, out_root, version, PUBLISHED_SCHEMA)
 
 
+def backfill_gpu_usage(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
+    """Measure the GPU usage of every finished job again from the landed telemetry responses.
+
+    For use after wrong or lost enrichment: also jobs enriched before are
+    measured. The published job table is corrected (or, before the first
+    refresh, the merged export) and written as a new version; a job without
+    samples keeps its utilization. The report of changes and the responses
+    that could not be used are written beside it under the same version.
+    Returns the report: GPUs, samples, and utilization after and before.
+    """
+    root = out_root.rstrip("/")
+    version = versions.next_run(spark, root)
+    stored = versions.read_current(spark, root, PUBLISHED_SCHEMA)
+    if stored is None:
+        current = records.upsert_job_records(read_table(spark, tables_dir, "job_records"))
+    else:
+        current = stored.drop("end_month")
+    responses = read_table(spark, tables_dir, "metric_responses")
+    # When a sample landed plays no part here.
+    samples = telemetry.gpu_samples_from_responses(responses).where(F.col("util").isNotNull()).withColumn("landed_s", F.lit(0))
+    finished = records.allocations(current).where(gpu.has_run())
+    measured = gpu.measure_gpu_usage(finished, telemetry.last_known_gpus(responses), samples)
+    changes = finished.select("job_id", F.col("gpu_util").alias("stored_gpu_util")).join(measured, "job_id")
+    util = F.when(F.col("sample_count") > 0, F.col("gpu_util")).otherwise(F.col("stored_gpu_util"))
+    report = changes.select("job_id", "ngpus", "sample_count", util.alias("gpu_util"), "stored_gpu_util")
+    versions.write_version(report, f"{root}_gpu_backfill", version)
+    versions.write_version(telemetry.quarantined_responses(responses), f"{root}_response_quarantine", version)
+
+    report = versions.read_version(spark, f"{root}_gpu_backfill", version)
+    corrected = gpu.apply_gpu_updates(current, report.withColumn("req_gpus", F.col("ngpus")))
+    versions.write_version(with_end_month(corrected), root, version, ["end_month"])
+    write_job_table(spark, root, version)
+    versions.publish(spark, root, version)
+    return report
+
+
 def jobs_root(out_root: str) -> str:
     """Root of the per-job table published next to the record table."""
     return f"{out_root.rstrip('/')}_jobs"

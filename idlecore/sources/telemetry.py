@@ -118,6 +118,18 @@ def latest_gpu_inventory(responses: DataFrame) -> DataFrame:
     )
 
 
+def last_known_gpus(responses: DataFrame) -> DataFrame:
+    """Each host's GPUs in the latest successful inventory response that names it.
+
+    Hosts since retired are thus included. A host whose series there have no
+    ``gpu`` label has one row with a NULL ``gpu``.
+    """
+    named = inventory_series(responses).where(F.col("instance").isNotNull())
+    per_response = named.groupBy("instance", "fetched_s", "response_id").agg(F.collect_set("gpu").alias("gpus"))
+    latest = per_response.groupBy("instance").agg(F.max(F.struct("fetched_s", "response_id", "gpus")).alias("_last"))
+    return latest.select("instance", F.explode_outer("_last.gpus").alias("gpu"))
+
+
 def gpu_inventory_history(responses: DataFrame) -> DataFrame:
     """GPU count per host in every successful inventory response.
 
