@@ -45,7 +45,8 @@ class Forest:
 def shingles(text: str, size: int) -> np.ndarray:
     """Sorted distinct hashes of the text's word n-grams; a shorter text is one n-gram, an empty one has none.
 
-    Words are what white space separates, in lower case.
+    Words are what white space separates, in lower case. PySpark gives all its
+    workers the same hash seed, so equal words have equal hashes everywhere.
     """
     words = text.lower().split()
     if not words:
