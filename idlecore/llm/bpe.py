@@ -41,12 +41,19 @@ def read_ranks(path: str | None = None) -> bytes:
         return f.read()
 
 
+def _in_parts(batches: Iterator[pa.RecordBatch], rows: int = 128) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of a few rows, so that few texts are Python objects at a time."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, rows):
+            yield batch.slice(i, rows)
+
+
 def _boundaries(pattern: str, chunk: int, overlap: int):
     """For each chunk, its boundaries in the overlap with the chunk before and with the chunk after."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = regex.compile(pattern)
-        for batch in batches:
+        for batch in _in_parts(batches):
             before, after = [], []
             for text in batch.column("piece").to_pylist():
                 starts = np.fromiter((m.start() for m in split.finditer(text)), np.int32)
@@ -66,7 +73,7 @@ def _encode(ranks: bytes, pattern: str, place: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoding(ranks, pattern)
-        for batch in batches:
+        for batch in _in_parts(batches):
             ids = [np.array(bpe.encode_ordinary(t or ""), "<u4").tobytes() for t in batch.column(place).to_pylist()]
             columns = [*batch.columns[:place], pa.array(ids, pa.binary()), *batch.columns[place + 1 :]]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:place], "ids", *batch.schema.names[place + 1 :]])
@@ -134,7 +141,7 @@ def decode_ids(encoded: DataFrame, ranks: bytes, pattern: str = PATTERN) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoding(ranks, pattern)
-        for batch in batches:
+        for batch in _in_parts(batches):
             raw = [bpe.decode_bytes(np.frombuffer(x or b"", "<u4").tolist()) for x in batch.column(place).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(raw, pa.binary())], [*batch.schema.names, "decoded"])
 
