@@ -4,8 +4,7 @@ Each text gets one signature of minimum hashes per tree of an LSH forest. In
 a tree, texts meet when their signatures share a prefix; the prefix is
 shortened until a pair at the threshold meets in some tree with the wanted
 probability. Texts that may be connected through such meetings are then
-compared exactly. Equal texts are compared once, and a text isn't compared
-with those already in its class, so a large group of copies stays cheap.
+compared exactly, each with all others. Equal texts are compared once.
 """
 
 from __future__ import annotations
@@ -22,6 +21,8 @@ from pyspark.sql import functions as F
 from idlecore.llm.storage import materialize, working_folder
 
 CLASSES = "text_id binary, class_id binary, n_links long"
+#: So many texts are compared with so many others at once, by so many n-grams at a time.
+BLOCK, COLUMNS = 1024, 4096
 
 
 @dataclass(frozen=True)
@@ -125,36 +126,60 @@ def connected(edges: DataFrame, folder: str) -> DataFrame:
         mark, turn = state, turn + 1
 
 
-def grow_classes(texts: list[str], labels: np.ndarray, forest: Forest) -> tuple[np.ndarray, np.ndarray]:
-    """The first member of each text's class, and the links found from each text.
+def linked(left: list[np.ndarray], right: list[np.ndarray], threshold: float) -> np.ndarray:
+    """Which texts of ``left`` and ``right``, given as n-grams, have at least the threshold's similarity.
 
-    A class grows from its first text: each member is compared with the texts
-    outside the class that it meets in a tree.
+    N-grams that several texts have become columns of two matrices, whose
+    product counts what each pair shares, some columns at a time.
     """
-    grams = [shingles(t, forest.words) for t in texts]
-    sizes = np.array([len(g) for g in grams])
-    owner, links = np.full(len(texts), -1), np.zeros(len(texts), np.int64)
-    free = np.arange(len(texts))
-    for first in range(len(texts)):
-        if owner[first] >= 0:
-            continue
-        owner[first], front = first, [first]
-        free = free[free != first]
-        while front and len(free):
-            one = front.pop()
-            near = np.minimum(sizes[free], sizes[one]) >= forest.threshold * np.maximum(sizes[free], sizes[one])
-            met = free[near]
-            met = met[(labels[met] == labels[one]).any(axis=1)]
-            if not len(met):
-                continue
-            flat = np.concatenate([grams[i] for i in met])
-            place = np.minimum(np.searchsorted(grams[one], flat), len(grams[one]) - 1)
-            shared = np.add.reduceat(grams[one][place] == flat, np.append(0, np.cumsum(sizes[met])[:-1]), dtype=np.int64)
-            new = met[shared >= forest.threshold * (sizes[met] + sizes[one] - shared) - 1e-9]
-            owner[new], links[one] = first, links[one] + len(new)
-            links[new] += 1
-            free = free[~np.isin(free, new)]
-            front.extend(new.tolist())
+    sizes = [np.array([len(g) for g in side]) for side in (left, right)]
+    flat = [np.concatenate(side) for side in (left, right)]
+    if left is right:
+        grams, n = np.unique(flat[0], return_counts=True)
+        grams = grams[n > 1]
+    else:
+        grams = np.intersect1d(np.unique(flat[0]), np.unique(flat[1]), assume_unique=True)
+    shared = np.zeros((len(left), len(right)))
+    if len(grams):
+        entries = []
+        for values, size in zip(flat, sizes, strict=True):
+            column = np.minimum(np.searchsorted(grams, values), len(grams) - 1)
+            known = grams[column] == values
+            column, row = column[known], np.repeat(np.arange(len(size)), size)[known]
+            order = np.argsort(column, kind="stable")
+            entries.append((column[order], row[order]))
+        for start in range(0, len(grams), COLUMNS):
+            parts = []
+            for (column, row), size in zip(entries, sizes, strict=True):
+                i, j = np.searchsorted(column, (start, start + COLUMNS))
+                part = np.zeros((len(size), min(COLUMNS, len(grams) - start)), np.float32)
+                part[row[i:j], column[i:j] - start] = 1
+                parts.append(part)
+            shared += parts[0] @ parts[1].T
+    total = sizes[0][:, None] + sizes[1][None, :]
+    return shared >= threshold * (total - shared) - 1e-9
+
+
+def link_classes(grams: list[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The first member of each text's class, and with how many other texts each is linked.
+
+    Every text is compared with all others, a block of them at a time. Of the
+    links only their number and the classes they make are kept.
+    """
+    owner, links = np.arange(len(grams)), np.zeros(len(grams), np.int64)
+    blocks = [grams[i : i + BLOCK] for i in range(0, len(grams), BLOCK)]
+    for i, left in enumerate(blocks):
+        for j, right in enumerate(blocks[i:], i):
+            near = linked(left, right, threshold)
+            if i == j:
+                np.fill_diagonal(near, False)
+            else:
+                links[j * BLOCK : j * BLOCK + len(right)] += near.sum(axis=0)
+            links[i * BLOCK : i * BLOCK + len(left)] += near.sum(axis=1)
+            for one in np.flatnonzero(near.any(axis=1)):
+                classes = np.unique(owner[np.append(j * BLOCK + np.flatnonzero(near[one]), i * BLOCK + one)])
+                if len(classes) > 1:
+                    owner[np.isin(owner, classes)] = classes[0]
     return owner, links
 
 
@@ -168,14 +193,13 @@ def similar_texts(texts: DataFrame, folder: str, forest: Forest = Forest()) -> D
     placed = labelled.select(node.alias("node"), F.explode("labels").alias("label"))
     hubs = placed.groupBy("label").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub <> other").drop("other")
     groups = connected(placed.join(hubs, "label").select(F.col("node").alias("a"), F.col("hub").alias("b")), f"{folder}/groups")
-    members = labelled.join(groups, node == F.col("node")).select("text_id", "labels", "root")
-    gathered = texts.dropDuplicates(["text_id"]).join(members, "text_id").select("root", "text_id", "text", "labels")
+    members = labelled.join(groups, node == F.col("node")).select("text_id", "root")
+    gathered = texts.dropDuplicates(["text_id"]).join(members, "text_id").select("root", "text_id", "text")
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("text_id")
         ids = table.column("text_id").to_pylist()
-        labels = np.array(table.column("labels").to_pylist(), np.int64)
-        owner, links = grow_classes(table.column("text").to_pylist(), labels, forest)
+        owner, links = link_classes([shingles(t.as_py(), forest.words) for t in table.column("text")], forest.threshold)
         rows = [(ids[i], ids[owner[i]], int(links[i])) for i in np.flatnonzero(links)]
         columns = zip(*rows, strict=True) if rows else ((), (), ())
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.binary(), pa.int64()), strict=True)], ["text_id", "class_id", "n_links"])
@@ -193,9 +217,8 @@ def near_duplicates(docs: DataFrame, forest: Forest = Forest(), id_column: str =
     ``class_id`` is the least id in the document's class: all documents that
     are connected by a Jaccard similarity of at least the threshold, equal
     texts included. ``n_copies`` counts the rows with the same text, and
-    ``n_links`` the different texts that the join linked this one with while
-    the class grew; within a class not every pair is compared. Null and empty
-    texts are copies of each other and similar to nothing else.
+    ``n_links`` the different texts that are so similar to this one. Null and
+    empty texts are copies of each other and similar to nothing else.
     """
     folder = working_folder(docs.sparkSession, "jaccard")
     own = docs.select(F.col(id_column).alias("doc_id"), _text_id().alias("text_id"))
