@@ -9,6 +9,8 @@ compared exactly, each with all others. Equal texts are compared once.
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -18,11 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idlecore.llm.storage import materialize, working_folder
+from idlecore.llm.storage import attempt_name, materialize, open_store, working_folder
 
 CLASSES = "text_id binary, class_id binary, n_links long"
-#: So many texts are compared with so many others at once, by so many n-grams at a time.
-BLOCK, COLUMNS = 1024, 4096
+#: A block has about so many texts, and so many n-grams in all, at most.
+BLOCK, BLOCK_GRAMS = 1024, 1 << 20
+#: N-grams are compared so many at a time.
+COLUMNS = 4096
+#: Pairs of blocks are dealt to so many tasks at most.
+MOST_TASKS = 20_000
 
 
 @dataclass(frozen=True)
@@ -86,20 +92,22 @@ def tree_labels(grams: np.ndarray, trees: int, length: int) -> np.ndarray:
 
 
 def with_labels(texts: DataFrame, forest: Forest) -> DataFrame:
-    """``text_id`` and the ``labels`` of every text that has words."""
+    """``text_id``, the number of n-grams and the ``labels`` of every text that has words."""
     length = forest.prefix()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, labels = [], []
+            ids, sizes, labels = [], [], []
             for text_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 grams = shingles(text, forest.words)
                 if len(grams):
                     ids.append(text_id)
+                    sizes.append(len(grams))
                     labels.append(tree_labels(grams, forest.trees, length))
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary()), pa.array(labels, pa.list_(pa.int64()))], ["text_id", "labels"])
+            columns = [pa.array(ids, pa.binary()), pa.array(sizes, pa.int64()), pa.array(labels, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["text_id", "n_grams", "labels"])
 
-    return texts.mapInArrow(run, "text_id binary, labels array<bigint>")
+    return texts.mapInArrow(run, "text_id binary, n_grams long, labels array<bigint>")
 
 
 def connected(edges: DataFrame, folder: str) -> DataFrame:
@@ -160,51 +168,109 @@ def linked(left: list[np.ndarray], right: list[np.ndarray], threshold: float) ->
     return shared >= threshold * (total - shared) - 1e-9
 
 
-def link_classes(grams: list[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The first member of each text's class, and with how many other texts each is linked.
+def link_classes(left: list[np.ndarray], right: list[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The first member of each text's class, and with how many others each is linked.
 
-    Every text is compared with all others, a block of them at a time. Of the
-    links only their number and the classes they make are kept.
+    Compares the texts of ``left`` with those of ``right``, or, if both are the
+    same list, with each other. Results are in the order of the texts, those
+    of ``left`` first. Of the links only their number and the classes stay.
     """
-    owner, links = np.arange(len(grams)), np.zeros(len(grams), np.int64)
-    blocks = [grams[i : i + BLOCK] for i in range(0, len(grams), BLOCK)]
-    for i, left in enumerate(blocks):
-        for j, right in enumerate(blocks[i:], i):
-            near = linked(left, right, threshold)
-            if i == j:
-                np.fill_diagonal(near, False)
-            else:
-                links[j * BLOCK : j * BLOCK + len(right)] += near.sum(axis=0)
-            links[i * BLOCK : i * BLOCK + len(left)] += near.sum(axis=1)
-            for one in np.flatnonzero(near.any(axis=1)):
-                classes = np.unique(owner[np.append(j * BLOCK + np.flatnonzero(near[one]), i * BLOCK + one)])
-                if len(classes) > 1:
-                    owner[np.isin(owner, classes)] = classes[0]
+    near = linked(left, right, threshold)
+    if left is right:
+        np.fill_diagonal(near, False)
+        links, shift = near.sum(axis=1), 0
+    else:
+        links, shift = np.concatenate([near.sum(axis=1), near.sum(axis=0)]), len(left)
+    owner = np.arange(len(links))
+    for one in np.flatnonzero(near.any(axis=1)):
+        classes = np.unique(owner[np.append(shift + np.flatnonzero(near[one]), one)])
+        if len(classes) > 1:
+            owner[np.isin(owner, classes)] = classes[0]
     return owner, links
 
 
+def _found(ids: list[bytes], owner: np.ndarray, links: np.ndarray) -> list[tuple]:
+    return [(ids[i], ids[owner[i]], int(links[i])) for i in np.flatnonzero(links)]
+
+
+def _columns(rows: list[tuple], *types: pa.DataType) -> list[pa.Array]:
+    return [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)]
+
+
+def _store_block(folder: str, ids: list[bytes], grams: list[np.ndarray]) -> str:
+    """Writes the texts' n-grams to a new file and returns its address."""
+    name = f"{folder}/{attempt_name('block')}-{uuid.uuid4().hex[:12]}"
+    store, path = open_store(name)
+    store.create_dir(os.path.dirname(path))
+    table = pa.table([pa.array(ids, pa.binary()), pa.array([g.tobytes() for g in grams], pa.binary())], ["text_id", "grams"])
+    with store.open_output_stream(path) as f, pa.ipc.new_file(f, table.schema) as out:
+        out.write_table(table)
+    return name
+
+
+def _read_block(name: str) -> tuple[list[bytes], list[np.ndarray]]:
+    store, path = open_store(name)
+    with store.open_input_file(path) as f:
+        table = pa.ipc.open_file(f).read_all()
+    return table.column(0).to_pylist(), [np.frombuffer(g, np.uint64) for g in table.column(1).to_pylist()]
+
+
+def join_blocks(blocks: DataFrame, folder: str, threshold: float) -> DataFrame:
+    """The ``CLASSES`` of texts in stored blocks (``root``, ``file``): all pairs of blocks of a group are compared, each by itself."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for one, other in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                ids, left = _read_block(one)
+                right = left
+                if other != one:
+                    more, right = _read_block(other)
+                    ids += more
+                rows = _found(ids, *link_classes(left, right, threshold))
+                yield pa.RecordBatch.from_arrays(_columns(rows, pa.binary(), pa.binary(), pa.int64()), ["text_id", "class_id", "n_links"])
+
+    pairs = blocks.select("root", F.col("file").alias("one")).join(blocks.select("root", F.col("file").alias("other")), "root").where("one <= other")
+    pairs = materialize(pairs.select("one", "other"), f"{folder}/pairs")
+    found = materialize(pairs.repartition(min(pairs.count(), MOST_TASKS)).mapInArrow(run, CLASSES), f"{folder}/joined")
+    a, b = F.xxhash64("text_id"), F.xxhash64("class_id")
+    roots = connected(found.select(a.alias("a"), b.alias("b")), f"{folder}/classes-of-blocks")
+    counted = found.groupBy("text_id").agg(F.sum("n_links").alias("n_links")).join(roots, a == F.col("node"))
+    first = counted.groupBy("root").agg(F.min("text_id").alias("class_id"))
+    return counted.join(first, "root").select("text_id", "class_id", "n_links")
+
+
 def similar_texts(texts: DataFrame, folder: str, forest: Forest = Forest()) -> DataFrame:
     """``text_id``, ``class_id`` (a text_id) and ``n_links`` of the texts with a near duplicate.
 
-    ``texts`` has ``text_id`` (binary, equal for equal texts) and ``text``.
+    ``texts`` has ``text_id`` (binary, equal for equal texts) and ``text``. A
+    group of texts that may be connected is compared in one task if it is
+    small; a larger one is dealt into blocks that are stored and compared
+    pair by pair, so no task holds more than two blocks.
     """
     labelled = materialize(with_labels(texts, forest), f"{folder}/labels").dropDuplicates(["text_id"])
     node = F.xxhash64("text_id")
     placed = labelled.select(node.alias("node"), F.explode("labels").alias("label"))
     hubs = placed.groupBy("label").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub <> other").drop("other")
     groups = connected(placed.join(hubs, "label").select(F.col("node").alias("a"), F.col("hub").alias("b")), f"{folder}/groups")
-    members = labelled.join(groups, node == F.col("node")).select("text_id", "root")
-    gathered = texts.dropDuplicates(["text_id"]).join(members, "text_id").select("root", "text_id", "text")
+    members = materialize(labelled.join(groups, node == F.col("node")).select("text_id", "n_grams", "root"), f"{folder}/members")
+    needed = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_grams") / BLOCK_GRAMS))
+    large = members.groupBy("root").agg(needed.alias("n_blocks")).where("n_blocks > 1")
+    dealt = members.join(F.broadcast(large), "root", "left").select("text_id", "root", F.expr("pmod(xxhash64(text_id, 1), n_blocks)").alias("block"))
+    gathered = texts.dropDuplicates(["text_id"]).join(dealt, "text_id").select("root", "block", "text_id", "text")
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("text_id")
         ids = table.column("text_id").to_pylist()
-        owner, links = link_classes([shingles(t.as_py(), forest.words) for t in table.column("text")], forest.threshold)
-        rows = [(ids[i], ids[owner[i]], int(links[i])) for i in np.flatnonzero(links)]
-        columns = zip(*rows, strict=True) if rows else ((), (), ())
-        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.binary(), pa.int64()), strict=True)], ["text_id", "class_id", "n_links"])
-
-    return materialize(gathered.groupBy("root").applyInArrow(run, CLASSES), f"{folder}/classes")
+        grams = [shingles(t.as_py(), forest.words) for t in table.column("text")]
+        if table.column("block")[0].as_py() is None:
+            rows = [(*r, None, None) for r in _found(ids, *link_classes(grams, grams, forest.threshold))]
+        else:
+            rows = [(None, None, None, table.column("root")[0].as_py(), _store_block(f"{folder}/blocks", ids, grams))]
+        return pa.table(_columns(rows, pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.string()), ["text_id", "class_id", "n_links", "root", "file"])
+
+    done = materialize(gathered.groupBy("root", "block").applyInArrow(run, f"{CLASSES}, root long, file string"), f"{folder}/classes")
+    classes, blocks = done.where("file IS NULL").select("text_id", "class_id", "n_links"), done.where("file IS NOT NULL").select("root", "file")
+    return classes if blocks.isEmpty() else classes.unionByName(join_blocks(blocks, folder, forest.threshold))
 
 
 def _text_id(text: str = "text") -> Column:

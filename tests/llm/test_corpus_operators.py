@@ -177,14 +177,20 @@ def test_classes_of_a_chain(spark):
     assert {r["class_id"] for r in got} == {0} and all(r["n_links"] for r in got)
 
 
-def test_every_pair_of_near_texts_is_a_link(spark):
-    """Made-up copies of one page that differ in one word, and some texts that are near a few of them only."""
+@pytest.mark.parametrize("block", [1024, 5])
+def test_every_pair_of_near_texts_is_a_link(spark, monkeypatch, block):
+    """Made-up copies of one page that differ in one word, and some texts that are near a few of them only.
+
+    They are compared in one task, or in blocks of about five.
+    """
+    monkeypatch.setattr(jaccard_join, "BLOCK", block)
     words = prose(8, 200).split(" ")
     texts = [" ".join([*words[: i * 7], f"changed{i}", *words[i * 7 + 1 :]]) for i in range(25)]
     texts += [" ".join([*words[: 150 + i * 8], *prose(i + 20, 50 - i * 8).split(" ")]) for i in range(6)]
     grams = [{tuple(t.lower().split()[i : i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
     want = {i: sum(len(a & b) >= 0.8 * len(a | b) for b in grams) - 1 for i, a in enumerate(grams)}
     got = jaccard_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["class_id"] for r in got if r["n_links"]} == {0}
     assert {r["doc_id"]: r["n_links"] for r in got} == want and min(want.values()) < 24 <= max(want.values())
 
 
