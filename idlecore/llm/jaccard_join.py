@@ -1,10 +1,10 @@
 """Near-duplicate texts: a similarity join on word n-grams.
 
-Each text gets one signature of minimum hashes per tree of an LSH forest. In
-a tree, texts meet when their signatures share a prefix; the prefix is
-shortened until a pair at the threshold meets in some tree with the wanted
-probability. Texts that may be connected through such meetings are then
-compared exactly, each with all others. Equal texts are compared once.
+Each text gets several short signatures of minimum hashes. Texts meet when one
+of these is equal; all have the greatest length at which a pair at the
+threshold still meets with the wanted probability. Texts that may be connected
+through such meetings are then compared exactly, each with all others. Equal
+texts are compared once.
 """
 
 from __future__ import annotations
