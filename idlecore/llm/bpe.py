@@ -3,7 +3,8 @@
 A long text is cut into overlapping chunks that tasks split into pre-tokens
 independently. A chunk may start inside a pre-token, but its boundaries soon
 fall in step with those of the chunk before; the first boundary that both see
-in their overlap is where the text can be cut without changing its tokens.
+in their overlap, and that has no white space before it, is where the text can
+be cut without changing its tokens.
 The pieces between such cuts are encoded in parallel and joined again.
 """
 
@@ -59,7 +60,8 @@ def _boundaries(pattern: str, chunk: int, overlap: int):
                 starts = np.fromiter((m.start() for m in split.finditer(text)), np.int32)
                 starts = starts[starts < len(text) - GUARD]
                 before.append(starts[starts < overlap])
-                after.append(starts[starts >= chunk] - chunk)
+                # White space before a cut would be split as at the text's end, where it is one pre-token.
+                after.append(np.array([s - chunk for s in starts[starts >= chunk].tolist() if not text[s - 1].isspace()], np.int32))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(before, pa.list_(pa.int32())), pa.array(after, pa.list_(pa.int32()))],
                 [*batch.schema.names, "before", "after"],

@@ -75,6 +75,16 @@ def test_bpe_in_chunks_equals_whole_texts(docs, rows, empty):
     assert bpe.encode_texts(empty, ranks).count() == 0
 
 
+def test_bpe_with_white_space_around_a_chunk_start(spark):
+    ranks = bpe.read_ranks()
+    whole = bpe.encoding(ranks, bpe.PATTERN)
+    words = prose(11, 400)
+    texts = [f"{words[:at]}{space}Word {words[at:]}"[:1500] for at in range(990, 1006) for space in ("\n\n", "\t\t", "  \n", " \n\n\n ")]
+    encoded = bpe.encode_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ranks, chunk=1000, overlap=100)
+    got = {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in encoded.collect()}
+    assert got == {i: whole.encode_ordinary(t) for i, t in enumerate(texts)}
+
+
 def test_token_files_hold_every_document_in_order(spark, docs, rows, empty):
     tokenizer = token_files.read_tokenizer()
     cache = token_files.WordCache(tokenizer)
