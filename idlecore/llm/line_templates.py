@@ -4,7 +4,9 @@ Lines are sorted into a tree of fixed depth: first by their number of tokens,
 then by their leading tokens, where any token with a digit counts as a
 variable. In each leaf, tokens that few documents have at their place are
 variables too; what stays fixed is the line's template. Lines whose template
-recurs in enough documents are boilerplate, and one document keeps them.
+recurs in enough documents are boilerplate, and one document keeps them. Lines
+with too few tokens for a template, as in scripts without spaces, are
+boilerplate if they recur as they are; for long lines two texts are enough.
 Only DataFrame functions are used.
 """
 
@@ -25,20 +27,30 @@ def _tokens(line: Column) -> Column:
     return F.array_remove(F.split(masked, " "), "")
 
 
-def line_templates(docs: DataFrame, folder: str, depth: int = 3, least_docs: int = 5, least_tokens: int = 4, least_fixed: float = 0.7) -> DataFrame:
+def line_templates(docs: DataFrame, folder: str, depth: int = 3, least_docs: int = 5, least_tokens: int = 4, least_fixed: float = 0.7, long_line: int = 100) -> DataFrame:
     """The lines with recurring templates: ``doc_id``, ``digest`` (md5 of the text), ``place`` and ``template``.
 
     ``template`` is the hash of the line's tokens with variables replaced. At
     least ``least_fixed`` of the tokens must be fixed, and the template must
-    occur in ``least_docs`` different texts. Lines travel as hashes, written
-    to ``folder`` once; tokens are looked at only in leaves with enough texts.
+    occur in ``least_docs`` different texts. Lines that are equal but for
+    tokens with digits recur too, from two texts on if they have ``long_line``
+    characters; with fewer than ``least_tokens`` tokens, or too few without
+    digits, they must be quite equal. A line can so have two templates, and
+    then all lines with the second have the first. Lines travel as hashes,
+    written to ``folder`` once; tokens are looked at only in leaves with
+    enough texts.
     """
     each = docs.select("doc_id", F.md5("text").alias("digest"), F.posexplode(F.split("text", "\n")).alias("place", "text_line"))
     text_line = F.col("text_line")
-    leaf = lambda t: F.struct(F.size(t).alias("n"), F.xxhash64(F.size(t), F.slice(t, 1, depth)).alias("leaf"), F.xxhash64(t).alias("line"))
-    long_enough = F.length(text_line) >= 2 * least_tokens - 1
-    parsed = each.where(long_enough).select("doc_id", "digest", "place", F.xxhash64(text_line).alias("raw"), F.explode(F.transform(F.array(_tokens(text_line)), leaf)).alias("at"))
-    lines = materialize(parsed.select("doc_id", "digest", "place", "raw", "at.*").where(F.col("n") >= least_tokens).drop("n"), f"{folder}/lines")
+    loose = lambda t: F.size(F.array_remove(t, WILD)) < F.when(F.size(t) >= least_tokens, least_fixed * F.size(t)).otherwise(F.size(t))
+    leaf = lambda t: F.struct(
+        F.when(F.size(t) >= least_tokens, F.xxhash64(F.size(t), F.slice(t, 1, depth))).alias("leaf"), F.xxhash64(t).alias("line"), loose(t).alias("loose")
+    )
+    parsed = each.where(text_line.rlike(r"\S")).select(
+        "doc_id", "digest", "place", F.xxhash64(text_line).alias("raw"), (F.length(text_line) >= long_line).alias("long"), F.explode(F.transform(F.array(_tokens(text_line)), leaf)).alias("at")
+    )
+    every = materialize(parsed.select("doc_id", "digest", "place", "raw", "long", "at.*"), f"{folder}/lines")
+    lines = every.where("leaf IS NOT NULL")
     known = lines.groupBy("leaf", "line", "digest").agg(F.min("raw").alias("raw")).groupBy("leaf", "line").agg(F.count("*").alias("n_docs"), F.min("raw").alias("raw"))
     busy = known.groupBy("leaf").agg(F.sum("n_docs").alias("n")).where(F.col("n") >= least_docs).select("leaf")
     variants = materialize(known.join(busy, "leaf", "left_semi"), f"{folder}/variants")
@@ -54,7 +66,11 @@ def line_templates(docs: DataFrame, folder: str, depth: int = 3, least_docs: int
     general = kept.where(F.size("kept") >= least_fixed * F.col("n")).select("line", F.xxhash64("leaf", "kept").alias("template"))
     found = materialize(lines.join(general, "line").select("doc_id", "digest", "place", "template"), f"{folder}/found")
     recurring = found.select("template", "digest").distinct().groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= least_docs)
-    return found.join(recurring.select("template"), "template", "left_semi").select("doc_id", "digest", "place", "template")
+    general = found.join(recurring.select("template"), "template", "left_semi").select("doc_id", "digest", "place", "template")
+    equal = every.withColumn("template", F.when(F.col("loose"), F.col("raw")).otherwise(F.col("line")))
+    texts = equal.groupBy("template", "digest").agg(F.max("long").alias("long")).groupBy("template").agg(F.count("*").alias("n"), F.max("long").alias("long"))
+    often = texts.where((F.col("n") >= least_docs) | (F.col("long") & (F.col("n") >= 2))).select("template")
+    return general.unionByName(equal.join(often, "template", "left_semi").select("doc_id", "digest", "place", "template"))
 
 
 def drop_recurring_lines(docs: DataFrame, **limits: float) -> DataFrame:

@@ -168,6 +168,19 @@ def test_recurring_lines_stay_in_one_document(spark, docs, rows, empty):
     assert line_templates.drop_recurring_lines(empty).count() == 0
 
 
+def test_short_unspaced_and_long_lines_recur(spark):
+    """Made-up texts: a short line in six of them, one without spaces in six, a long one in two, and lines that recur too rarely."""
+    notice, unspaced = prose(12, 40), "版权所有未经许可不得转载" * 2
+    texts = [[prose(i + 200, 30), "", "All rights reserved.", unspaced, "", f"Page {i}", prose(i + 300, 30)] for i in range(6)]
+    for i in (1, 4):
+        texts[i] += [notice, "Rare short line"]
+    table = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"].split("\n") for r in line_templates.drop_recurring_lines(table).collect()}
+    gone = {i: {"All rights reserved.", unspaced} if i else set() for i in range(6)}
+    gone[4].add(notice)
+    assert got == {i: [x for x in t if x not in gone[i]] for i, t in enumerate(texts)}
+
+
 def test_near_duplicates(docs, rows, empty):
     classes = {(r["doc_id"], r["class_id"]) for r in jaccard_join.near_duplicates(docs).collect()}
     assert {(9, 9), (10, 9), (4, 4), (5, 4), (0, 0), (1, 0), (6, 6), (None, 6), (7, 7)} <= classes
