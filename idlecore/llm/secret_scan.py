@@ -1,6 +1,7 @@
 """Finding credentials in texts, with a random forest that removes false alarms.
 
-A simple pattern finds everything that could be a key or password. The forest
+Simple patterns find everything that could be a key or password: long strings
+with digits, and whatever is assigned to a name such as password. The forest
 judges each candidate by its length and kinds of characters, how often they
 change from one to the next, how much of it looks like dictionary words, the
 document's path, and the neighbouring words. It is trained on findings that
@@ -23,11 +24,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*\d)[A-Za-z0-9+/_-]{12,}={0,2}")
+NAMED = re.compile(r"""(?i:passw|passphrase|pwd|secret|token|key|credential)[\w-]{0,30}["']?[ \t]*(?:=>|[=:]{1,2})[ \t]*(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']\S*))""")
 FINDINGS = "start long, candidate string, before string, after string"
 AROUND = 60
 PATH_BINS, WORD_BINS = 16, 64
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Where candidates begin and end; one may lie in another, such as a key in an address that has a name."""
+    spans = {m.span() for m in CANDIDATE.finditer(text)}
+    for m in NAMED.finditer(text):
+        start, end = m.span(m.lastindex)
+        core = m[m.lastindex].rstrip(".,;:!?)]}>\"'")
+        spans.add((start, start + len(core) if CANDIDATE.fullmatch(core) else end))
+    return sorted(spans)
+
+
 def find_candidates(docs: DataFrame, text_column: str = "text", *kept: str) -> DataFrame:
     """A row per candidate: the ``kept`` columns, its ``start`` (in characters), itself, and the text around it.
 
@@ -40,9 +52,9 @@ def find_candidates(docs: DataFrame, text_column: str = "text", *kept: str) -> D
         for batch in batches:
             places, found = [], []
             for i, text in enumerate(batch.column(0).to_pylist()):
-                for m in CANDIDATE.finditer(text or ""):
+                for start, end in candidate_spans(text or ""):
                     places.append(i)
-                    found.append((m.start(), m[0], text[max(0, m.start() - AROUND) : m.start()], text[m.end() : m.end() + AROUND]))
+                    found.append((start, text[start:end], text[max(0, start - AROUND) : start], text[end : end + AROUND]))
             if found:
                 columns = [pa.array(c) for c in zip(*found, strict=True)]
                 yield pa.RecordBatch.from_arrays([*(c.take(pa.array(places)) for c in batch.columns[1:]), *columns], [*kept, *(f.split()[0] for f in FINDINGS.split(", "))])

@@ -238,6 +238,13 @@ def test_repeats_equal_a_plain_search(spark, docs, rows, empty):
     assert repeats.remove_repeats(docs).count() == len(rows) and repeats.remove_repeats(empty).count() == 0
 
 
+def test_named_values_are_candidates():
+    """All credentials here are made up for the test."""
+    text = "password=hunter! pwd: 'a b.c' my_secret => x@y.z, API_KEY=\"k$1\" then abcdef123456 and token = 0123456789abcdef."
+    found = [text[a:b] for a, b in secret_scan.candidate_spans(text)]
+    assert found == ["hunter!", "a b.c", "x@y.z,", "k$1", "abcdef123456", "0123456789abcdef"]
+
+
 def test_secret_scan_on_held_out_findings(spark):
     """All credentials here are made up for the test."""
     rng = random.Random(3)
