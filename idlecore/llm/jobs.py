@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idlecore.llm import bpe, contamination, jaccard_join, line_templates, quality, repeats, token_files, urls, warc
+from idlecore.llm import bpe, contamination, jaccard_join, line_templates, quality, repeats, suffix_trees, token_files, urls, warc
 from idlecore.llm.storage import working_folder
 
 END_OF_DOCUMENT = 2
@@ -86,3 +86,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats earlier text, and the digest of the rest."""
     done = repeats.remove_repeats(table(spark, tables_dir, "documents"))
     return done.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_word_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document repeat earlier passages, and the digest of the rest."""
+    done = suffix_trees.remove_repeated_passages(table(spark, tables_dir, "documents"))
+    return done.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
