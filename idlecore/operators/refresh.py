@@ -40,34 +40,40 @@ from idlecore.operators.gpu import (
 from idlecore.operators.records import KEY, _version_struct
 
 
+def merge_rows(rows: DataFrame) -> DataFrame:
+    """Newest version per key of rows marked with ``_prefer`` (1: already in the table), with ``_from_state``."""
+    columns = [c for c in rows.columns if c != "_prefer"]
+    merged = rows.groupBy(*KEY).agg(F.max(_version_struct(columns, F.col("_prefer"))).alias("_v"))
+    return merged.select(
+        *[F.col(c) if c in KEY else F.col(f"_v.{c}").alias(c) for c in columns],
+        (F.col("_v._prefer") == 1).alias("_from_state"),
+    )
+
+
+def record_keys(batch: DataFrame) -> DataFrame:
+    """The batch's jobs and steps, broadcast after a size check, so that a stored table is split without a shuffle."""
+    return small_side(batch.select(F.col("job_id").alias("_kj"), F.col("step_id").alias("_ks")).distinct())
+
+
+def split_by_keys(state: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``state`` whose job and step aren't among ``keys``, and those that are."""
+    same_key = (F.col("job_id") == F.col("_kj")) & F.col("step_id").eqNullSafe(F.col("_ks"))
+    return state.join(keys, same_key, "left_anti"), state.join(keys, same_key, "left_semi")
+
+
 def merge_with_origin(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Newest version per key of ``state`` plus ``batch``, with ``_from_state``.
 
     Rows already in the table win full ties, so a replayed load keeps the
     (possibly enriched) stored rows. Only the keys the batch touches are
-    merged: their set is broadcast after a size check and the stored rows are
-    split against it, so the untouched part of the table is scanned and
-    passed on without a shuffle.
+    merged; the untouched part of the table is passed on without a shuffle.
     """
-    columns = list(batch.columns)
-    version = F.max(_version_struct(columns, F.col("_prefer"))).alias("_v")
-
-    def merge(rows: DataFrame) -> DataFrame:
-        merged = rows.groupBy(*KEY).agg(version)
-        return merged.select(
-            *[F.col(c) if c in KEY else F.col(f"_v.{c}").alias(c) for c in columns],
-            (F.col("_v._prefer") == 1).alias("_from_state"),
-        )
-
     fresh = batch.withColumn("_prefer", F.lit(0))
     if state is None:
-        return merge(fresh)
-    keys = small_side(batch.select(F.col("job_id").alias("_kj"), F.col("step_id").alias("_ks")).distinct())
-    same_key = (F.col("job_id") == F.col("_kj")) & F.col("step_id").eqNullSafe(F.col("_ks"))
-    stored = state.select(columns)
-    untouched = stored.join(keys, same_key, "left_anti").withColumn("_from_state", F.lit(True))
-    touched = stored.join(keys, same_key, "left_semi").withColumn("_prefer", F.lit(1))
-    return untouched.unionByName(merge(touched.unionByName(fresh)))
+        return merge_rows(fresh)
+    untouched, touched = split_by_keys(state.select(batch.columns), record_keys(batch))
+    merged = merge_rows(touched.withColumn("_prefer", F.lit(1)).unionByName(fresh))
+    return untouched.withColumn("_from_state", F.lit(True)).unionByName(merged)
 
 
 def load_clocks(batch: DataFrame) -> DataFrame:
@@ -104,7 +110,11 @@ def updates_over_loads(
     suffix: str = DEFAULT_SUFFIX,
     bucket_s: int = BUCKET_S,
 ) -> DataFrame | None:
-    """The GPU update rows ``enrich_over_loads`` applies; None when there are no loads."""
+    """The GPU update rows ``enrich_over_loads`` applies; None when there are no loads.
+
+    ``first_load`` is the load that first enriched the job, if it is among
+    ``loads``, and ``util_load`` the one that its utilization comes from.
+    """
     bounds = loads.agg(F.min("batch_seq").alias("b0"), F.min("t").alias("t0"), F.max("t").alias("t1")).first()
     if bounds is None or bounds["b0"] is None:
         return None
@@ -113,7 +123,7 @@ def updates_over_loads(
     horizon = F.lit(RETRY_HORIZON_S)
     never = F.col("req_gpus").isNull()
     retry = F.col("req_gpus").isNotNull() & (F.col("ngpus") > 0) & F.col("gpu_util").isNull()
-    entry = F.when(F.col("_from_state"), F.lit(first_load)).otherwise(F.col("batch_seq"))
+    entry = F.when(F.col("_from_state"), F.greatest(F.lit(first_load), "batch_seq")).otherwise(F.col("batch_seq"))
     candidates = merged.where(F.col("step_id").isNull() & has_run() & (never | retry)).select(
         "job_id", "node_list", "start_s", "end_s", entry.alias("_e"), never.alias("_a")
     )
@@ -162,13 +172,13 @@ def updates_over_loads(
         .join(small_side(loads.select("batch_seq", F.col("t").alias("_t_star"))), "batch_seq")
     )
     mean = (
-        pairs.join(chosen.select("job_id", "_t_star"), "job_id")
+        pairs.join(chosen.select("job_id", "_t_star", F.col("batch_seq").alias("_b_star")), "job_id")
         .where(F.col("landed_s") <= F.col("_t_star"))
         .groupBy("job_id")
-        .agg(F.avg("util").alias("_util"))
+        .agg(F.avg("util").alias("_util"), F.max("_b_star").alias("_b_star"))
     )
     return (
-        targets.select("job_id")
+        targets.select("job_id", F.when(F.col("_a"), F.col("_e")).alias("first_load"))
         .join(capacity, "job_id", "left")
         .join(mean, "job_id", "left")
         .select(
@@ -176,6 +186,8 @@ def updates_over_loads(
             F.coalesce(F.col("gpu_capacity"), F.lit(0)).cast("long").alias("ngpus"),
             F.coalesce(F.col("gpu_capacity"), F.lit(0)).cast("long").alias("req_gpus"),
             F.col("_util").alias("gpu_util"),
+            "first_load",
+            F.col("_b_star").alias("util_load"),
         )
     )
 

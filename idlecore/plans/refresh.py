@@ -1,10 +1,10 @@
-"""The hourly refresh job: merge a load, enrich the GPU backlog, publish a new version.
+"""The hourly refresh job: merge a load, enrich the GPU backlog, publish the months that changed.
 
 The published job table is partitioned by ``end_month`` (UTC), so monthly
-reports read only the months they need. Every run writes a complete new
-version and publishes it only after the write succeeded; errors are not
+reports read only the months they need (see ``plans.job_table``). Every run
+publishes a complete table after all writes succeeded; errors are not
 swallowed, so a failed enrichment fails the run and leaves the previous
-version in use.
+table in use.
 """
 
 from __future__ import annotations
@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from idlecore.operators import gpu, records
-from idlecore.operators.access import small_side
-from idlecore.operators.refresh import with_end_month
+from idlecore.operators.refresh import load_clocks, with_end_month
+from idlecore.plans import job_table
 from idlecore.schema import JOB_RECORDS
 from idlecore.session import shared_dir
-from idlecore.sources import telemetry, versions
+from idlecore.sources import snapshots, telemetry, versions
 from idlecore.sources.tables import read_job_records, read_table
 
 PUBLISHED_SCHEMA = T.StructType(list(JOB_RECORDS.fields) + [T.StructField("end_month", T.StringType(), True)])
@@ -65,6 +65,11 @@ def merged_records(batch: DataFrame, as_of: int, base: DataFrame | None = None)
     return merge_with_origin(base.select(rows.columns), rows).drop("_from_state")
 
 
+def _without_loads(updates: DataFrame) -> DataFrame:
+    """Updates that don't belong to one load, so that a load arriving again doesn't take them back."""
+    return updates.select("*", *(F.lit(None).cast("long").alias(c) for c in job_table.ENRICHED_BY))
+
+
 def run_refresh(
     spark: SparkSession,
     batch: DataFrame,
@@ -77,31 +82,22 @@ def run_refresh(
     """Run one refresh and return the published table.
 
     With ``incremental`` the batch is merged into the current published
-    version; otherwise the table is rebuilt from the batch alone. Every run
-    writes a new version on top of the last one, whatever the clocks of its
-    loads, so equal clocks and late batches lose nothing; a repeated batch
-    ends at the same records. The clock for telemetry is the latest load
-    seen so far unless ``as_of`` is given.
+    table; otherwise the table is rebuilt from the batch alone. Every run
+    builds on the last one, whatever the clocks of its loads, so equal clocks
+    and late batches lose nothing; a repeated batch ends at the same records.
+    The clock for telemetry is the latest load seen so far unless ``as_of``
+    is given.
     """
-    version = versions.next_run(spark, out_root)
-    base = versions.read_current(spark, out_root, PUBLISHED_SCHEMA) if incremental else None
-    base = None if base is None else base.drop("end_month")
+    clocks = load_clocks(batch if as_of is None else batch.where(F.col("loaded_s") <= F.lit(as_of)))
+    if incremental:
+        known = job_table.processed_loads(spark, out_root)
+        clocks = clocks.unionByName(known).groupBy("batch_seq").agg(F.max("t").alias("t"))
     if as_of is None:
-        clocks = [t.agg(F.max("loaded_s").alias("t")).first()["t"] for t in (batch, base) if t is not None]
-        as_of = max((int(t) for t in clocks if t is not None), default=0)
-    # The merge feeds both the backlog and the overwrite; keep it for this run only.
-    merged = merged_records(batch, as_of, base).persist()
-    updates = backlog_updates(merged, inventory, samples, as_of).persist()
-    try:
-        # The backlog is usually a small part of the table: broadcast its updates when small.
-        table = with_end_month(gpu.apply_gpu_updates(merged, small_side(updates)))
-        versions.write_version(table, out_root, version, ["end_month"])
-    finally:
-        merged.unpersist()
-        updates.unpersist()
-    write_job_table(spark, out_root, version)
-    versions.publish(spark, out_root, version)
-    return versions.read_version(spark, out_root, version, PUBLISHED_SCHEMA)
+        as_of = int(clocks.agg(F.max("t")).first()[0] or 0)
+    rows = batch.where(F.col("loaded_s") <= F.lit(as_of))
+    updates = lambda merged: _without_loads(backlog_updates(merged, inventory, samples, as_of))
+    job_table.publish_changes(spark, out_root, rows, lambda _: (None, updates), clocks, rebuild=not incremental)
+    return job_table.published_records(spark, out_root)
 
 
 def backfill_gpu_usage(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
@@ -109,52 +105,36 @@ def backfill_gpu_usage(spark: SparkSession, tables_dir: str, out_root: str) -> D
 
     For use after wrong or lost enrichment: also jobs enriched before are
     measured. The published job table is corrected (or, before the first
-    refresh, the merged export) and written as a new version; a job without
-    samples keeps its utilization. The report of changes and the responses
-    that could not be used are written beside it under the same version.
-    Returns the report: GPUs, samples, and utilization after and before.
+    refresh, the merged export) and published anew; a job without samples
+    keeps its utilization. Later loads build on the corrected table. The
+    report of changes and the responses that could not be used are written
+    beside it. Returns the report: GPUs, samples, and utilization after and before.
     """
     root = out_root.rstrip("/")
-    version = versions.next_run(spark, root)
-    stored = versions.read_current(spark, root, PUBLISHED_SCHEMA)
-    if stored is None:
-        current = records.upsert_job_records(read_table(spark, tables_dir, "job_records"))
-    else:
-        current = stored.drop("end_month")
+    first = None
+    if not snapshots.latest(spark, root).number:
+        first = read_table(spark, tables_dir, "job_records")
+    clocks = None if first is None else load_clocks(first)
     responses = read_table(spark, tables_dir, "metric_responses")
     # When a sample landed plays no part here.
     samples = telemetry.gpu_samples_from_responses(responses).where(F.col("util").isNotNull()).withColumn("landed_s", F.lit(0))
-    finished = records.allocations(current).where(gpu.has_run())
-    measured = gpu.measure_gpu_usage(finished, telemetry.last_known_gpus(responses), samples)
-    changes = finished.select("job_id", F.col("gpu_util").alias("stored_gpu_util")).join(measured, "job_id")
-    util = F.when(F.col("sample_count") > 0, F.col("gpu_util")).otherwise(F.col("stored_gpu_util"))
-    report = changes.select("job_id", "ngpus", "sample_count", util.alias("gpu_util"), "stored_gpu_util")
-    versions.write_version(report, f"{root}_gpu_backfill", version)
-    versions.write_version(telemetry.quarantined_responses(responses), f"{root}_response_quarantine", version)
-
-    report = versions.read_version(spark, f"{root}_gpu_backfill", version)
-    corrected = gpu.apply_gpu_updates(current, report.withColumn("req_gpus", F.col("ngpus")))
-    versions.write_version(with_end_month(corrected), root, version, ["end_month"])
-    write_job_table(spark, root, version)
-    versions.publish(spark, root, version)
-    return report
-
+    reports = f"{root}_gpu_backfill"
+    version = versions.next_run(spark, reports)
+
+    def updates(current: DataFrame) -> DataFrame:
+        finished = records.allocations(current).where(gpu.has_run())
+        measured = gpu.measure_gpu_usage(finished, telemetry.last_known_gpus(responses), samples)
+        changes = finished.select("job_id", F.col("gpu_util").alias("stored_gpu_util")).join(measured, "job_id")
+        util = F.when(F.col("sample_count") > 0, F.col("gpu_util")).otherwise(F.col("stored_gpu_util"))
+        report = changes.select("job_id", "ngpus", "sample_count", util.alias("gpu_util"), "stored_gpu_util")
+        versions.write_version(report, reports, version)
+        written = versions.read_version(spark, reports, version)
+        return _without_loads(written.select("job_id", "ngpus", F.col("ngpus").alias("req_gpus"), "gpu_util"))
 
-def jobs_root(out_root: str) -> str:
-    """Root of the per-job table published next to the record table."""
-    return f"{out_root.rstrip('/')}_jobs"
-
-
-def write_job_table(spark: SparkSession, out_root: str, version: str) -> None:
-    """Write the per-job roll-up of a record version; both appear when that version is published.
-
-    Reports read this table instead of merging the loads again; it is
-    partitioned by ``end_month`` so a report window reads only its months
-    (see ``reports.published_jobs``).
-    """
-    recs = versions.read_version(spark, out_root, version, PUBLISHED_SCHEMA).drop("end_month")
-    jobs = with_end_month(records.job_table(recs))
-    versions.write_version(jobs, jobs_root(out_root), version, ["end_month"])
+    versions.write_version(telemetry.quarantined_responses(responses), f"{root}_response_quarantine", version)
+    job_table.publish_changes(spark, root, first, lambda _: (None, updates), clocks)
+    versions.publish(spark, reports, version)
+    return versions.read_version(spark, reports, version)
 
 
 def refresh_jobs(

@@ -50,13 +50,9 @@ def published_jobs(spark: SparkSession, out_root: str, lo: int | None = None, hi
     """
     from pyspark.sql import functions as F
 
-    from idlecore.plans.refresh import jobs_root
-    from idlecore.sources import versions
+    from idlecore.plans.job_table import published_job_rows
 
-    version = versions.current_version(spark, out_root)
-    if version is None:
-        raise RuntimeError("no job table has been published yet")
-    jobs = versions.read_version(spark, jobs_root(out_root), version)
+    jobs = published_job_rows(spark, out_root)
 
     def month(t: int) -> str:
         import datetime as dt

@@ -4,39 +4,28 @@ Loads land as Parquet files (one folder per load). A file stream with a
 checkpoint hands each new set of files to ``foreachBatch`` exactly once;
 the handler merges the loads into the published job table, enriches the
 GPU backlog as every load would have done in turn (see
-``operators.refresh.enrich_over_loads``), writes a complete new version
-named after the micro-batch and publishes it.
-
-Replays are harmless on both levels: a micro-batch whose version is already
-published is skipped, and loads already recorded as processed are dropped
-from a batch. State lives in the written versions, not in the stream, so a
-lost executor or a restarted query only recomputes the current micro-batch.
+``operators.refresh.updates_over_loads``) and publishes the months that
+changed, together with the per-job table that reports read.
+
+Replays are harmless: a micro-batch that is already published is skipped, and
+a load that brings no new row changes nothing. When a load arrives in parts,
+its clock is that of all its parts: the enrichment since that load is repeated
+with the full clock. State lives in the published tables, not in the stream,
+so a lost executor or a restarted query only recomputes the current
+micro-batch, and other jobs may publish in between.
 """
 
 from __future__ import annotations
 
+from hashlib import sha1
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from idlecore.operators.access import small_side
-from idlecore.operators.gpu import apply_gpu_updates
-from idlecore.operators.refresh import (
-    enrich_over_loads,
-    load_clocks,
-    merge_with_origin,
-    updates_over_loads,
-    with_end_month,
-)
-from idlecore.plans.refresh import PUBLISHED_SCHEMA
-from idlecore.schema import JOB_RECORDS
-from idlecore.sources import versions
-
-LOADS_SCHEMA = T.StructType([T.StructField("batch_seq", T.LongType(), False), T.StructField("t", T.LongType(), True)])
 
-
-def _loads_path(root: str, version: str) -> str:
-    return versions.version_path(root, version) + "/_loads"
+from idlecore.operators.refresh import load_clocks, updates_over_loads
+from idlecore.plans import job_table
+from idlecore.schema import JOB_RECORDS
+from idlecore.sources import snapshots
 
 
 def apply_loads(
@@ -45,42 +34,24 @@ def apply_loads(
     inventory: DataFrame,
     samples: DataFrame,
     out_root: str,
-    version: str,
+    name: str,
 ) -> None:
-    """Merge and enrich the loads in ``batch`` and publish the result as ``version``."""
-    if version in versions.published_versions(spark, out_root):
+    """Merge and enrich the loads in ``batch`` and publish the result as the snapshot ``name``."""
+    if snapshots.is_published(spark, out_root, name):
         return
-    previous = versions.current_version(spark, out_root, before=version)
-    state = None
-    processed = spark.createDataFrame([], LOADS_SCHEMA)
-    if previous is not None:
-        state = versions.read_version(spark, out_root, previous, PUBLISHED_SCHEMA).drop("end_month")
-        processed = spark.read.schema(LOADS_SCHEMA).parquet(_loads_path(out_root, previous))
-    # A load may arrive in several files, so every row is merged, seen load or not.
-    rows = batch.select(*[f.name for f in JOB_RECORDS.fields])
-    rows = rows.persist()
-    try:
-        loads = load_clocks(rows).persist()
-        merged = merge_with_origin(state, rows).persist()
-        updates = updates_over_loads(merged, loads, inventory, samples)
-        updates = updates.persist() if updates is not None else None
-        try:
-            columns = [c for c in merged.columns if c != "_from_state"]
-            current = merged.select(columns)
-            # The updates cover the backlog only; broadcast them when small so
-            # the stored rows are not shuffled to apply them.
-            table = current if updates is None else apply_gpu_updates(current, small_side(updates))
-            versions.write_version(with_end_month(table), out_root, version, ["end_month"])
-            known = processed.unionByName(loads).groupBy("batch_seq").agg(F.max("t").alias("t"))
-            known.coalesce(1).write.mode("overwrite").parquet(_loads_path(out_root, version))
-        finally:
-            merged.unpersist()
-            loads.unpersist()
-            if updates is not None:
-                updates.unpersist()
-        versions.publish(spark, out_root, version)
-    finally:
-        rows.unpersist()
+    known = job_table.processed_loads(spark, out_root)
+    clocks = load_clocks(batch).unionByName(known).groupBy("batch_seq").agg(F.max("t").alias("t"))
+    later = clocks.join(known.withColumnRenamed("t", "_known"), "batch_seq", "left").where("_known IS NULL OR t > _known")
+
+    def enrich(merged: DataFrame) -> tuple[int | None, job_table.Enrichment]:
+        """Enrichment starts again at the first load that is new, brought new rows or got a later clock."""
+        new_rows = merged.where(~F.col("_from_state"))
+        since = later.select("batch_seq").unionByName(new_rows.select("batch_seq")).agg(F.min("batch_seq")).first()[0]
+        if since is None:
+            return None, lambda rows: None
+        return since, lambda rows: updates_over_loads(rows, clocks.where(F.col("batch_seq") >= since), inventory, samples)
+
+    job_table.publish_changes(spark, out_root, batch, enrich, clocks, name=name)
 
 
 def run_incremental_refresh(
@@ -105,11 +76,13 @@ def run_incremental_refresh(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(landing_dir)
+    # Another checkpoint numbers its micro-batches from 0 again.
+    own = sha1(checkpoint_dir.encode()).hexdigest()[:12]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_loads(spark, batch, inventory, samples, out_root, f"batch={batch_id:010d}")
+        apply_loads(spark, batch, inventory, samples, out_root, f"batch={own}-{batch_id:010d}")
 
-    before = versions.current_version(spark, out_root)
+    before = snapshots.latest(spark, out_root).number
     query = (
         stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint_dir)
@@ -119,41 +92,36 @@ def run_incremental_refresh(
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-    if before is not None and versions.current_version(spark, out_root) == before:
+    if before and snapshots.latest(spark, out_root).number == before:
         if as_of is None:
-            seen = spark.read.schema(LOADS_SCHEMA).parquet(_loads_path(out_root, before))
+            seen = job_table.processed_loads(spark, out_root)
             as_of = seen.select("t").union(samples.select("landed_s")).agg(F.max("t").alias("t")).first()["t"]
         if as_of is not None:
             return enrich_late_telemetry(spark, inventory, samples, out_root, int(as_of))
-    return published_table(spark, out_root)
+    return job_table.published_records(spark, out_root)
 
 
 def enrich_late_telemetry(
     spark: SparkSession, inventory: DataFrame, samples: DataFrame, out_root: str, as_of: int
 ) -> DataFrame:
-    """Re-enrich the published table at ``as_of`` when no new load arrived.
+    """Enrich the published table again at ``as_of`` when no new load arrived.
 
     Treated as an empty load with clock ``as_of``: jobs still waiting for
-    telemetry within the retry horizon pick up samples that landed late.
+    telemetry within the retry horizon pick up samples that landed late. What
+    they get stays when a load arrives again.
     """
-    previous = versions.current_version(spark, out_root)
-    if previous is None:
+    state = snapshots.latest(spark, out_root)
+    if not state.number:
         raise RuntimeError("nothing has been published yet")
-    version = f"{previous.partition('-late-')[0]}-late-{as_of:012d}"
-    if version <= previous:  # done before, or as of a later time
-        return published_table(spark, out_root)
-    state = versions.read_version(spark, out_root, previous, PUBLISHED_SCHEMA).drop("end_month")
-    processed = spark.read.schema(LOADS_SCHEMA).parquet(_loads_path(out_root, previous))
-    top = processed.agg(F.max("batch_seq").alias("b")).first()["b"]
-    pseudo = spark.createDataFrame([((top or 0) + 1, as_of)], LOADS_SCHEMA)
-    merged = state.withColumn("_from_state", F.lit(True))
-    table = with_end_month(enrich_over_loads(merged, pseudo, inventory, samples))
-    versions.write_version(table, out_root, version, ["end_month"])
-    processed.coalesce(1).write.mode("overwrite").parquet(_loads_path(out_root, version))
-    versions.publish(spark, out_root, version)
-    return published_table(spark, out_root)
-
-
-def published_table(spark: SparkSession, out_root: str) -> DataFrame:
-    table = versions.read_current(spark, out_root, PUBLISHED_SCHEMA)
-    return table if table is not None else spark.createDataFrame([], PUBLISHED_SCHEMA)
+    name = f"late={as_of:012d}"
+    if state.name.startswith("late=") and state.name >= name:  # done before, or as of a later time
+        return job_table.published_records(spark, out_root)
+    top = job_table.processed_loads(spark, out_root, state).agg(F.max("batch_seq")).first()[0]
+    empty_load = spark.createDataFrame([((top or 0) + 1, as_of)], job_table.LOADS)
+    own_load = [F.lit(None).cast("long").alias(c) for c in job_table.ENRICHED_BY]
+
+    def updates(rows: DataFrame) -> DataFrame:
+        return updates_over_loads(rows, empty_load, inventory, samples).drop(*job_table.ENRICHED_BY).select("*", *own_load)
+
+    job_table.publish_changes(spark, out_root, None, lambda _: (None, updates), name=name)
+    return job_table.published_records(spark, out_root)

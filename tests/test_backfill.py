@@ -6,7 +6,8 @@ import json
 import math
 
 from builders import job, records, step
-from idlecore.plans.refresh import PUBLISHED_SCHEMA, backfill_gpu_usage
+from idlecore.plans.job_table import published_records
+from idlecore.plans.refresh import backfill_gpu_usage
 from idlecore.schema import METRIC_RESPONSES
 from idlecore.sources import versions
 
@@ -57,7 +58,7 @@ def test_every_finished_job_is_measured_again(spark, scratch):
     assert math.isnan(found["3"][2]) and found.pop("3")[:2] == (1, 2)
     assert found == {"1": (3, 3, 0.5, 0.9), "2": (3, 0, 0.4, 0.4), "4": (0, 0, 0.1, 0.1), "7": (0, 0, None, None)}
 
-    table = lambda: {(r["job_id"], r["step_id"]): str((r["ngpus"], r["req_gpus"], r["gpu_util"])) for r in versions.read_current(spark, out, PUBLISHED_SCHEMA).collect()}
+    table = lambda: {(r["job_id"], r["step_id"]): str((r["ngpus"], r["req_gpus"], r["gpu_util"])) for r in published_records(spark, out).collect()}
     first = table()
     assert len(first) == 8
     assert first["1", None] == "(3, 3, 0.5)" and first["4", None] == "(0, 0, 0.1)"

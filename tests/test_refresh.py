@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from builders import DAY, job, records, step
 from idlecore.operators import gpu, records as rec
 from idlecore.operators.refresh import enrich_over_loads, load_clocks, merge_with_origin
+from idlecore.plans.job_table import published_records
 from idlecore.plans.refresh import run_refresh
 from idlecore.schema import GPU_INVENTORY, GPU_SAMPLES
-from idlecore.sources import versions
+from idlecore.sources import snapshots, versions
 
 SUFFIX = ".hpc.invalid"
 T1, T2, T3, T4 = 1000, 2000, 1000 + 15 * DAY, 1000 + 16 * DAY
@@ -118,12 +119,12 @@ def test_refresh_publishes_versions(spark, scratch):
     batch, inv, smp = scenario(spark)
     root = f"{scratch}/jobs"
     first = run_refresh(spark, batch.where("batch_seq <= 2"), inv, smp, root, as_of=T2)
-    assert versions.published_versions(spark, root) == ["run=00000001"]
+    assert snapshots.published(spark, root) == ["run=00000001"]
     again = run_refresh(spark, batch.where("batch_seq <= 2"), inv, smp, root, as_of=T2)
     assert gpu_columns(first) == gpu_columns(again)
     run_refresh(spark, batch, inv, smp, root, as_of=T4)
-    assert versions.current_version(spark, root) == "run=00000003"
-    table = versions.read_current(spark, root)
+    assert snapshots.latest(spark, root).name == "run=00000003"
+    table = published_records(spark, root)
     assert table.where(F.col("end_month").isNull() & F.col("end_s").isNotNull()).count() == 0
     assert table.where(F.col("job_id") == "C").first()["end_month"] == "1970-01"
 
@@ -144,7 +145,7 @@ def test_reports_over_published_jobs_match(spark, scratch, medium):
         incremental=False,
     )
     lo, hi = 1704063600, 1706741999
-    merged = rec.job_table(versions.read_current(spark, root).drop("end_month"))
+    merged = rec.job_table(published_records(spark, root).drop("end_month"))
     pruned = published_jobs(spark, root, lo, hi)
     assert pruned.count() < merged.count()
     assert rows_of(summaries.user_efficiency_summary(pruned, lo, hi)) == rows_of(summaries.user_efficiency_summary(merged, lo, hi))

@@ -64,7 +64,7 @@ def test_monthly_totals_follow_newest_versions(spark, scratch, small):
 
 
 def test_refresh_one_load_per_micro_batch(spark, scratch):
-    from idlecore.sources import versions
+    from idlecore.sources import snapshots
 
     batch, inv, smp = scenario(spark)
     land(batch, f"{scratch}/landing", "batch_seq")
@@ -72,13 +72,51 @@ def test_refresh_one_load_per_micro_batch(spark, scratch):
     stepwise = run_incremental_refresh(
         spark, f"{scratch}/landing", inv, smp, f"{scratch}/many", f"{scratch}/ck2", max_files_per_trigger=1
     )
-    assert len(versions.published_versions(spark, f"{scratch}/many")) >= 4
+    assert len(snapshots.published(spark, f"{scratch}/many")) >= 4
     assert rows_of(stepwise, COLUMNS) == rows_of(once, COLUMNS)
 
 
 def test_a_load_split_over_two_micro_batches(spark, scratch):
+    """The second half of each load brings its latest records, and with them a later clock."""
     batch, inv, smp = scenario(spark)
-    for i in (0, 1):
-        batch.where(f"abs(hash(job_id)) % 2 = {i}").coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
-    got = run_incremental_refresh(spark, f"{scratch}/landing", inv, smp, f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
+    land(batch, f"{scratch}/whole", "batch_seq")
+    once = run_incremental_refresh(spark, f"{scratch}/whole", inv, smp, f"{scratch}/out1", f"{scratch}/ck1")
+    early = F.col("job_id").isin("A", "C", "E") & (F.col("batch_seq") != 3)
+    clock = F.when(early, F.col("loaded_s") - 500).otherwise(F.col("loaded_s"))
+    parts = batch.withColumn("loaded_s", clock)
+    want = run_incremental_refresh(spark, _landed(parts, f"{scratch}/one"), inv, smp, f"{scratch}/out2", f"{scratch}/ck2")
+    for part in (parts.where(early), parts.where(~early)):
+        _landed(part, f"{scratch}/two")
+        got = run_incremental_refresh(spark, f"{scratch}/two", inv, smp, f"{scratch}/out3", f"{scratch}/ck3")
+    assert rows_of(got, COLUMNS) == rows_of(want, COLUMNS) == rows_of(once, COLUMNS)
+
+
+def _landed(df, folder):
+    df.coalesce(1).write.mode("append").parquet(folder)
+    return folder
+
+
+def test_loads_after_a_backfill_and_reports_from_the_stream(spark, scratch):
+    """A load, a backfill of GPU figures, another load: all jobs are there, with the corrected figures."""
+    from idlecore.operators import summaries
+    from idlecore.plans.refresh import backfill_gpu_usage
+    from idlecore.plans.reports import published_jobs
+    from idlecore.schema import METRIC_RESPONSES
+
+    batch, inv, smp = scenario(spark)
+    _landed(batch.where("batch_seq <= 2"), f"{scratch}/loads")
+    places = f"{scratch}/loads", inv, smp, f"{scratch}/out", f"{scratch}/ck"
+    run_incremental_refresh(spark, *places)
+    host = '{"instance":"g1.hpc.invalid","gpu":"0"}'
+    bodies = [("instant", f'{{"metric":{host},"value":[1,"1"]}}'), ("range", f'{{"metric":{host},"values":[[200,"0.75"]]}}')]
+    made_up = [(i, kind, None, 0, 0, None, i, 200, f'{{"status":"success","data":{{"result":[{b}]}}}}') for i, (kind, b) in enumerate(bodies)]
+    spark.createDataFrame(made_up, METRIC_RESPONSES).write.parquet(f"{scratch}/in/metric_responses.parquet")
+    backfill_gpu_usage(spark, f"{scratch}/in", f"{scratch}/out")
+    _landed(batch.where("batch_seq > 2"), f"{scratch}/loads")
+    got = run_incremental_refresh(spark, *places)
     assert rows_of(got, ["job_id", "step_id"]) == rows_of(rec.upsert_job_records(batch), ["job_id", "step_id"])
+    jobs = {r["job_id"]: (r["ngpus"], r["gpu_util"]) for r in got.where("step_id IS NULL").collect()}
+    assert jobs["A"] == (1, 0.75) and jobs["E"] == (2, 0.7)
+    merged = rec.job_table(got.drop("end_month"))
+    assert rows_of(published_jobs(spark, f"{scratch}/out"), merged.columns) == rows_of(merged)
+    assert summaries.user_efficiency_summary(published_jobs(spark, f"{scratch}/out"), 0, T4).count() == 1
