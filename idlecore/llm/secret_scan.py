@@ -23,10 +23,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from idlecore.llm.storage import materialize, working_folder
+
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*\d)[A-Za-z0-9+/_-]{12,}={0,2}")
 NAMED = re.compile(r"""(?i:passw|passphrase|pwd|secret|token|key|credential)[\w-]{0,30}["']?[ \t]*(?:=>|[=:]{1,2})[ \t]*(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']\S*))""")
 FINDINGS = "start long, candidate string, before string, after string"
 AROUND = 60
+#: Formats of credentials, as they end with the candidate.
+FORMATS = {
+    "access key": r"AKIA[A-Z0-9]{16}",
+    "hex password": r"password=[0-9a-f]{18}",
+    "hex token": r"token = .[0-9a-f]{40}",
+    "github": r"gh[pousr]_[A-Za-z0-9]{36}",
+    "slack": r"xox[abprs]-[0-9]{10,13}-[A-Za-z0-9-]{20,}",
+    "cloud": r"aws_secret_access_key = [A-Za-z0-9/+]{40}",
+    "payment": r"sk_live_[A-Za-z0-9]{24}",
+    "gitlab": r"glpat-[A-Za-z0-9_-]{20}",
+    "web": r"token: eyJ[A-Za-z0-9._-]{20,}",
+    "password": r"password: [A-Za-z0-9]{4}![A-Za-z0-9]{3}[$]",
+    "letters": r"passwd=[A-Za-z]{10}",
+}
 PATH_BINS, WORD_BINS = 16, 64
 
 
@@ -87,10 +103,21 @@ def features(candidate: str, before: str, after: str, path: str, common: frozens
     return [float(x) for x in row] + paths + words
 
 
+def label_known_formats(found: DataFrame) -> DataFrame:
+    """Adds ``label``: 1 for known ``FORMATS``, 0 for placeholders and numbers without a name, null for what isn't known."""
+    around = F.concat(F.substring("before", -24, 24), "candidate")
+    secret = around.rlike(f"({'|'.join(FORMATS.values())})$")
+    number = F.col("candidate").rlike("^[0-9]+$") & ~F.col("before").rlike("[=:][ \"']*$")
+    return found.withColumn("label", F.when(F.col("candidate").rlike("^your.*here[0-9]*$"), 0).when(secret, 1).when(number, 0))
+
+
 @dataclass(frozen=True)
 class SecretModel:
-    forest: RandomForestClassificationModel
+    """``forest`` is None if the findings it was to learn from had one class, ``only``, or none."""
+
+    forest: RandomForestClassificationModel | None
     common: frozenset[str]
+    only: float | None = None
 
 
 def _with_features(findings: DataFrame, path_column: str, common: frozenset[str]) -> DataFrame:
@@ -108,10 +135,15 @@ def _with_features(findings: DataFrame, path_column: str, common: frozenset[str]
 def fit_secret_model(labelled: DataFrame, path_column: str = "path", trees: int = 40, most: int = 20_000) -> SecretModel:
     """Fits the forest to ``labelled`` findings: ``FINDINGS``, a path, and ``label`` (1: a secret).
 
-    At most ``most`` findings are used, chosen by hash. Three-letter pieces
-    that are frequent in the words around them serve as the dictionary.
+    At most ``most`` findings are used, chosen by hash; they are stored once.
+    Three-letter pieces that are frequent in the words around them serve as
+    the dictionary. If all findings have one class, so will those judged.
     """
-    sample = labelled.where("label IS NOT NULL").orderBy(F.xxhash64("candidate", "before")).limit(most)
+    chosen = labelled.where("label IS NOT NULL").orderBy(F.xxhash64("candidate", "before")).limit(most)
+    sample = materialize(chosen.select("candidate", "before", "after", path_column, "label"), working_folder(labelled.sparkSession, "findings"))
+    classes = [float(r[0]) for r in sample.select("label").distinct().collect()]
+    if len(classes) < 2:
+        return SecretModel(None, frozenset(), *classes)
     grams = Counter(g for r in sample.select("before", "after").toLocalIterator() for g in set(_trigrams(f"{r['before']} {r['after']}")))
     common = frozenset(g for g, n in grams.most_common(5000) if n >= 3)
     rows = _with_features(sample, path_column, common).select("__features", F.col("label").cast("double").alias("label"))
@@ -123,8 +155,14 @@ def scan_secrets(docs: DataFrame, model: SecretModel, id_column: str = "doc_id",
     """Every candidate in ``docs`` with its ``probability`` and whether it ``is_secret``.
 
     Repeated rows each give their own findings; a null path is an empty one.
+    With a model that has learned from no findings the probability is null,
+    and every candidate counts as a secret, as nothing tells them apart.
     """
-    found = _with_features(find_candidates(docs, "text", id_column, path_column), path_column, model.common)
+    found = find_candidates(docs, "text", id_column, path_column)
+    if model.forest is None:
+        judged = found.withColumn("probability", F.lit(model.only).cast("double"))
+        return judged.withColumn("is_secret", F.coalesce(F.col("probability") >= threshold, F.lit(True)))
+    found = _with_features(found, path_column, model.common)
     model.forest.setFeaturesCol("__features").setPredictionCol("").setRawPredictionCol("").setProbabilityCol("__probability")
     scored = model.forest.transform(found).withColumn("probability", vector_to_array("__probability")[1])
     return scored.withColumn("is_secret", F.col("probability") >= threshold).drop("__features", "__probability")
