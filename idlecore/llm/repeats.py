@@ -1,94 +1,34 @@
 """Removing byte strings that already occurred earlier in the corpus.
 
 Every string of the minimum length is filed under the byte n-gram in it with
-the smallest hash, so equal strings always meet. Where all that surrounds such
-an anchor is equal, the later occurrences are repeats. What differs, mostly
-where shared passages begin and end, is searched exactly: the surroundings
-are sorted into a Burrows-Wheeler transform, whose intervals of equal prefixes
-are extended backwards one byte at a time, all at once. Each step finds the
-places where neighbouring suffixes have exactly so many bytes in common, and
-it stops at the minimum length: suffixes not yet apart share at least that.
+the smallest hash, so equal strings always meet (see ``runs``). Where all that
+surrounds such an anchor is equal, the later occurrences are repeats. What
+differs, mostly where shared passages begin and end, is searched exactly: the
+surroundings are sorted into a Burrows-Wheeler transform, whose intervals of
+equal prefixes are extended backwards one byte at a time, all at once. Each
+step finds the places where neighbouring suffixes have exactly so many bytes
+in common, and it stops at the minimum length: suffixes not yet apart share at
+least that.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window as W
+
+from idlecore.llm.runs import KEY, NO_ID, U, with_repeated_runs
 
 GRAM = 24
-#: Long texts are taken in parts of so many starts.
-PART = 1 << 20
 #: Surroundings are searched together until they reach so many bytes.
 SEARCH_BYTES = 1 << 18
-KEY = "id long, tie long"
-#: Stands for a null id, which comes last.
-NO_ID = (1 << 63) - 1
-U = np.uint64
-
-
-@lru_cache(maxsize=1)
-def _constants(length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    base = U(0x9E3779B97F4A7C15)
-    inverse = U(pow(int(base), -1, 1 << 64))
-    powers = [np.cumprod(np.concatenate([[U(1)], np.full(length, b, np.uint64)])) for b in (base, inverse)]
-    return np.random.default_rng(3).integers(0, 1 << 64, 256, np.uint64), *powers
 
 
-def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
-    span = 1
-    while span * 2 <= width:
-        values = np.minimum(values[:-span], values[span:])
-        span *= 2
-    return np.minimum(values[: len(values) - (width - span)], values[width - span :])
-
-
-def anchors(raw: bytes, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The text's strings of ``least`` bytes in runs that have the same anchor.
-
-    For each run: its first start, the start after its last, the anchor's
-    hash, and a hash of all the run's bytes and where the anchor lies in them.
-    """
-    table, powers, inverses = _constants(PART + 4096)
-    parts = []
-    for at in range(0, len(raw) - least + 1, PART):
-        data = np.frombuffer(raw, np.uint8, min(PART + least - 1, len(raw) - at), at)
-        sums = np.concatenate([[U(0)], np.cumsum(table[data] * powers[: len(data)])])
-        grams = (sums[GRAM:] - sums[:-GRAM]) * inverses[: len(data) - GRAM + 1]
-        grams ^= grams >> U(31)
-        grams *= U(0xD6E8FEB86659FD93)
-        place = _sliding_min((grams & U(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64), least - GRAM + 1)
-        place = (place & U(0xFFFFFFFF)).astype(np.int64)
-        first = np.append(0, np.flatnonzero(np.diff(place)) + 1)
-        end = np.append(first[1:], len(place))
-        around = (sums[end + least - 1] - sums[first]) * inverses[first]
-        around = (around ^ (around >> U(29)) ^ ((place[first] - first) * 4096 + end - first).astype(np.uint64)) * U(0xD6E8FEB86659FD93)
-        parts.append((first + at, end + at, grams[place[first]].view(np.int64), around.view(np.int64)))
-    if not parts:
-        return (np.empty(0, np.int64),) * 4
-    return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
-
-
-def _raw(text: str | None) -> bytes:
-    return (text or "").encode("utf-8", "surrogatepass")
-
-
-def with_anchors(texts: DataFrame, least: int) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, ties = (batch.column(i).to_numpy() for i in (0, 1))
-            found = [anchors(_raw(t), least) for t in batch.column(2).to_pylist()]
-            each = np.array([len(f[0]) for f in found], np.int64)
-            if each.sum():
-                first, _, anchor, around = (np.concatenate(x) for x in zip(*found, strict=True))
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.repeat(ids, each), np.repeat(ties, each), first, anchor, around)], ["id", "tie", "first", "anchor", "around"])
-
-    return texts.mapInArrow(run, f"{KEY}, first long, anchor long, around long")
+def raw_bytes(raw: bytes) -> np.ndarray:
+    return np.frombuffer(raw, np.uint8)
 
 
 def common_prefix_classes(data: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -140,12 +80,10 @@ def _surroundings(least: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows: list[tuple] = []
-            for row in batch.to_pylist():
-                raw = _raw(row["text"])
-                first, end, anchor, _ = anchors(raw, least)
-                for i in np.searchsorted(first, np.unique(row["search"])).tolist():
-                    rows.append((row["id"], row["tie"], int(first[i]), int(anchor[i]), raw[first[i] : end[i] + least - 1]))
+            rows = [
+                (row["id"], row["tie"], r["first"], r["anchor"], row["raw"][r["first"] : r["first"] + r["count"] + least - 1])
+                for row in batch.to_pylist() for r in row["search"]
+            ]
             if rows:
                 types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], ["id", "tie", "first", "anchor", "piece"])
@@ -187,14 +125,9 @@ def _remove(least: int):
         for batch in batches:
             rows = []
             for row in batch.to_pylist():
-                raw = _raw(row["text"])
+                raw = row["raw"]
                 edges = np.zeros(len(raw) + 1, np.int64)
-                if row["repeats"]:
-                    first, end, _, _ = anchors(raw, least)
-                    which = np.searchsorted(first, np.unique(row["repeats"]))
-                    np.add.at(edges, first[which], 1)
-                    np.add.at(edges, end[which] + least - 1, -1)
-                for begin, until in {(x["begin"], x["until"]) for x in row["runs"] or ()}:
+                for begin, until in {(r["first"], r["first"] + r["count"]) for r in row["repeats"] or ()} | {(r["begin"], r["until"]) for r in row["runs"] or ()}:
                     edges[begin] += 1
                     edges[until + least - 1] -= 1
                 gone = np.cumsum(edges[:-1]) > 0
@@ -219,16 +152,9 @@ def remove_repeats(docs: DataFrame, least: int = 100) -> DataFrame:
     and gets the same result.
     """
     key = ["id", "tie"]
-    texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("tie"), "text")
-    same = W.partitionBy("anchor", "around").orderBy("id", "tie", "first")
-    group = W.partitionBy("anchor")
-    placed = with_anchors(texts.select("id", "tie", "text"), least).repartition("anchor")
-    judged = placed.select(*key, "first", (F.rank().over(same) > 1).alias("repeat"), (F.min("around").over(group) != F.max("around").over(group)).alias("varied"))
-    chosen = lambda which: F.collect_list(F.when(which, F.col("first")))
-    marks = judged.where("repeat OR varied").groupBy(*key).agg(chosen(F.col("repeat")).alias("repeats"), chosen(~F.col("repeat")).alias("search"))
-    marked = texts.join(marks, key, "left")
-    pieces = marked.where(F.size("search") > 0).select(*key, "text", "search").mapInArrow(_surroundings(least), f"{KEY}, first long, anchor long, piece binary")
+    texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("tie"), F.coalesce("text", F.lit("")).cast("binary").alias("raw"))
+    marked = with_repeated_runs(texts, raw_bytes, least, GRAM)
+    pieces = marked.where(F.size("search") > 0).select(*key, "raw", "search").mapInArrow(_surroundings(least), f"{KEY}, first long, anchor long, piece binary")
     found = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_search(least), f"{KEY}, begin long, until long")
     runs = found.groupBy(*key).agg(F.collect_list(F.struct("begin", "until")).alias("runs"))
-    # Both uses of ``marked`` take the same columns, so the texts are shuffled once.
     return marked.join(runs, key, "left").mapInArrow(_remove(least), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -1,6 +1,6 @@
 """Filing the strings of long texts so that equal strings meet, in few and evenly spread rows.
 
-A text is a sequence of units (bytes or words), each given by a 64-bit hash.
+A text is a sequence of units: bytes, or words given by 64-bit hashes.
 Every string of the minimum length is filed under its anchor, the n-gram in it
 with the smallest hash, which equal strings share. Neighbouring strings mostly
 have the same anchor, so a row stands for a run of them. Where an anchor is so
@@ -27,6 +27,7 @@ BUSY_ROWS, MOST_BUSY = 10_000, 1_000_000
 NO_ID = (1 << 63) - 1
 KEY = "id long, tie long"
 NO_ANCHORS = np.empty(0, np.int64)
+BYTES = np.random.default_rng(3).integers(0, 1 << 64, 256, np.uint64)
 U = np.uint64
 
 
@@ -66,6 +67,7 @@ def cut_runs(units: np.ndarray, least: int, gram: int, busy: np.ndarray = NO_ANC
     parts = []
     for at in range(0, len(units) - least + 1, PART):
         data = units[at : at + PART + least - 1]
+        data = BYTES[data] if data.dtype == np.uint8 else data
         sums = np.concatenate([[U(0)], np.cumsum(data * powers[: len(data)])])
         starts = np.arange(len(data) - gram + 1)
         grams = _hash(sums, starts, starts + gram)

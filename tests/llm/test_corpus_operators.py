@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from idlecore.llm import bpe, contamination, jaccard_join, line_templates, quality, repeats, secret_scan, token_files, urls, warc
+from idlecore.llm import bpe, contamination, jaccard_join, line_templates, quality, repeats, runs, secret_scan, token_files, urls, warc
 from idlecore.llm.storage import working_folder
 
 SCHEMA = "doc_id long, text string, digest string"
@@ -217,10 +217,14 @@ def test_every_pair_of_near_texts_is_a_link(spark, monkeypatch, block):
     assert {r["doc_id"]: r["n_links"] for r in got} == want and min(want.values()) < 24 <= max(want.values())
 
 
-def test_repeats_equal_a_plain_search(spark, docs, rows, empty):
+@pytest.mark.parametrize("busy_rows", [10_000, 20])
+def test_repeats_equal_a_plain_search(spark, monkeypatch, docs, rows, empty, busy_rows):
+    """One passage is in most texts, each time between other text; with the low limit it is filed string by string."""
+    monkeypatch.setattr(runs, "BUSY_ROWS", busy_rows)
     rng = random.Random(4)
     parts = [prose(i, 25) for i in range(6)]
     more = [(100 + i, "".join(rng.choice(parts)[rng.randrange(40) :] for _ in range(4)), None) for i in range(60)]
+    more += [(200 + i, f"{prose(i + 700, 12)} {prose(699, 45)} {prose(i + 900, 12)}", None) for i in range(90)]
     unique = {i: t for i, t, _ in [*rows, *more] if i not in (None, 3)}
     table = spark.createDataFrame([(i, t) for i, t in unique.items()], "doc_id long, text string").repartition(4)
     seen, want = set(), {}
@@ -231,8 +235,8 @@ def test_repeats_equal_a_plain_search(spark, docs, rows, empty):
             if raw[s : s + 100] in seen:
                 gone[s : s + 100] = True
             seen.add(raw[s : s + 100])
-        runs = int(np.count_nonzero(np.diff(np.append(0, gone.astype(int))) == 1))
-        want[i] = (len(raw), int(gone.sum()), runs, bytes(b for b, g in zip(raw, gone, strict=True) if not g))
+        n_spans = int(np.count_nonzero(np.diff(np.append(0, gone.astype(int))) == 1))
+        want[i] = (len(raw), int(gone.sum()), n_spans, bytes(b for b, g in zip(raw, gone, strict=True) if not g))
     got = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in repeats.remove_repeats(table).collect()}
     assert got == want
     assert repeats.remove_repeats(docs).count() == len(rows) and repeats.remove_repeats(empty).count() == 0
@@ -255,3 +259,12 @@ def test_secret_scan_on_held_out_findings(spark):
     model = secret_scan.fit_secret_model(found.where("doc_id % 3 > 0"), trees=10)
     judged = secret_scan.scan_secrets(table.where("doc_id % 3 = 0"), model).join(table.select("doc_id", "label"), "doc_id").collect()
     assert len(judged) == 100 and sum(r["is_secret"] == bool(r["label"]) for r in judged) >= 95
+
+
+@pytest.mark.parametrize(("labels", "probability", "is_secret"), [([0], 0.0, False), ([1, None], 1.0, True), ([None], None, True)])
+def test_secrets_with_findings_of_one_class_or_none(spark, labels, probability, is_secret):
+    """The credential is made up for the test."""
+    docs = spark.createDataFrame([(1, "key = 0123456789abcdef", "a.py")], "doc_id long, text string, path string")
+    found = secret_scan.find_candidates(docs, "text", "doc_id", "path").select("*", F.explode(F.lit(labels).cast("array<int>")).alias("label"))
+    judged = secret_scan.scan_secrets(docs, secret_scan.fit_secret_model(found)).collect()
+    assert [(r["probability"], r["is_secret"]) for r in judged] == [(probability, is_secret)]
