@@ -369,7 +369,9 @@ def gpu_series_coverage(samples: DataFrame, inventory: DataFrame, bucket_s: int
     """
     from pyspark.sql import Window
 
-    series = ["instance", "gpu"]
+    # As one value, a series without a gpu label is also equal to itself in joins.
+    series = ["_series"]
+    samples = samples.withColumn("_series", F.struct("instance", "gpu"))
     per_row = samples.groupBy(*series).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("landed_s") - F.col("ts_s") > 3600, 1)).alias("late_rows"),
@@ -399,6 +401,7 @@ def gpu_series_coverage(samples: DataFrame, inventory: DataFrame, bucket_s: int
     return (
         per_row.join(per_sample, series)
         .join(gaps, series)
+        .select("*", "_series.*")
         .join(hosts, "instance", "left")
         .select(
             "instance",

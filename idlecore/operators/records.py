@@ -17,6 +17,7 @@ from idlecore.functions.expressions import safe_div
 from idlecore.schema import ALLOCATION_COLUMNS, VERSION_ORDER, WIDE_COLUMNS
 
 KEY = ["job_id", "step_id"]
+WHITE_SPACE = " \t\n\r\x0b\f"
 
 
 def _version_struct(columns: list[str], prefer: Column | None = None) -> Column:
@@ -118,7 +119,7 @@ def job_efficiency(jobs: DataFrame) -> DataFrame:
 
 def partition_catalog(records: DataFrame) -> DataFrame:
     """Sorted distinct queue names seen in the records, trimmed, blanks dropped."""
-    name = F.trim(F.col("partition_name"))
+    name = F.btrim("partition_name", F.lit(WHITE_SPACE))
     return (
         records.select(name.alias("partition_name"))
         .where(F.col("partition_name").isNotNull() & (F.col("partition_name") != ""))
@@ -144,7 +145,7 @@ def _anomaly_rules(has_job_row: Column) -> list[tuple[str, Column]]:
         ("bad_gpu_util", F.isnan(gu) | (gu < 0) | (gu > 1)),
         ("cpu_overuse", F.col("cpu_eff") > 1),
         ("orphan_step", F.col("step_id").isNotNull() & ~has_job_row),
-        ("missing_state", F.col("state").isNull() | (F.trim(F.col("state")) == "")),
+        ("missing_state", F.col("state").isNull() | (F.btrim("state", F.lit(WHITE_SPACE)) == "")),
     ]
 
 

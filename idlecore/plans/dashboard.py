@@ -1,7 +1,7 @@
 """The page a viewer loads: every report over the jobs the viewer may see.
 
-The scoped job table is built once (role lookup, scope as literal filters) and
-written to the session's shared folder. Each report reads the columns it needs
+The scoped jobs of the window are found once (role lookup, scope as literal filters)
+and written to the session's shared folder. Each report reads the columns it needs
 from there, so the reports of one page share a single merge of the records. The
 result is one long table ``(report, row_key, metric, number, text)`` holding
 every report's rows; the ``reports`` function returns them as separate
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from idlecore.operators import access, listing, states, summaries
+from idlecore.operators.filters import jobs_in_window
 from idlecore.plans.reports import current_jobs
 from idlecore.session import shared_dir
 from idlecore.sources.tables import read_table
@@ -104,6 +105,6 @@ def viewer_dashboard(
     scopes = read_table(spark, tables_dir, "role_scopes")
     scoped = access.visible_jobs(jobs, members, scopes, viewer, view, search_user) if viewer else jobs.limit(0)
     folder = f"{shared_dir(spark)}/viewer-{uuid.uuid4().hex[:12]}"
-    scoped.write.parquet(folder)
+    jobs_in_window(scoped, lo, hi).write.parquet(folder)
     pages = reports(spark.read.schema(scoped.schema).parquet(folder), lo, hi, f, view, **settings)
     return reduce(DataFrame.unionByName, [long_form(name, report) for name, report in pages.items()])

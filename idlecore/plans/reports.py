@@ -71,6 +71,24 @@ def published_jobs(spark: SparkSession, out_root: str, lo: int | None = None, hi
     return in_range.unionByName(reversed_early)
 
 
+def recent_user_efficiency(
+    spark: SparkSession, out_root: str, as_of: int | None = None, f: float = 0.5, **only: Sequence[str] | str | None
+) -> DataFrame:
+    """The per-user report over the published job table: the last 30 days up to the day of ``as_of``.
+
+    By default that is the day of the latest load, so the report follows each refresh.
+    """
+    from pyspark.sql import functions as F
+
+    from idlecore.functions.timefmt import recent_days_bounds
+    from idlecore.plans.job_table import processed_loads
+
+    if as_of is None:
+        as_of = int(processed_loads(spark, out_root).agg(F.max("t")).first()[0] or 0)
+    lo, hi = recent_days_bounds(as_of)
+    return summaries.user_efficiency_summary(filter_jobs(published_jobs(spark, out_root, lo, hi), **only), lo, hi, f)
+
+
 def report_allocations(spark: SparkSession, tables_dir: str, last: str = "node_list", **only: Sequence[str] | str | None) -> DataFrame:
     """The jobs' own rows with the columns up to ``last`` (see ``schema.columns_to``)."""
     return filter_jobs(records.allocations(current_records(spark, tables_dir, columns_to(last))), **only)
@@ -155,10 +173,10 @@ def user_efficiency_by_month(
 
 
 def user_summary_long(
-    spark: SparkSession, tables_dir: str, lo: int | None = None, hi: int | None = None, f: float = 0.5
+    spark: SparkSession, tables_dir: str, lo: int | None = None, hi: int | None = None, f: float = 0.5, **only: Sequence[str] | str | None
 ) -> DataFrame:
     """The per-user summary as metric and value rows."""
-    return summaries.user_summary_long(user_efficiency_summary(spark, tables_dir, lo, hi, f))
+    return summaries.user_summary_long(user_efficiency_summary(spark, tables_dir, lo, hi, f, **only))
 
 
 def top_users_by_lost_cpu(
@@ -182,11 +200,11 @@ def user_account_usage(
 
 
 def tenant_efficiency_summary(
-    spark: SparkSession, tables_dir: str, lo: int | None = None, hi: int | None = None, f: float = 0.5
+    spark: SparkSession, tables_dir: str, lo: int | None = None, hi: int | None = None, f: float = 0.5, **only: Sequence[str] | str | None
 ) -> DataFrame:
     """The per-user summary inside each tenant role's scope."""
     scopes = read_table(spark, tables_dir, "role_scopes")
-    return summaries.tenant_efficiency_summary(current_jobs(spark, tables_dir), scopes, lo, hi, f)
+    return summaries.tenant_efficiency_summary(current_jobs(spark, tables_dir, **only), scopes, lo, hi, f)
 
 
 def job_count_by_state(

@@ -247,3 +247,9 @@ def test_enrichment_equals_brute_force(spark, small):
             assert abs(g_mean - mean) < 1e-9
     assert len(got) == len(bpdf)
 
+
+
+def test_a_series_without_a_gpu_label_is_covered(spark):
+    rows = [("h", None, 10, 0.5, 20), ("h", None, 40, 0.5, 50), ("h", "0", 10, 0.5, 20)]
+    found = gpu.gpu_series_coverage(spark.createDataFrame(rows, GPU_SAMPLES), spark.createDataFrame([], GPU_INVENTORY))
+    assert {(r["gpu"], r["rows"], r["max_gap_s"]) for r in found.collect()} == {(None, 2, 30), ("0", 1, 0)}

@@ -140,3 +140,10 @@ def test_pending_time(spark):
     ]
     (row,) = rec.pending_time_by_partition(records(spark, rows)).collect()
     assert (row["month"], row["partition_name"], row["job_count"], row["median_wait_s"]) == ("2024-01", "main", 1, 3600)
+
+
+def test_queue_names_lose_all_outer_white_space(spark):
+    rows = [job("1", partition_name="main"), job("2", partition_name="\tmain \n"), job("3", partition_name="\t"), job("4", state="\t")]
+    table = records(spark, rows)
+    assert [r[0] for r in rec.partition_catalog(table).collect()] == ["main"]
+    assert [r["job_id"] for r in rec.job_record_anomalies(table).where("rule = 'missing_state'").collect()] == ["4"]
