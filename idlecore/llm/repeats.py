@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idlecore.llm.runs import KEY, NO_ID, U, with_repeated_runs
+from idlecore.llm.runs import KEY, NO_ID, U, unpacked, with_repeated_runs
 
 GRAM = 24
 #: Surroundings are searched together until they reach so many bytes.
@@ -81,8 +81,8 @@ def _surroundings(least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [
-                (row["id"], row["tie"], r["first"], r["anchor"], row["raw"][r["first"] : r["first"] + r["count"] + least - 1])
-                for row in batch.to_pylist() for r in row["search"]
+                (row["id"], row["tie"], first, anchor, row["raw"][first : first + count + least - 1])
+                for row in batch.to_pylist() for (first, count), anchor in zip(unpacked(row["search"]), row["anchors"], strict=True)
             ]
             if rows:
                 types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
@@ -127,7 +127,7 @@ def _remove(least: int):
             for row in batch.to_pylist():
                 raw = row["raw"]
                 edges = np.zeros(len(raw) + 1, np.int64)
-                for begin, until in {(r["first"], r["first"] + r["count"]) for r in row["repeats"] or ()} | {(r["begin"], r["until"]) for r in row["runs"] or ()}:
+                for begin, until in {(first, first + count) for first, count in unpacked(row["repeats"])} | {(r["begin"], r["until"]) for r in row["runs"] or ()}:
                     edges[begin] += 1
                     edges[until + least - 1] -= 1
                 gone = np.cumsum(edges[:-1]) > 0
@@ -154,7 +154,7 @@ def remove_repeats(docs: DataFrame, least: int = 100) -> DataFrame:
     key = ["id", "tie"]
     texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("tie"), F.coalesce("text", F.lit("")).cast("binary").alias("raw"))
     marked = with_repeated_runs(texts, raw_bytes, least, GRAM)
-    pieces = marked.where(F.size("search") > 0).select(*key, "raw", "search").mapInArrow(_surroundings(least), f"{KEY}, first long, anchor long, piece binary")
+    pieces = marked.where(F.size("search") > 0).select(*key, "raw", "search", "anchors").mapInArrow(_surroundings(least), f"{KEY}, first long, anchor long, piece binary")
     found = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_search(least), f"{KEY}, begin long, until long")
     runs = found.groupBy(*key).agg(F.collect_list(F.struct("begin", "until")).alias("runs"))
     return marked.join(runs, key, "left").mapInArrow(_remove(least), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

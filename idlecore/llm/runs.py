@@ -26,6 +26,8 @@ BUSY_ROWS, MOST_BUSY = 10_000, 1_000_000
 #: Stands for a null id, which comes last.
 NO_ID = (1 << 63) - 1
 KEY = "id long, tie long"
+#: A run has fewer starts than this, so one number holds its first start and their count.
+MOST_STARTS = 1 << 12
 NO_ANCHORS = np.empty(0, np.int64)
 BYTES = np.random.default_rng(3).integers(0, 1 << 64, 256, np.uint64)
 U = np.uint64
@@ -76,7 +78,7 @@ def cut_runs(units: np.ndarray, least: int, gram: int, busy: np.ndarray = NO_ANC
         first = np.append(0, np.flatnonzero(np.diff(place)) + 1)
         count = np.diff(np.append(first, len(place)))
         anchor = grams[place[first]].view(np.int64)
-        around = _mix(_hash(sums, first, first + count + least - 1) ^ ((place[first] - first) * 4096 + count).astype(np.uint64)).view(np.int64)
+        around = _mix(_hash(sums, first, first + count + least - 1) ^ ((place[first] - first) * MOST_STARTS + count).astype(np.uint64)).view(np.int64)
         if len(busy) and (hot := busy[np.minimum(np.searchsorted(busy, anchor), len(busy) - 1)] == anchor).any():
             single = np.flatnonzero(np.repeat(hot, count))
             own = _hash(sums, single, single + least).view(np.int64)
@@ -85,12 +87,17 @@ def cut_runs(units: np.ndarray, least: int, gram: int, busy: np.ndarray = NO_ANC
     return np.concatenate(parts, axis=1) if parts else np.empty((4, 0), np.int64)
 
 
+def unpacked(runs: list[int] | None) -> list[tuple[int, int]]:
+    """First start and number of starts of each run."""
+    return [divmod(r, MOST_STARTS) for r in runs or ()]
+
+
 def _batch_runs(batch: pa.RecordBatch, units: Callable[[bytes], np.ndarray], least: int, gram: int, busy: np.ndarray) -> np.ndarray:
     """The runs of all texts of a batch, in order of id, tie and start, below their ids and ties."""
     ids, ties = (batch.column(i).to_numpy() for i in (0, 1))
     order = np.lexsort((ties, ids))
-    texts = batch.column(2)
-    found = [cut_runs(units(texts[int(i)].as_py()), least, gram, busy) for i in order]
+    texts = batch.column(2).to_pylist()
+    found = [cut_runs(units(texts[i]), least, gram, busy) for i in order.tolist()]
     each = [f.shape[1] for f in found]
     rows = np.concatenate(found, axis=1) if found else np.empty((4, 0), np.int64)
     return np.concatenate([np.repeat(np.stack([ids, ties])[:, order], each, axis=1), rows])
@@ -113,11 +120,11 @@ def _busy_anchors(texts: DataFrame, units: Callable[[bytes], np.ndarray], least:
 
 
 def with_repeated_runs(texts: DataFrame, units: Callable[[bytes], np.ndarray], least: int, gram: int) -> DataFrame:
-    """``texts`` (``id``, ``tie``, ``raw`` bytes) with two lists of runs, null where there are none.
+    """``texts`` (``id``, ``tie``, ``raw`` bytes) with two lists of runs (see ``unpacked``), null where there are none.
 
-    ``repeats`` (``first``, ``count``): all these strings also start earlier.
-    ``search`` (also ``anchor``): other surroundings of the anchor exist, so
-    the strings have to be compared with those filed under the same anchor.
+    ``repeats``: all these strings also start earlier. ``search``: other
+    surroundings of the anchor exist, so the strings have to be compared with
+    those filed under the same anchor, which ``anchors`` has for each.
     """
     busy = _busy_anchors(texts, units, least, gram)
 
@@ -132,16 +139,17 @@ def with_repeated_runs(texts: DataFrame, units: Callable[[bytes], np.ndarray], l
             known[order] = (rows[:3, order] != rows[:3, order[head]]).any(axis=0)
             spread = _mix((rows[0] * 31 + rows[1] + rows[2] * 0x10001).view(np.uint64)).view(np.int64)
             rows[4:] = np.where(known, spread, rows[4:])
-            yield pa.RecordBatch.from_arrays([*(pa.array(x) for x in rows[:2]), *(pa.array(x.astype(np.int32)) for x in rows[2:4]), *(pa.array(x) for x in rows[4:]), pa.array(known)], ["id", "tie", "first", "count", "anchor", "around", "known"])
+            yield pa.RecordBatch.from_arrays([*(pa.array(x) for x in (*rows[:2], rows[2] * MOST_STARTS + rows[3], *rows[4:], known))], ["id", "tie", "run", "anchor", "around", "known"])
 
-    filed = texts.mapInArrow(run, f"{KEY}, first int, count int, anchor long, around long, known boolean").repartition("anchor")
-    same = W.partitionBy("anchor", "around").orderBy("id", "tie", "first")
+    filed = texts.mapInArrow(run, f"{KEY}, run long, anchor long, around long, known boolean").repartition("anchor")
+    same = W.partitionBy("anchor", "around").orderBy("id", "tie", "run")
     group = W.partitionBy("anchor")
     judged = filed.select(
-        "id", "tie", "first", "count", "anchor", (F.col("known") | (F.rank().over(same) > 1)).alias("repeat"), (F.min("around").over(group) != F.max("around").over(group)).alias("varied")
+        "id", "tie", "run", "anchor", (F.col("known") | (F.rank().over(same) > 1)).alias("repeat"), (F.min("around").over(group) != F.max("around").over(group)).alias("varied")
     )
     marks = judged.where("repeat OR varied").groupBy("id", "tie").agg(
-        F.collect_list(F.when(F.col("repeat"), F.struct("first", "count"))).alias("repeats"),
-        F.collect_list(F.when(~F.col("repeat"), F.struct("first", "count", "anchor"))).alias("search"),
+        F.collect_list(F.when(F.col("repeat"), F.col("run"))).alias("repeats"),
+        F.collect_list(F.when(~F.col("repeat"), F.col("run"))).alias("search"),
+        F.collect_list(F.when(~F.col("repeat"), F.col("anchor"))).alias("anchors"),
     )
     return texts.join(marks, ["id", "tie"], "left")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idlecore.llm.runs import KEY, NO_ID, U, with_repeated_runs
+from idlecore.llm.runs import KEY, NO_ID, U, unpacked, with_repeated_runs
 
 GRAM = 4
 #: Groups are built into trees together until they reach so many words.
@@ -64,8 +64,8 @@ def _passages(least: int):
             rows = []
             for row in batch.to_pylist():
                 words = word_hashes(row["raw"])
-                for r in row["search"]:
-                    rows.append((row["id"], row["tie"], r["first"], r["anchor"], words[r["first"] : r["first"] + r["count"] + least - 1].tobytes()))
+                for (first, count), anchor in zip(unpacked(row["search"]), row["anchors"], strict=True):
+                    rows.append((row["id"], row["tie"], first, anchor, words[first : first + count + least - 1].tobytes()))
             if rows:
                 types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], ["id", "tie", "first", "anchor", "words"])
@@ -110,7 +110,7 @@ def _remove(least: int):
             for row in batch.to_pylist():
                 words = row["raw"].split()
                 edges = np.zeros(len(words) + 1, np.int64)
-                for first, count in [(r["first"], r["count"]) for r in row["repeats"] or ()] + [(s, 1) for s in set(row["starts"] or ())]:
+                for first, count in unpacked(row["repeats"]) + [(s, 1) for s in set(row["starts"] or ())]:
                     edges[first] += 1
                     edges[first + count + least - 1] -= 1
                 gone = np.cumsum(edges[:-1]) > 0
@@ -138,7 +138,7 @@ def remove_repeated_passages(docs: DataFrame, least: int = 20) -> DataFrame:
     key = ["id", "tie"]
     texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("tie"), F.coalesce("text", F.lit("")).cast("binary").alias("raw"))
     marked = with_repeated_runs(texts, word_hashes, least, GRAM)
-    passages = marked.where(F.size("search") > 0).select(*key, "raw", "search").mapInArrow(_passages(least), f"{KEY}, first int, anchor long, words binary")
+    passages = marked.where(F.size("search") > 0).select(*key, "raw", "search", "anchors").mapInArrow(_passages(least), f"{KEY}, first int, anchor long, words binary")
     found = passages.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_trees(least), f"{KEY}, start int")
     starts = found.groupBy(*key).agg(F.collect_list("start").alias("starts"))
     return marked.join(starts, key, "left").mapInArrow(_remove(least), "doc_id long, n_words long, n_removed long, spans array<struct<begin: long, until: long>>, kept binary")

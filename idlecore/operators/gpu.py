@@ -13,6 +13,8 @@ holds a large share of the samples (skew join).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from idlecore.operators.access import small_side
 DEFAULT_SUFFIX = ".hpc.invalid"
 RETRY_HORIZON_S = 14 * 86400
 BUCKET_S = 86400
+#: A table of samples, or a function that gives the samples that matter for some jobs.
+Samples = DataFrame | Callable[[DataFrame], DataFrame]
 
 
 def _interval_join(spans: DataFrame, keyed: DataFrame) -> DataFrame:
@@ -111,7 +115,7 @@ def with_run_buckets(spans: DataFrame, period: Column, bucket_s: int) -> DataFra
 def job_sample_pairs(
     jobs: DataFrame,
     inventory: DataFrame,
-    samples: DataFrame,
+    samples: Samples,
     as_of: int | None = None,
     suffix: str = DEFAULT_SUFFIX,
     bucket_s: int = BUCKET_S,
@@ -125,6 +129,7 @@ def job_sample_pairs(
     timed = jobs.where(F.col("start_s").isNotNull() & F.col("end_s").isNotNull()).select(
         "job_id", "node_list", "start_s", "end_s"
     )
+    samples = samples(timed) if callable(samples) else samples
     hosts = small_side(inventory.select("instance").distinct())
     known = nodes_of(timed, suffix, ["start_s", "end_s"]).join(hosts, F.col("node") == hosts["instance"], "left_semi")
     nodes = with_run_buckets(known, sample_period(samples), bucket_s)
@@ -172,7 +177,7 @@ def gpu_backlog(jobs: DataFrame, as_of: int) -> DataFrame:
 
 
 def _node_sample_stats(
-    jobs: DataFrame, inventory: DataFrame, samples: DataFrame, as_of: int | None, suffix: str, bucket_s: int, keep: list[str]
+    jobs: DataFrame, inventory: DataFrame, samples: Samples, as_of: int | None, suffix: str, bucket_s: int, keep: list[str]
 ) -> DataFrame:
     """Per job and node: the node's GPU count (NULL if not inventoried) and its samples' sum and count.
 
@@ -184,6 +189,7 @@ def _node_sample_stats(
     of the same node rows, so the job table behind them is computed once
     (the exchange is reused).
     """
+    samples = samples(jobs) if callable(samples) else samples
     per_host = small_side(gpus_per_node(inventory))
     keep = [k for k in keep if k not in ("start_s", "end_s")]
     nodes = nodes_of(jobs, suffix, ["start_s", "end_s", *keep], outer=True).join(
@@ -209,7 +215,7 @@ def _node_sample_stats(
 def enrich_gpu_usage(
     backlog: DataFrame,
     inventory: DataFrame,
-    samples: DataFrame,
+    samples: Samples,
     as_of: int | None = None,
     suffix: str = DEFAULT_SUFFIX,
     bucket_s: int = BUCKET_S,
@@ -228,7 +234,7 @@ def enrich_gpu_usage(
 def measure_gpu_usage(
     jobs: DataFrame,
     inventory: DataFrame,
-    samples: DataFrame,
+    samples: Samples,
     as_of: int | None = None,
     suffix: str = DEFAULT_SUFFIX,
     bucket_s: int = BUCKET_S,

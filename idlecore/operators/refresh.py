@@ -32,6 +32,7 @@ from idlecore.operators.gpu import (
     BUCKET_S,
     DEFAULT_SUFFIX,
     RETRY_HORIZON_S,
+    Samples,
     apply_gpu_updates,
     has_run,
     job_gpu_capacity,
@@ -85,7 +86,7 @@ def enrich_over_loads(
     merged: DataFrame,
     loads: DataFrame,
     inventory: DataFrame,
-    samples: DataFrame,
+    samples: Samples,
     suffix: str = DEFAULT_SUFFIX,
     bucket_s: int = BUCKET_S,
 ) -> DataFrame:
@@ -106,7 +107,7 @@ def updates_over_loads(
     merged: DataFrame,
     loads: DataFrame,
     inventory: DataFrame,
-    samples: DataFrame,
+    samples: Samples,
     suffix: str = DEFAULT_SUFFIX,
     bucket_s: int = BUCKET_S,
 ) -> DataFrame | None:

@@ -44,11 +44,11 @@ def refreshed_table(
 
 
 def backlog_updates(
-    merged: DataFrame, inventory: DataFrame, samples: DataFrame, as_of: int, suffix: str = gpu.DEFAULT_SUFFIX
+    merged: DataFrame, inventory: DataFrame, samples: gpu.Samples, as_of: int, suffix: str = gpu.DEFAULT_SUFFIX
 ) -> DataFrame:
     """GPU update rows for the backlog of ``merged`` at ``as_of`` (samples landed by then)."""
     backlog = gpu.gpu_backlog(merged.where(F.col("step_id").isNull()), as_of)
-    return gpu.enrich_gpu_usage(backlog, inventory, samples.where(F.col("landed_s") <= F.lit(as_of)), as_of, suffix)
+    return gpu.enrich_gpu_usage(backlog, inventory, samples, as_of, suffix)
 
 
 def merged_records(batch: DataFrame, as_of: int, base: DataFrame | None = None) -> DataFrame:
@@ -74,7 +74,7 @@ def run_refresh(
     spark: SparkSession,
     batch: DataFrame,
     inventory: DataFrame,
-    samples: DataFrame,
+    samples: gpu.Samples,
     out_root: str,
     as_of: int | None = None,
     incremental: bool = True,
@@ -86,7 +86,8 @@ def run_refresh(
     builds on the last one, whatever the clocks of its loads, so equal clocks
     and late batches lose nothing; a repeated batch ends at the same records.
     The clock for telemetry is the latest load seen so far unless ``as_of``
-    is given.
+    is given. With samples stored by day (``sources.sample_days``) only the
+    days of the jobs that still need them are read.
     """
     clocks = load_clocks(batch if as_of is None else batch.where(F.col("loaded_s") <= F.lit(as_of)))
     if incremental:

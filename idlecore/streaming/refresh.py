@@ -26,13 +26,14 @@ from idlecore.operators.refresh import load_clocks, updates_over_loads
 from idlecore.plans import job_table
 from idlecore.schema import JOB_RECORDS
 from idlecore.sources import snapshots
+from idlecore.sources.sample_days import StoredSamples
 
 
 def apply_loads(
     spark: SparkSession,
     batch: DataFrame,
     inventory: DataFrame,
-    samples: DataFrame,
+    samples: DataFrame | StoredSamples,
     out_root: str,
     name: str,
 ) -> None:
@@ -58,7 +59,7 @@ def run_incremental_refresh(
     spark: SparkSession,
     landing_dir: str,
     inventory: DataFrame,
-    samples: DataFrame,
+    samples: DataFrame | StoredSamples,
     out_root: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
@@ -95,14 +96,15 @@ def run_incremental_refresh(
     if before and snapshots.latest(spark, out_root).number == before:
         if as_of is None:
             seen = job_table.processed_loads(spark, out_root)
-            as_of = seen.select("t").union(samples.select("landed_s")).agg(F.max("t").alias("t")).first()["t"]
+            landed = samples.read() if isinstance(samples, StoredSamples) else samples
+            as_of = seen.select("t").union(landed.select("landed_s")).agg(F.max("t").alias("t")).first()["t"]
         if as_of is not None:
             return enrich_late_telemetry(spark, inventory, samples, out_root, int(as_of))
     return job_table.published_records(spark, out_root)
 
 
 def enrich_late_telemetry(
-    spark: SparkSession, inventory: DataFrame, samples: DataFrame, out_root: str, as_of: int
+    spark: SparkSession, inventory: DataFrame, samples: DataFrame | StoredSamples, out_root: str, as_of: int
 ) -> DataFrame:
     """Enrich the published table again at ``as_of`` when no new load arrived.
 
