@@ -48,11 +48,14 @@ def published_jobs(spark: SparkSession, out_root: str, lo: int | None = None, hi
     there is no upper bound. The result holds every job the window
     can contain, so a report over it equals the report over the merged loads.
     """
-    from pyspark.sql import functions as F
-
     from idlecore.plans.job_table import published_job_rows
 
-    jobs = published_job_rows(spark, out_root)
+    return jobs_for_window(published_job_rows(spark, out_root), lo, hi)
+
+
+def jobs_for_window(jobs: DataFrame, lo: int | None = None, hi: int | None = None) -> DataFrame:
+    """The rows of a per-job table partitioned by ``end_month`` that a window can contain (see ``published_jobs``)."""
+    from pyspark.sql import functions as F
 
     def month(t: int) -> str:
         import datetime as dt

@@ -1,64 +1,57 @@
 """Monthly per-user digest figures kept current as job-record loads stream in.
 
-The handler keeps two versioned tables: the current records (newest version
-of each job and step) and the monthly figures. For each micro-batch it
-finds the jobs the loads touch, the (month, user) groups those jobs belonged
-to before and belong to now, recomputes only those groups from the merged
-records and replaces them in the figures table. A job that changes month,
-user or usage therefore moves between groups, and repeated rows change
-nothing.
+Each micro-batch is merged into a job table of its own (see
+``plans.job_table``), whose per-job rows are what the figures add up. That
+table changes month by month. The figures remember which versions of its
+months they were made from, so the next update finds the months that changed
+since, and works out only the digests of jobs in these months, as they were
+and as they are. A job that changes month, user or usage therefore moves
+between groups, repeated rows change nothing, and an update that was
+interrupted is made up for by the next one.
 """
 
 from __future__ import annotations
 
+from hashlib import sha1
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idlecore.functions.timefmt import local_month_bounds
 from idlecore.operators.digests import monthly_rows, monthly_user_efficiency
-from idlecore.operators.records import job_table, upsert_job_records
+from idlecore.operators.records import job_table as per_job
+from idlecore.plans import job_table
+from idlecore.plans.reports import jobs_for_window
 from idlecore.schema import JOB_RECORDS
-from idlecore.sources import versions
-
-GROUP = ["month", "user_name"]
+from idlecore.sources import snapshots
+from idlecore.sources.snapshots import Snapshot
 
 
-def _groups(records: DataFrame) -> DataFrame:
-    own_rows = records.where(F.col("step_id").isNull())
-    return monthly_rows(own_rows).where(F.col("user_name").isNotNull()).select(*GROUP).distinct()
+def apply_monthly_loads(spark: SparkSession, batch: DataFrame, out_root: str, name: str) -> None:
+    """Merge ``batch`` into the records as snapshot ``name`` and refresh the figures it affects."""
+    root = out_root.rstrip("/")
+    if not snapshots.is_published(spark, f"{root}/records", name):
+        job_table.publish_changes(spark, f"{root}/records", batch, lambda _: (None, lambda rows: None), name=name)
+    refresh_figures(spark, root)
 
 
-def apply_monthly_loads(spark: SparkSession, batch: DataFrame, out_root: str, version: str) -> None:
-    """Merge ``batch`` into the records and refresh the affected monthly groups."""
-    root = out_root.rstrip("/")
-    records_root, figures_root = f"{root}/records", f"{root}/figures"
-    if version in versions.published_versions(spark, figures_root):
+def refresh_figures(spark: SparkSession, root: str) -> None:
+    """Bring the figures up to the latest job table."""
+    source, figures = f"{root}/records", f"{root}/figures"
+    state = snapshots.latest(spark, figures)
+    then, now = state.tables.get("source", {}), snapshots.latest(spark, source).tables.get("jobs", {})
+    changed = {m for m in {*then, *now} if then.get(m) != now.get(m)}
+    if not changed:
         return
-    prev_records = versions.current_version(spark, records_root, before=version)
-    prev_figures = versions.current_version(spark, figures_root, before=version)
-    rows = batch.select(*[f.name for f in JOB_RECORDS.fields])
-    old = None if prev_records is None else versions.read_version(spark, records_root, prev_records, JOB_RECORDS)
-    merged = upsert_job_records(rows, old)
-    touched = rows.select("job_id").distinct()
-    new_touched = merged.join(touched, "job_id", "left_semi")
-    affected = _groups(new_touched)
-    if old is not None:
-        affected = affected.unionByName(_groups(old.join(touched, "job_id", "left_semi"))).distinct()
-    # Month, user, queue and name all come from a job's own row, so finding the
-    # jobs of the affected groups needs no roll-up of the whole table.
-    own_rows = merged.where(F.col("step_id").isNull())
-    affected_jobs = monthly_rows(own_rows).join(affected, GROUP, "left_semi").select("job_id").distinct()
-    recomputed = monthly_user_efficiency(job_table(merged.join(affected_jobs, "job_id", "left_semi"))).join(
-        affected, GROUP, "left_semi"
-    )
-    if prev_figures is None:
-        figures = recomputed
-    else:
-        kept = versions.read_version(spark, figures_root, prev_figures).join(affected, GROUP, "left_anti")
-        figures = kept.unionByName(recomputed)
-    versions.write_version(merged, records_root, version)
-    versions.publish(spark, records_root, version)
-    versions.write_version(figures, figures_root, version)
-    versions.publish(spark, figures_root, version)
+    schema = per_job(spark.createDataFrame([], JOB_RECORDS)).schema
+    jobs = lambda versions, months=None: snapshots.read_parts(spark, source, Snapshot(tables={"jobs": versions}), "jobs", job_table.MONTH, schema, months)
+    touched = monthly_rows(jobs(then, changed)).select("month").union(monthly_rows(jobs(now, changed)).select("month"))
+    months = sorted(r[0] for r in touched.distinct().collect())
+    if months:
+        window = local_month_bounds(months[0])[0], local_month_bounds(months[-1])[1]
+        rows = monthly_user_efficiency(jobs_for_window(jobs(now), *window)).where(F.col("month").isin(months))
+        state = state.changed("figures", snapshots.write_parts(rows, figures, "figures", "month", months))
+    snapshots.publish(spark, figures, state.changed("source", now, whole=True))
 
 
 def run_monthly_totals(
@@ -73,13 +66,11 @@ def run_monthly_totals(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(landing_dir)
+    # Another checkpoint numbers its micro-batches from 0 again.
+    own = sha1(checkpoint_dir.encode()).hexdigest()[:12]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            apply_monthly_loads(spark, batch, out_root, f"batch={batch_id:010d}")
-        finally:
-            batch.unpersist()
+        apply_monthly_loads(spark, batch, out_root, f"batch={own}-{batch_id:010d}")
 
     query = (
         stream.writeStream.foreachBatch(handle)
@@ -94,7 +85,9 @@ def run_monthly_totals(
 
 
 def current_figures(spark: SparkSession, out_root: str) -> DataFrame:
-    table = versions.read_current(spark, f"{out_root.rstrip('/')}/figures")
-    if table is None:
+    root = f"{out_root.rstrip('/')}/figures"
+    state = snapshots.latest(spark, root)
+    if not state.number:
         raise RuntimeError("no monthly figures have been published yet")
-    return table
+    schema = monthly_user_efficiency(per_job(spark.createDataFrame([], JOB_RECORDS))).schema
+    return snapshots.read_parts(spark, root, state, "figures", "month", schema).select(schema.names)

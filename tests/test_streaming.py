@@ -120,3 +120,22 @@ def test_loads_after_a_backfill_and_reports_from_the_stream(spark, scratch):
     merged = rec.job_table(got.drop("end_month"))
     assert rows_of(published_jobs(spark, f"{scratch}/out"), merged.columns) == rows_of(merged)
     assert summaries.user_efficiency_summary(published_jobs(spark, f"{scratch}/out"), 0, T4).count() == 1
+
+
+def test_monthly_totals_change_only_touched_months(spark, scratch):
+    """A job that moves to another user and month, one that ends before it starts, and an interrupted update."""
+    from builders import DAY, LO, job, records
+    from idlecore.sources import snapshots
+    from idlecore.streaming import monthly
+
+    first = [job(str(m), start_s=LO + m * 31 * DAY, total_cpu_s=9.0) for m in range(4)]
+    second = [job("1", user_name="ub", start_s=LO + 62 * DAY, total_cpu_s=5.0, batch_seq=2), job("9", start_s=LO + 62 * DAY, end_s=LO + 40 * DAY, batch_seq=2)]
+    monthly.apply_monthly_loads(spark, records(spark, first), scratch, "one")
+    before = snapshots.latest(spark, f"{scratch}/figures").tables["figures"]
+    # The records are merged, but the run ends before the figures follow.
+    monthly.job_table.publish_changes(spark, f"{scratch}/records", records(spark, second), lambda _: (None, lambda rows: None), name="two")
+    monthly.apply_monthly_loads(spark, records(spark, second), scratch, "two")
+    after = snapshots.latest(spark, f"{scratch}/figures").tables["figures"]
+    assert {m for m in {*before, *after} if before.get(m) != after.get(m)} == {"2024-02", "2024-03"}
+    want = digests.monthly_user_efficiency(rec.job_table(rec.upsert_job_records(records(spark, first + second))))
+    assert rows_of(monthly.current_figures(spark, scratch), want.columns) == rows_of(want)
