@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from idlecore.llm.storage import materialize, working_folder
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -56,12 +58,17 @@ def _with_grams(parts: DataFrame, sizes: tuple[int, ...]) -> DataFrame:
     return grams.withColumn("__grams", F.concat(*(F.col(f"__grams{n}") for n in sizes))).drop("__chars", *(f"__grams{n}" for n in sizes))
 
 
-def fit_url_model(labelled: DataFrame, sizes: tuple[int, ...] = (2, 3, 4), buckets: int = 1 << 14) -> PipelineModel:
+def fit_url_model(labelled: DataFrame, sizes: tuple[int, ...] = (2, 3, 4), buckets: int = 1 << 14) -> PipelineModel | None:
     """Fits the model to ``labelled`` (url, label; 1 means block), a small table.
 
-    Rows without a label are left out. At least one row is needed.
+    Rows without a label are left out; if none is left there is no model. The
+    rows are stored once, as fitting reads them several times.
     """
-    rows = _with_grams(with_parts(labelled.where("label IS NOT NULL").select("url", F.col("label").cast("double"))), sizes)
+    known = labelled.where("label IS NOT NULL").select("url", F.col("label").cast("double"))
+    known = materialize(known, working_folder(labelled.sparkSession, "urls"))
+    if known.isEmpty():
+        return None
+    rows = _with_grams(with_parts(known), sizes)
     hashing = HashingTF(inputCol="__grams", outputCol="__features", numFeatures=buckets, binary=True)
     regression = LogisticRegression(featuresCol="__features", probabilityCol="__probability", predictionCol="__predicted", rawPredictionCol="__raw", regParam=0.01, maxIter=30)
     return Pipeline(stages=[hashing, regression]).fit(rows)

@@ -126,6 +126,8 @@ def test_url_rules_and_model(spark):
     table = spark.createDataFrame([(u,) for u in cases], "url string")
     for r in urls.judge_urls(table, rules, None).collect():
         assert (r["host"], r["path"], r["rule"], r["verdict"]) == cases[r["url"]]
+    nothing = urls.labelled_by_rules(table.where("url IS NULL"), rules)
+    assert urls.fit_url_model(nothing) is None and urls.judge_urls(table.where("false"), rules, None).count() == 0
     # Invented addresses: the model has to learn that casino paths are blocked.
     made = [(f"http://site{i}.org/{'casino' if i % 2 else 'garden'}/{i * 7}", i % 2) for i in range(120)]
     known = spark.createDataFrame(made, "url string, label int")
