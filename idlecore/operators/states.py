@@ -64,6 +64,11 @@ def lost_cpu_by_state(jobs: DataFrame, lo: int | None = None, hi: int | None = N
         .groupBy(state_category("state").alias("category"))
         .agg(F.coalesce(F.sum(_lost_raw(f)), F.lit(0.0)).alias("_x"))
     )
+    return state_shares(per_state)
+
+
+def state_shares(per_state: DataFrame) -> DataFrame:
+    """The lost days ``_x`` per category, rescaled to the net loss and rounded."""
     return per_state.select(
         "category", round_half_even(rescale_to_net(per_state, "_x"), 0).alias("lost_cpu_days")
     ).orderBy(F.col("lost_cpu_days").desc(), F.col("category").asc())
@@ -71,14 +76,15 @@ def lost_cpu_by_state(jobs: DataFrame, lo: int | None = None, hi: int | None = N
 
 def lost_cpu_by_category(jobs: DataFrame, lo: int | None = None, hi: int | None = None, f: float = 0.5) -> DataFrame:
     """Lost CPU days per job category (batch, Jupyter, interactive), clipped at zero."""
-    return (
-        reportable_jobs(jobs_in_window(jobs, lo, hi))
-        .groupBy(job_category("job_name").alias("job_category"))
-        .agg(F.sum(_lost_raw(f)).alias("_x"))
-        .select(
-            "job_category",
-            round_half_even(F.greatest(F.lit(0.0), F.col("_x")), 0).cast("long").alias("lost_cpu_days"),
-        )
+    rows = reportable_jobs(jobs_in_window(jobs, lo, hi))
+    return clipped_loss(rows.groupBy(job_category("job_name").alias("job_category")).agg(F.sum(_lost_raw(f)).alias("_x")))
+
+
+def clipped_loss(per_category: DataFrame) -> DataFrame:
+    """The lost days ``_x`` per job category, not below zero, as whole days."""
+    return per_category.select(
+        "job_category",
+        round_half_even(F.greatest(F.lit(0.0), F.col("_x")), 0).cast("long").alias("lost_cpu_days"),
     )
 
 
@@ -98,6 +104,11 @@ def cluster_efficiency(jobs: DataFrame, lo: int | None = None, hi: int | None =
         F.coalesce(F.sum(F.lit(f) * F.col("cpu_time_s")), F.lit(0.0)).alias("_booked_s"),
         F.coalesce(F.sum(F.lit(f) * F.col("cpu_time_s") - F.col("total_cpu_s")), F.lit(0.0)).alias("_lost_s"),
     )
+    return cluster_figures(agg)
+
+
+def cluster_figures(agg: DataFrame) -> DataFrame:
+    """Days booked and lost and the efficiency, from the seconds ``_booked_s`` and ``_lost_s``."""
     booked = F.col("_booked_s") / F.lit(D)
     lost = F.greatest(F.lit(0.0), F.col("_lost_s") / F.lit(D))
     return agg.select(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from idlecore.operators import records
+from idlecore.operators.day_sums import day_sums
 from idlecore.operators.access import small_side
 from idlecore.operators.refresh import merge_rows, record_keys, split_by_keys, with_end_month
 from idlecore.schema import JOB_COLUMNS, JOB_RECORDS
@@ -48,14 +49,45 @@ def published_job_rows(spark: SparkSession, root: str) -> DataFrame:
     return _jobs(spark, root, state)
 
 
+def published_day_sums(spark: SparkSession, root: str) -> DataFrame:
+    """The sums per start and end day of the latest per-job table (see ``operators.day_sums``)."""
+    schema = day_sums(_no_jobs(spark)).schema
+    return snapshots.read_parts(spark, root, snapshots.latest(spark, root), "day_sums", MONTH, schema)
+
+
+def published_months(spark: SparkSession, root: str) -> list[str]:
+    """The months of the per-job table, newest first; jobs without an end come last."""
+    months = snapshots.latest(spark, root).tables.get("jobs", {})
+    return sorted(months, key=lambda m: (m != NONE, m), reverse=True)
+
+
+def published_job_months(spark: SparkSession, root: str, months: set[str]) -> DataFrame:
+    """The rows of the latest per-job table that belong to ``months``."""
+    return _jobs(spark, root, snapshots.latest(spark, root), months)
+
+
 def processed_loads(spark: SparkSession, root: str, state: Snapshot | None = None) -> DataFrame:
     """``batch_seq`` and clock ``t`` of every load merged into the table, whatever job merged it."""
     return snapshots.read_parts(spark, root, state or snapshots.latest(spark, root), "loads", "kind", LOADS).drop("kind")
 
 
+def _no_jobs(spark: SparkSession) -> DataFrame:
+    return records.job_table(spark.createDataFrame([], JOB_RECORDS))
+
+
 def _jobs(spark: SparkSession, root: str, state: Snapshot, months: set[str] | None = None) -> DataFrame:
-    schema = records.job_table(spark.createDataFrame([], JOB_RECORDS)).schema
-    return snapshots.read_parts(spark, root, state, "jobs", MONTH, schema, months)
+    return snapshots.read_parts(spark, root, state, "jobs", MONTH, _no_jobs(spark).schema, months)
+
+
+def _with_day_sums(spark: SparkSession, root: str, before: Snapshot, state: Snapshot) -> Snapshot:
+    """``state`` with the day sums of the months whose jobs differ from those of ``before``."""
+    summed = before.tables.get("jobs", {}) if "day_sums" in before.tables else {}
+    jobs = state.tables["jobs"]
+    months = {m for m in {*summed, *jobs} if summed.get(m) != jobs.get(m)}
+    if not months and "day_sums" in state.tables:
+        return state
+    sums = day_sums(_jobs(spark, root, state, months), keep=(MONTH,))
+    return state.changed("day_sums", snapshots.write_parts(sums, root, "day_sums", MONTH, months))
 
 
 def _months(*tables: DataFrame) -> set[str]:
@@ -157,6 +189,7 @@ def publish_changes(
             state = state.changed("jobs", snapshots.write_parts(jobs, root, "jobs", MONTH, months))
         elif ids:
             state = _publish_jobs(spark, root, before, state, kept(reduce(DataFrame.union, ids).distinct(), "jobs"))
+        state = _with_day_sums(spark, root, before, state)
         if clocks is not None:
             state = state.changed("loads", snapshots.write_parts(clocks.select(*LOADS.names, F.lit("all").alias("kind")).coalesce(1), root, "loads", "kind", ["all"]))
         return snapshots.publish(spark, root, state, name)

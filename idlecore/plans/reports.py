@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from idlecore.operators import access, listing, records, states, summaries
+from idlecore.operators import access, day_sums, listing, records, states, summaries
 from idlecore.operators.filters import filter_jobs
 from idlecore.schema import columns_to
 from idlecore.sources.tables import read_job_records as _read_job_records
@@ -85,11 +85,11 @@ def recent_user_efficiency(
 
     from idlecore.functions.timefmt import recent_days_bounds
     from idlecore.plans.job_table import processed_loads
+    from idlecore.plans.windows import window_sums
 
     if as_of is None:
         as_of = int(processed_loads(spark, out_root).agg(F.max("t")).first()[0] or 0)
-    lo, hi = recent_days_bounds(as_of)
-    return summaries.user_efficiency_summary(filter_jobs(published_jobs(spark, out_root, lo, hi), **only), lo, hi, f)
+    return day_sums.user_efficiency_summary(window_sums(spark, out_root, *recent_days_bounds(as_of), **only), f)
 
 
 def report_allocations(spark: SparkSession, tables_dir: str, last: str = "node_list", **only: Sequence[str] | str | None) -> DataFrame:
