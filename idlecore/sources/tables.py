@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from idlecore.schema import JOB_RECORDS, TABLES
+from idlecore.sources.text_ranges import COMPRESSED, RANGE_BYTES, read_text_records, text_files
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -42,13 +43,15 @@ def read_job_records(
     path: str,
     fmt: str = "parquet",
     delimiter: str = ",",
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """Typed scan of a job accounting export.
 
     ``fmt`` is ``parquet`` or ``csv`` (a delimited text export with a header
     line). Every declared column is cast to its type; in a text export an
     empty field is NULL and a number that does not parse is NULL. Rows are
-    neither dropped nor merged, and text is kept as it is.
+    neither dropped nor merged, and text is kept as it is. Text files are read
+    in ranges of ``range_bytes``, compressed ones whole.
     """
     if fmt == "parquet":
         raw = spark.read.parquet(path)
@@ -65,17 +68,19 @@ def read_job_records(
     if fmt in ("csv", "text", "delimited"):
         # Without a schema every column is read as text and named by the header,
         # so exports with columns in another order or missing columns still map.
-        raw = (
-            spark.read.option("header", True)
-            .option("sep", delimiter)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .option("inferSchema", False)
-            .option("mode", "PERMISSIVE")
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(path)
-        )
+        options = {
+            "sep": delimiter,
+            "multiLine": "true",
+            "escape": '"',
+            "mode": "PERMISSIVE",
+            "ignoreLeadingWhiteSpace": "false",
+            "ignoreTrailingWhiteSpace": "false",
+        }
+        raw = spark.read.options(header="true", inferSchema="false", **options).csv(path)
+        files = text_files(spark, path)
+        if raw.columns and files.where(F.lower("file").rlike(COMPRESSED)).isEmpty():
+            fields = F.from_csv("record", raw.schema.toDDL(), options).alias("r")
+            raw = read_text_records(files, delimiter, range_bytes).select(fields).select("r.*")
         present = set(raw.columns)
         cols = []
         for field in JOB_RECORDS.fields:
