@@ -58,6 +58,12 @@ def month_text(index: str | Column) -> Column:
     return F.format_string("%04d-%02d", F.floor(i / 12).cast("int"), (F.pmod(i, F.lit(12)) + 1).cast("int"))
 
 
+def month_start(index: Column, tz: str = DEFAULT_TZ) -> Column:
+    """The first second of a month, given as in ``month_index``."""
+    day = F.make_date(F.floor(index / 12).cast("int"), (F.pmod(index, F.lit(12)) + 1).cast("int"), F.lit(1))
+    return F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(F.unix_date(day).cast("long") * 86400), tz))
+
+
 def month_name_year(month: str | Column) -> Column:
     """``December 2023`` from ``2023-12``."""
     d = F.to_date(F.concat(col_or(month), F.lit("-01")), "yyyy-MM-dd")

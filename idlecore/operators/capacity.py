@@ -10,18 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from idlecore.functions.hostlist import expand_hostlist
-from idlecore.functions.timefmt import DEFAULT_TZ, month_index, month_text
+from idlecore.functions.timefmt import DEFAULT_TZ, month_index, month_start, month_text
 from idlecore.operators.gpu import BUCKET_S, DEFAULT_SUFFIX, distinct_samples, nodes_of, sample_period, with_run_buckets
 
 HOUR_S = 3600
 
 
-def _month_start(index: Column, tz: str) -> Column:
-    """The first second of a month, given as in ``month_index``."""
-    day = F.make_date(F.floor(index / 12).cast("int"), (F.pmod(index, F.lit(12)) + 1).cast("int"), F.lit(1))
-    return F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(F.unix_date(day).cast("long") * 86400), tz))
-
-
 def _end() -> Column:
     """A job's end; while that is unknown, its start plus the time it has run."""
     return F.coalesce("end_s", F.col("start_s") + F.col("elapsed_s"))
@@ -32,7 +26,7 @@ def account_usage_statement(jobs: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     ran = jobs.where((F.col("start_s") > 0) & (F.col("end_s") > F.col("start_s")))
     months = F.sequence(month_index("start_s", tz), month_index(F.col("end_s") - 1, tz))
     each = ran.withColumn("_m", F.explode(months))
-    inside = F.least("end_s", _month_start(F.col("_m") + 1, tz)) - F.greatest("start_s", _month_start(F.col("_m"), tz))
+    inside = F.least("end_s", month_start(F.col("_m") + 1, tz)) - F.greatest("start_s", month_start(F.col("_m"), tz))
     hours = F.col("elapsed_s") * inside / (F.col("end_s") - F.col("start_s")) / F.lit(3600.0)
     return each.groupBy(month_text("_m").alias("month"), "account").agg(
         F.count_distinct("user_name").alias("user_count"),

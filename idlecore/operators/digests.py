@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from idlecore.functions.expressions import sorted_distinct_join, state_category, usage_grade
-from idlecore.functions.timefmt import DEFAULT_TZ, containing_months, month_name_year
+from idlecore.functions.timefmt import DEFAULT_TZ, containing_months, month_name_year, month_start
 from idlecore.operators.filters import finished_jobs, reportable_jobs
 from idlecore.operators.summaries import digest_figures, digest_partials
 
@@ -142,6 +142,40 @@ def monthly_partition_digests(
     )
 
 
+def digest_corrections(records: DataFrame, directory: DataFrame, delay_s: int = 0, tz: str = DEFAULT_TZ) -> DataFrame:
+    """User digests whose figures differ from those sent ``delay_s`` seconds after their month ended.
+
+    The digest as it was sent rests on the rows loaded by then. Jobs are worked
+    out once for each month that one of their versions lies in; the month
+    becomes part of the job id, so the usual merge and roll-up do the rest.
+    Only digests with a job that got rows afterwards can differ.
+    """
+    from idlecore.operators.access import small_side
+    from idlecore.operators.records import job_table, upsert_job_records
+
+    months = records.where(F.col("step_id").isNull()).select("job_id", F.explode(containing_months("start_s", "end_s", tz)).alias("_month")).distinct()
+    sent_at = month_start(month_index_from_text("_month") + 1, tz) + delay_s
+    loads = records.groupBy("job_id").agg(F.max("loaded_s").alias("_last"))
+    cases = months.join(loads, "job_id").select(F.col("job_id").alias("_id"), "_month", sent_at.alias("_sent"), (F.col("_last") >= sent_at).alias("_late"))
+    rows = records.join(cases, F.col("job_id") == F.col("_id"))
+    in_month = rows.withColumn("job_id", F.concat_ws("/", "_month", F.col("_late").cast("string"), "job_id")).select(*records.columns, "_sent")
+
+    def figures(known: DataFrame, prefix: str) -> DataFrame:
+        jobs = monthly_rows(job_table(upsert_job_records(known.drop("_sent"))), tz)
+        of_month = jobs.where((F.col("month") == F.split_part("job_id", F.lit("/"), F.lit(1))) & F.col("user_name").isNotNull())
+        late = F.max(F.split_part("job_id", F.lit("/"), F.lit(2)) == "true").alias("_changed")
+        sums = of_month.groupBy("month", "user_name").agg(late, *digest_partials())
+        return sums.select("month", "user_name", F.col("_changed").alias(f"{prefix}late"), F.struct(*digest_figures(disk=False)).alias(f"{prefix}figures"))
+
+    both = figures(in_month.where(F.col("loaded_s") < F.col("_sent")), "sent_").join(figures(in_month, ""), ["month", "user_name"], "full")
+    changed = both.where((F.coalesce("sent_late", F.lit(False)) | F.coalesce("late", F.lit(False))) & ~F.col("sent_figures").eqNullSafe(F.col("figures")))
+    value = lambda prefix, c: F.coalesce(f"{prefix}figures.{c}", F.lit(0)) if c == "job_count" else F.col(f"{prefix}figures.{c}")
+    columns = [value(prefix, c).alias(f"{prefix}{c}") for c in DIGEST_COLUMNS for prefix in ("sent_", "")]
+    grades = [usage_grade(f"{prefix}figures.cpu_eff_pct").alias(f"{prefix}grade") for prefix in ("sent_", "")]
+    mail = small_side(directory.select("user_name", "email"))
+    return changed.join(mail, "user_name", "left").select("month", "user_name", *columns, *grades, "email")
+
+
 def digest_recipients(user_digests: DataFrame, partition_digests: DataFrame) -> DataFrame:
     """Delivery list: every digest with its recipient and whether it can be sent."""
     users = user_digests.select(

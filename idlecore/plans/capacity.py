@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlecore.functions.timefmt import recent_days_bounds
-from idlecore.operators import capacity, summaries
+from idlecore.operators import capacity, missing, recurring, summaries
 from idlecore.plans.refresh import refreshed_table
 from idlecore.plans.reports import current_jobs, job_records, report_allocations
 from idlecore.plans.telemetry import latest_load_time
 from idlecore.schema import columns_to
+from idlecore.sources import telemetry
 from idlecore.sources.tables import read_table
 
 
@@ -68,3 +69,26 @@ def user_efficiency_change(
     now = summaries.user_efficiency_summary(jobs, lo, hi, f).select("user_name", *figures)
     before = summaries.user_efficiency_summary(jobs, *recent_days_bounds(lo - 1), f).select("user_name", *(F.col(c).alias(f"prev_{c}") for c in figures))
     return now.join(before, "user_name", "full").fillna(0, ["job_count", "prev_job_count"])
+
+
+def job_request_advice(spark: SparkSession, tables_dir: str, min_runs: int = 5) -> DataFrame:
+    """Cores and run time that a user's recurring jobs needed, against what they reserved."""
+    return recurring.job_request_advice(current_jobs(spark, tables_dir), min_runs)
+
+
+def repeated_job_failures(spark: SparkSession, tables_dir: str, min_failures: int = 3) -> DataFrame:
+    """Recurring jobs that were started again and again although they kept failing."""
+    return recurring.repeated_job_failures(report_allocations(spark, tables_dir, "ncpus"), min_failures)
+
+
+def jobs_to_reload(spark: SparkSession, tables_dir: str, as_of: int | None = None) -> DataFrame:
+    """Jobs whose record is missing or stuck at running, for the loader to export again."""
+    as_of = latest_load_time(spark, tables_dir) if as_of is None else as_of
+    return missing.jobs_to_reload(job_records(spark, tables_dir, columns_to("time_limit")), read_table(spark, tables_dir, "job_submissions"), as_of)
+
+
+def telemetry_fetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """GPU hosts and time ranges that still have to be fetched so that every finished job can be measured."""
+    responses = read_table(spark, tables_dir, "metric_responses")
+    samples = telemetry.gpu_samples_from_responses(responses)
+    return missing.telemetry_fetch_plan(report_allocations(spark, tables_dir), read_table(spark, tables_dir, "gpu_inventory"), responses, samples)

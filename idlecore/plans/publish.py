@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from idlecore.operators import digests, records
 from idlecore.plans.reports import current_jobs, job_records
+from idlecore.schema import columns_to
 from idlecore.sources import telemetry, versions
 from idlecore.sources.tables import read_table
 from idlecore.streaming.samples import SAMPLES_SCHEMA
@@ -93,3 +94,9 @@ def publish_digests(
         part = digests.monthly_partition_digests(jobs, owners, directory)
         out["partition"] = _publish(spark, part, f"{root}/partition_digests", ["month"])
     return out
+
+
+def publish_digest_corrections(spark: SparkSession, tables_dir: str, out_root: str, delay_s: int = 0) -> DataFrame:
+    """Write the user digests that late records have changed since they were sent, for delivery."""
+    corrections = digests.digest_corrections(job_records(spark, tables_dir, columns_to("disk_write_b")), read_table(spark, tables_dir, "user_directory"), delay_s)
+    return _publish(spark, corrections, f"{out_root.rstrip('/')}/digest_corrections", ["month"])
