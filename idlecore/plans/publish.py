@@ -15,7 +15,6 @@ from idlecore.plans.reports import current_jobs, job_records
 from idlecore.schema import columns_to
 from idlecore.sources import telemetry, versions
 from idlecore.sources.tables import read_table
-from idlecore.streaming.samples import SAMPLES_SCHEMA
 
 
 def _publish(spark: SparkSession, df: DataFrame, root: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -59,16 +58,11 @@ def land_gpu_samples(spark: SparkSession, tables_dir: str, out_root: str) -> Dat
     new = responses.join(_landed(spark, f"{root}/handled_responses", runs, ids), "response_id", "left_anti")
     if new.limit(1).count():
         run = versions.next_run(spark, f"{root}/landings")
-        parts = {
-            "gpu_samples": telemetry.gpu_samples_from_responses(new),
-            "response_quarantine": telemetry.quarantined_responses(new),
-            "handled_responses": new.select("response_id"),
-        }
-        for name, rows in parts.items():
-            rows.write.mode("overwrite").parquet(f"{root}/{name}/{run}")
+        telemetry.write_responses(new, f"{root}/responses/{run}")
+        new.select("response_id").write.mode("overwrite").parquet(f"{root}/handled_responses/{run}")
         versions.publish(spark, f"{root}/landings", run)
         runs = [*runs, run]
-    return _landed(spark, f"{root}/gpu_samples", runs, SAMPLES_SCHEMA)
+    return telemetry.written_responses(spark, f"{root}/responses", "samples", runs)
 
 
 def _landed(spark: SparkSession, path: str, runs: list[str], schema: T.StructType) -> DataFrame:

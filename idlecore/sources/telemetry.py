@@ -8,9 +8,11 @@ Range responses carry ``values: [[ts, "v"], ...]`` per series and instant
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SAMPLE_COLUMNS = {"response_id": "long", "instance": "string", "gpu": "string", "ts_s": "long", "util": "double"}
+QUARANTINE_COLUMNS = {"response_id": "long", "query_kind": "string", "node": "string", "fetched_s": "long", "http_status": "int", "reason": "string"}
 RESULT_TYPE = "array<struct<metric:map<string,string>,values:array<array<string>>,value:array<string>>>"
 
 
@@ -54,33 +56,60 @@ def gpu_samples_from_responses(responses: DataFrame) -> DataFrame:
         .where(_good())
         .select("response_id", F.explode("_result").alias("_s"))
     )
-    pairs = series.select(
-        "response_id",
+    return series.select("response_id", "_s", F.explode("_s.values").alias("_p")).select("response_id", *_sample())
+
+
+def _sample() -> list[Column]:
+    """A sample's columns from its series ``_s`` and its pair ``_p``."""
+    return [
         F.col("_s.metric").getItem("instance").alias("instance"),
         F.col("_s.metric").getItem("gpu").alias("gpu"),
-        F.explode("_s.values").alias("_p"),
-    )
-    return pairs.select(
-        "response_id",
-        "instance",
-        "gpu",
         F.floor(F.get(F.col("_p"), 0).try_cast("double")).cast("long").alias("ts_s"),
         _number_text_to_double(F.get(F.col("_p"), 1)).alias("util"),
-    )
+    ]
 
 
-def quarantined_responses(responses: DataFrame, query_kind: str | None = None) -> DataFrame:
-    """Responses whose body does not parse or reports an error, with the reason."""
-    rows = responses if query_kind is None else responses.where(F.col("query_kind") == query_kind)
-    parsed = _parsed(rows)
-    reason = (
+def _fault() -> Column:
+    """Why a parsed response can't be used; NULL if it can."""
+    return (
         F.when(F.col("_json").isNull(), F.lit("invalid_json"))
         .when(F.coalesce(F.col("_status"), F.lit("")) != "success", F.lit("error_status"))
         .when(F.col("_result").isNull(), F.lit("missing_result"))
     )
-    return parsed.select(
-        "response_id", "query_kind", "node", "fetched_s", "http_status", reason.alias("reason")
-    ).where(F.col("reason").isNotNull())
+
+
+def write_responses(responses: DataFrame, path: str) -> None:
+    """Write the samples of the range responses and the unusable responses to ``path``, parsing each body once.
+
+    The folder is partitioned by ``outcome``: ``samples`` (see
+    ``gpu_samples_from_responses``) or ``quarantine`` (see ``quarantined_responses``).
+    """
+    series = F.when(_fault().isNull() & (F.col("query_kind") == "range"), F.col("_result"))
+    known = [c for c in QUARANTINE_COLUMNS if c != "reason"]
+    rows = _parsed(responses).select(*known, _fault().alias("reason"), F.explode_outer(series).alias("_s"))
+    pairs = rows.select(*known, "reason", "_s", F.posexplode_outer("_s.values").alias("_at", "_p"))
+    outcome = F.when(F.col("reason").isNotNull(), F.lit("quarantine")).when(F.col("_at").isNotNull(), F.lit("samples"))
+    # What a sample has in common with its response stays in the response.
+    described = [F.when(F.col("reason").isNotNull(), F.col(c)).alias(c) for c in known if c != "response_id"]
+    found = pairs.select("response_id", *described, "reason", *_sample(), outcome.alias("outcome")).where(F.col("outcome").isNotNull())
+    found.write.mode("overwrite").partitionBy("outcome").parquet(path)
+
+
+def written_responses(spark: SparkSession, root: str, outcome: str, parts: list[str] | None = None) -> DataFrame:
+    """The ``samples`` or ``quarantine`` rows that ``write_responses`` wrote to folders under ``root``, or to ``parts`` of them."""
+    columns = SAMPLE_COLUMNS if outcome == "samples" else QUARANTINE_COLUMNS
+    schema = ", ".join(f"{name} {kind}" for name, kind in {**columns, "outcome": "string"}.items())
+    if parts is not None and not parts:
+        return spark.createDataFrame([], schema).drop("outcome")
+    paths = [root] if parts is None else [f"{root}/{part}" for part in parts]
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths).where(F.col("outcome") == outcome).select(*columns)
+
+
+def quarantined_responses(responses: DataFrame, query_kind: str | None = None) -> DataFrame:
+    """Responses whose body does not parse or reports an error, with the reason."""
+    rows = responses if query_kind is None else responses.where(F.col("query_kind") == query_kind)
+    known = [c for c in QUARANTINE_COLUMNS if c != "reason"]
+    return _parsed(rows).select(*known, _fault().alias("reason")).where(F.col("reason").isNotNull())
 
 
 def inventory_series(responses: DataFrame) -> DataFrame:

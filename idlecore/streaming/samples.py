@@ -2,8 +2,8 @@
 
 Each micro-batch of newly landed responses is flattened into one row per
 ``[timestamp, value]`` pair and written to a folder named after the
-micro-batch; responses that do not parse or report an error go to the
-quarantine the same way. A retried micro-batch overwrites its own folder,
+micro-batch, next to the responses that do not parse or report an error;
+each body is parsed once. A retried micro-batch overwrites its own folder,
 and the checkpoint records which files were handed out, so every response
 lands exactly once across restarts.
 """
@@ -11,20 +11,9 @@ lands exactly once across restarts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from idlecore.schema import METRIC_RESPONSES
-from idlecore.sources.telemetry import gpu_samples_from_responses, quarantined_responses
-
-SAMPLES_SCHEMA = T.StructType(
-    [
-        T.StructField("response_id", T.LongType(), True),
-        T.StructField("instance", T.StringType(), True),
-        T.StructField("gpu", T.StringType(), True),
-        T.StructField("ts_s", T.LongType(), True),
-        T.StructField("util", T.DoubleType(), True),
-    ]
-)
+from idlecore.sources.telemetry import write_responses, written_responses
 
 
 def run_sample_landing(
@@ -42,13 +31,7 @@ def run_sample_landing(
     root = out_root.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        part = f"batch={batch_id:010d}"
-        batch = batch.persist()
-        try:
-            gpu_samples_from_responses(batch).write.mode("overwrite").parquet(f"{root}/samples/{part}")
-            quarantined_responses(batch).write.mode("overwrite").parquet(f"{root}/quarantine/{part}")
-        finally:
-            batch.unpersist()
+        write_responses(batch, f"{root}/responses/batch={batch_id:010d}")
 
     query = (
         stream.writeStream.foreachBatch(handle)
@@ -64,8 +47,8 @@ def run_sample_landing(
 
 def landed_samples(spark: SparkSession, out_root: str) -> DataFrame:
     try:
-        return spark.read.parquet(f"{out_root.rstrip('/')}/samples").select(*SAMPLES_SCHEMA.names)
+        return written_responses(spark, f"{out_root.rstrip('/')}/responses", "samples")
     except Exception as err:  # nothing has landed yet
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], SAMPLES_SCHEMA)
+            return written_responses(spark, out_root, "samples", [])
         raise

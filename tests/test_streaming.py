@@ -9,7 +9,7 @@ from idlecore.operators import digests, records as rec
 from idlecore.streaming.monthly import run_monthly_totals
 from idlecore.streaming.refresh import enrich_late_telemetry, run_incremental_refresh
 from idlecore.streaming.samples import run_sample_landing
-from idlecore.sources.telemetry import gpu_samples_from_responses
+from idlecore.sources.telemetry import gpu_samples_from_responses, written_responses
 from test_refresh import T4, scenario
 from test_telemetry_sources import responses
 
@@ -46,7 +46,7 @@ def test_samples_exactly_once(spark, scratch):
     resp.where("response_id > 3").write.mode("append").parquet(f"{scratch}/landing")
     got = run_sample_landing(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
     assert rows_of(got) == rows_of(gpu_samples_from_responses(resp))
-    quarantine = spark.read.parquet(f"{scratch}/out/quarantine")
+    quarantine = written_responses(spark, f"{scratch}/out/responses", "quarantine")
     assert sorted(r["response_id"] for r in quarantine.collect()) == [2, 3]
 
 

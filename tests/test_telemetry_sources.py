@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
+from conftest import rows_of
 from idlecore.schema import METRIC_RESPONSES
 from idlecore.sources import telemetry
+from idlecore.sources.tables import read_table
 
 # Made-up responses for the test: good, truncated, error, empty and instant bodies.
 RANGE_OK = (
@@ -75,3 +79,15 @@ def test_latest_inventory_without_result_lists_nothing(spark):
     assert telemetry.latest_gpu_inventory(resp).count() == 0
     got = {(r["response_id"], r["instance"]): r["gpu_count"] for r in telemetry.gpu_inventory_history(resp).collect()}
     assert got == {(5, "g1"): 1, (9, "g1"): 0}
+
+
+@pytest.mark.parametrize("name", ["small", "odd"])
+def test_one_write_holds_samples_and_quarantine(spark, scratch, request, name):
+    found = read_table(spark, request.getfixturevalue(name), "metric_responses")
+    for i in range(2):
+        telemetry.write_responses(found.where(f"response_id % 2 = {i}"), f"{scratch}/out/batch={i}")
+    written = lambda outcome, parts=None: rows_of(telemetry.written_responses(spark, f"{scratch}/out", outcome, parts))
+    assert written("samples") == rows_of(telemetry.gpu_samples_from_responses(found))
+    assert written("quarantine") == rows_of(telemetry.quarantined_responses(found))
+    assert written("samples", ["batch=1"]) == rows_of(telemetry.gpu_samples_from_responses(found.where("response_id % 2 = 1")))
+    assert written("samples", []) == []
