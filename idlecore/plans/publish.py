@@ -6,14 +6,16 @@ change of the input shows in the result, and a failed run changes nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from idlecore.operators import digests, records
+from idlecore.operators import digests, records, trace
 from idlecore.plans.reports import current_jobs, job_records
 from idlecore.schema import columns_to
-from idlecore.sources import telemetry, versions
+from idlecore.sources import snapshots, telemetry, versions
 from idlecore.sources.tables import read_table
 
 
@@ -94,3 +96,16 @@ def publish_digest_corrections(spark: SparkSession, tables_dir: str, out_root: s
     """Write the user digests that late records have changed since they were sent, for delivery."""
     corrections = digests.digest_corrections(job_records(spark, tables_dir, columns_to("disk_write_b")), read_table(spark, tables_dir, "user_directory"), delay_s)
     return _publish(spark, corrections, f"{out_root.rstrip('/')}/digest_corrections", ["month"])
+
+
+def publish_workload_trace(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
+    """Write the anonymous job trace as a table, and as text files in job order under ``trace_text``."""
+    root = out_root.rstrip("/")
+    work = f"{root}/work/{uuid.uuid4().hex[:16]}"
+    try:
+        jobs = trace.workload_trace(current_jobs(spark, tables_dir, "time_limit"), read_table(spark, tables_dir, "job_submissions"), work)
+        table = _publish(spark, jobs, f"{root}/trace")
+    finally:
+        snapshots.drop_folder(spark, work)
+    trace.trace_lines(table).write.text(f"{root}/trace_text/{uuid.uuid4().hex[:16]}")
+    return table
