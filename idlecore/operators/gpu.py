@@ -337,18 +337,47 @@ def gpu_util_by_user_model(jobs: DataFrame, inventory: DataFrame, suffix: str =
 
 
 def node_busy_hours(jobs: DataFrame, suffix: str = DEFAULT_SUFFIX) -> DataFrame:
-    """Hours each node was allocated per UTC day, from the expanded host lists."""
+    """Hours each node was allocated per UTC day, from the expanded host lists.
+
+    A job counts directly on its first and last day. For the whole days in
+    between it only marks where they begin and end; the running total of a
+    node's marks says how many jobs hold it all day. So a job that seems to
+    run since 1970 takes four rows to add up, not one for each day.
+    """
+    from pyspark.sql import Window
+
     timed = jobs.where(
         F.col("start_s").isNotNull() & F.col("end_s").isNotNull() & (F.col("end_s") > F.col("start_s"))
     )
-    nodes = nodes_of(timed, suffix, ["start_s", "end_s"])
-    days = F.sequence(F.floor(F.col("start_s") / 86400), F.floor((F.col("end_s") - 1) / 86400))
-    per_day = nodes.select("job_id", "node", "start_s", "end_s", F.explode(days).alias("_d"))
-    overlap = F.least(F.col("end_s"), (F.col("_d") + 1) * 86400) - F.greatest(F.col("start_s"), F.col("_d") * 86400)
-    return (
-        per_day.where(overlap > 0)
-        .groupBy("node", F.date_from_unix_date(F.col("_d").cast("int")).alias("day"))
-        .agg((F.sum(overlap) / F.lit(3600.0)).alias("busy_hours"), F.count("job_id").alias("job_count"))
+    start, end = F.col("start_s"), F.col("end_s")
+    first, last = F.floor(start / 86400), F.floor((end - 1) / 86400)
+    none = F.lit(0).cast("long")
+
+    def mark(day: Column, seconds: Column = none, jobs: int = 0, all_day: int = 0) -> Column:
+        return F.struct(
+            day.alias("_day"), seconds.alias("_seconds"), F.lit(jobs).cast("long").alias("_jobs"), F.lit(all_day).cast("long").alias("_all_day")
+        )
+
+    edges = [mark(first, (first + 1) * 86400 - start, jobs=1), mark(last, end - last * 86400, jobs=1)]
+    marks = (
+        F.when(first == last, F.array(mark(first, end - start, jobs=1)))
+        .when(first + 1 == last, F.array(*edges))
+        .otherwise(F.array(*edges, mark(first + 1, all_day=1), mark(last, all_day=-1)))
+    )
+    nodes = nodes_of(timed.withColumn("_marks", marks), suffix, ["_marks"])
+    sums = (F.sum(c).alias(c) for c in ("_seconds", "_jobs", "_all_day"))
+    marked = nodes.select("node", F.inline("_marks")).groupBy("node", "_day").agg(*sums)
+    in_order = Window.partitionBy("node").orderBy("_day")
+    held = marked.withColumns({"_held": F.sum("_all_day").over(in_order), "_next": F.lead("_day").over(in_order)})
+    # Up to the next mark, every day is held by the same jobs.
+    until = F.when(F.col("_held") > 0, F.col("_next") - 1).otherwise(F.col("_day"))
+    days = held.select("*", F.explode(F.sequence("_day", until)).alias("_d"))
+    on_mark = lambda c: F.when(F.col("_d") == F.col("_day"), F.col(c)).otherwise(none)
+    return days.select(
+        "node",
+        F.date_from_unix_date(F.col("_d").cast("int")).alias("day"),
+        ((F.col("_held") * 86400 + on_mark("_seconds")) / F.lit(3600.0)).alias("busy_hours"),
+        (F.col("_held") + on_mark("_jobs")).alias("job_count"),
     )
 
 

@@ -174,6 +174,24 @@ def test_node_busy_hours_sum_to_runtime(spark):
     assert rows["busy_hours"].max() <= 26
 
 
+def test_node_busy_hours_of_long_runs(spark):
+    """Each day of overlapping runs of 1 to 400 days, and no row for each of a run's days before the sums."""
+    spans = [(0, 400 * DAY), (DAY // 2, 3 * DAY + 60), (2 * DAY, 4 * DAY), (DAY - 1, DAY + 1), (390 * DAY, 401 * DAY + 5), (500 * DAY, 500 * DAY + 9)]
+    jobs = records(spark, [job(str(i), node_list="n[1-2]" if i % 2 else "n1", start_s=a, end_s=b) for i, (a, b) in enumerate(spans)])
+    got = gpu.node_busy_hours(jobs)
+    want = {}
+    for i, (a, b) in enumerate(spans):
+        for node in ("n1", "n2") if i % 2 else ("n1",):
+            for day in range(a // DAY, (b - 1) // DAY + 1):
+                hours, count = want.get((node + SUFFIX, day), (0, 0))
+                want[node + SUFFIX, day] = hours + min(b, (day + 1) * DAY) - max(a, day * DAY), count + 1
+    found = got.selectExpr("node", "unix_date(day)", "busy_hours", "job_count").collect()
+    assert len(found) == len(want)
+    assert {(r[0], r[1]): (r[2], r[3]) for r in found} == {k: (s / 3600, n) for k, (s, n) in want.items()}
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "explode(sequence" not in plan[plan.index("Aggregate") :]
+
+
 def test_series_coverage_gaps(spark):
     smp = samples(
         spark,
