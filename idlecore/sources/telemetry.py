@@ -81,28 +81,30 @@ def _fault() -> Column:
 def write_responses(responses: DataFrame, path: str) -> None:
     """Write the samples of the range responses and the unusable responses to ``path``, parsing each body once.
 
-    The folder is partitioned by ``outcome``: ``samples`` (see
-    ``gpu_samples_from_responses``) or ``quarantine`` (see ``quarantined_responses``).
+    A row with a ``reason`` is an unusable response (see ``quarantined_responses``),
+    any other a sample (see ``gpu_samples_from_responses``). They share their
+    files: a folder for each would make every task sort all its samples first.
     """
     series = F.when(_fault().isNull() & (F.col("query_kind") == "range"), F.col("_result"))
     known = [c for c in QUARANTINE_COLUMNS if c != "reason"]
     rows = _parsed(responses).select(*known, _fault().alias("reason"), F.explode_outer(series).alias("_s"))
     pairs = rows.select(*known, "reason", "_s", F.posexplode_outer("_s.values").alias("_at", "_p"))
-    outcome = F.when(F.col("reason").isNotNull(), F.lit("quarantine")).when(F.col("_at").isNotNull(), F.lit("samples"))
     # What a sample has in common with its response stays in the response.
     described = [F.when(F.col("reason").isNotNull(), F.col(c)).alias(c) for c in known if c != "response_id"]
-    found = pairs.select("response_id", *described, "reason", *_sample(), outcome.alias("outcome")).where(F.col("outcome").isNotNull())
-    found.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    found = pairs.where(F.col("reason").isNotNull() | F.col("_at").isNotNull())
+    found.select("response_id", *described, "reason", *_sample()).write.mode("overwrite").parquet(path)
 
 
 def written_responses(spark: SparkSession, root: str, outcome: str, parts: list[str] | None = None) -> DataFrame:
     """The ``samples`` or ``quarantine`` rows that ``write_responses`` wrote to folders under ``root``, or to ``parts`` of them."""
     columns = SAMPLE_COLUMNS if outcome == "samples" else QUARANTINE_COLUMNS
-    schema = ", ".join(f"{name} {kind}" for name, kind in {**columns, "outcome": "string"}.items())
+    schema = ", ".join(f"{name} {kind}" for name, kind in {**columns, "reason": "string"}.items())
     if parts is not None and not parts:
-        return spark.createDataFrame([], schema).drop("outcome")
+        return spark.createDataFrame([], schema).select(*columns)
     paths = [root] if parts is None else [f"{root}/{part}" for part in parts]
-    return spark.read.schema(schema).option("basePath", root).parquet(*paths).where(F.col("outcome") == outcome).select(*columns)
+    # Folders are read at any depth, as tables written earlier have one for each outcome.
+    rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+    return rows.where(F.col("reason").isNull() if outcome == "samples" else F.col("reason").isNotNull()).select(*columns)
 
 
 def quarantined_responses(responses: DataFrame, query_kind: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 
@@ -91,3 +92,21 @@ def test_one_write_holds_samples_and_quarantine(spark, scratch, request, name):
     assert written("quarantine") == rows_of(telemetry.quarantined_responses(found))
     assert written("samples", ["batch=1"]) == rows_of(telemetry.gpu_samples_from_responses(found.where("response_id % 2 = 1")))
     assert written("samples", []) == []
+
+
+def test_samples_are_written_without_sorting_them(spark, scratch):
+    """A folder for each value of a column would make every task sort its samples by it."""
+    telemetry.write_responses(responses(spark), f"{scratch}/new")
+    assert not [f for f in os.listdir(f"{scratch}/new") if "=" in f]
+
+
+def test_tables_with_a_folder_for_each_outcome_stay_readable(spark, scratch):
+    found = responses(spark)
+    telemetry.write_responses(found.where("response_id <= 2"), f"{scratch}/written")
+    outcome = "CASE WHEN reason IS NULL THEN 'samples' ELSE 'quarantine' END AS outcome"
+    old = spark.read.parquet(f"{scratch}/written").selectExpr("*", outcome)
+    old.write.partitionBy("outcome").parquet(f"{scratch}/out/batch=0")
+    telemetry.write_responses(found.where("response_id > 2"), f"{scratch}/out/batch=1")
+    written = lambda outcome: rows_of(telemetry.written_responses(spark, f"{scratch}/out", outcome))
+    assert written("samples") == rows_of(telemetry.gpu_samples_from_responses(found))
+    assert written("quarantine") == rows_of(telemetry.quarantined_responses(found))
