@@ -112,6 +112,22 @@ def with_run_buckets(spans: DataFrame, period: Column, bucket_s: int) -> DataFra
     return spans.withColumn("_period", period).withColumn("_bucket", F.explode(buckets)).drop("_period")
 
 
+def samples_during(samples: DataFrame, suffix: str = DEFAULT_SUFFIX, bucket_s: int = BUCKET_S) -> Samples:
+    """Gives the samples of the hosts and days on which some jobs ran.
+
+    For measuring a few jobs of many: all other samples are left out before
+    the shuffles of the interval join.
+    """
+
+    def matter(jobs: DataFrame) -> DataFrame:
+        runs = with_run_buckets(nodes_of(jobs, suffix, ["start_s", "end_s"]), sample_period(samples), bucket_s)
+        touched = small_side(runs.select("node", "_bucket").distinct())
+        same = (F.col("instance") == F.col("node")) & (F.floor(F.col("ts_s") / F.lit(bucket_s)) == F.col("_bucket"))
+        return samples.join(touched, same, "left_semi")
+
+    return matter
+
+
 def job_sample_pairs(
     jobs: DataFrame,
     inventory: DataFrame,

@@ -22,6 +22,7 @@ from hashlib import sha1
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idlecore.operators.gpu import samples_during
 from idlecore.operators.refresh import load_clocks, updates_over_loads
 from idlecore.plans import job_table
 from idlecore.schema import JOB_RECORDS
@@ -120,10 +121,12 @@ def enrich_late_telemetry(
         return job_table.published_records(spark, out_root)
     top = job_table.processed_loads(spark, out_root, state).agg(F.max("batch_seq")).first()[0]
     empty_load = spark.createDataFrame([((top or 0) + 1, as_of)], job_table.LOADS)
+    # Few jobs still wait, so most samples don't matter.
+    near = samples if isinstance(samples, StoredSamples) else samples_during(samples)
     own_load = [F.lit(None).cast("long").alias(c) for c in job_table.ENRICHED_BY]
 
     def updates(rows: DataFrame) -> DataFrame:
-        return updates_over_loads(rows, empty_load, inventory, samples).drop(*job_table.ENRICHED_BY).select("*", *own_load)
+        return updates_over_loads(rows, empty_load, inventory, near).drop(*job_table.ENRICHED_BY).select("*", *own_load)
 
     job_table.publish_changes(spark, out_root, None, lambda _: (None, updates), name=name)
     return job_table.published_records(spark, out_root)

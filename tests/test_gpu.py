@@ -162,6 +162,18 @@ def test_updates_replace_nulls_and_are_idempotent(spark):
     assert rows_of(gpu.apply_gpu_updates(once, upd)) == rows_of(once)
 
 
+def test_samples_during_runs(spark):
+    """Only the hosts and days of the jobs are left, and the pairs are those of all samples."""
+    jobs = records(spark, [job("1", node_list="g1", start_s=DAY + 50, end_s=2 * DAY + 50), job("2", node_list="g2", start_s=5 * DAY, end_s=5 * DAY + 50)])
+    smp = samples(spark, [(host, "0", day * DAY + 20, 0.5, 0) for host in ("g1", "g2", "g3") for day in range(8)])
+    near = gpu.samples_during(smp)
+    found = sorted((r["instance"], r["ts_s"] // DAY) for r in near(jobs).collect())
+    assert found == [(f"g1{SUFFIX}", 1), (f"g1{SUFFIX}", 2), (f"g2{SUFFIX}", 5)]
+    inv = inventory(spark, {"g1": 1, "g2": 1, "g3": 1})
+    pairs = rows_of(gpu.job_gpu_samples(jobs, inv, near))
+    assert len(pairs) == 2 and pairs == rows_of(gpu.job_gpu_samples(jobs, inv, smp))
+
+
 def test_node_busy_hours_sum_to_runtime(spark):
     jobs = records(
         spark,
