@@ -17,6 +17,7 @@ micro-batch, and other jobs may publish in between.
 
 from __future__ import annotations
 
+import uuid
 from hashlib import sha1
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +43,10 @@ def apply_loads(
     if snapshots.is_published(spark, out_root, name):
         return
     known = job_table.processed_loads(spark, out_root)
-    clocks = load_clocks(batch).unionByName(known).groupBy("batch_seq").agg(F.max("t").alias("t"))
+    # A row per load, needed in many steps: unless it is stored, each of them reads every landed record again.
+    work = f"{out_root.rstrip('/')}/work/{uuid.uuid4().hex[:16]}"
+    load_clocks(batch).unionByName(known).groupBy("batch_seq").agg(F.max("t").alias("t")).coalesce(1).write.parquet(work)
+    clocks = spark.read.schema(job_table.LOADS).parquet(work)
     later = clocks.join(known.withColumnRenamed("t", "_known"), "batch_seq", "left").where("_known IS NULL OR t > _known")
 
     def enrich(merged: DataFrame) -> tuple[int | None, job_table.Enrichment]:
@@ -53,7 +57,10 @@ def apply_loads(
             return None, lambda rows: None
         return since, lambda rows: updates_over_loads(rows, clocks.where(F.col("batch_seq") >= since), inventory, samples)
 
-    job_table.publish_changes(spark, out_root, batch, enrich, clocks, name=name)
+    try:
+        job_table.publish_changes(spark, out_root, batch, enrich, clocks, name=name)
+    finally:
+        snapshots.drop_folder(spark, work)
 
 
 def run_incremental_refresh(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from conftest import rows_of
 from idlecore.operators import digests, records as rec
 from idlecore.streaming.monthly import run_monthly_totals
-from idlecore.streaming.refresh import enrich_late_telemetry, run_incremental_refresh
+from idlecore.streaming.refresh import apply_loads, enrich_late_telemetry, run_incremental_refresh
 from idlecore.streaming.samples import run_sample_landing
 from idlecore.sources.telemetry import gpu_samples_from_responses, written_responses
 from test_refresh import T4, scenario
@@ -39,6 +39,20 @@ def test_refresh_restart_equals_one_run(spark, scratch):
     assert late.count() == once.count()
 
 
+def test_a_micro_batch_is_read_twice(spark, scratch):
+    """Once for the clocks of its loads and once for the merge, however many steps need the clocks."""
+    batch, inv, smp = scenario(spark)
+    rows, read = batch.count(), spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(part.num_rows)
+            yield part
+
+    apply_loads(spark, batch.mapInArrow(counted, batch.schema), inv, smp, f"{scratch}/out", "first")
+    assert read.value == 2 * rows
+
+
 def test_samples_exactly_once(spark, scratch):
     resp = responses(spark)
     resp.where("response_id <= 3").write.parquet(f"{scratch}/landing")
